@@ -45,3 +45,17 @@ def label_inner(df: DataFrame, key: str, out: str, labels: str = "labels") -> Da
 def label_outer(df: DataFrame, key: str, out: str, labels: str = "labels") -> DataFrame:
     """As :func:`label_inner`, but a line without the key stays once, with null."""
     return df.withColumn(out, F.explode_outer(label_values(key, labels)))
+
+
+def label_values_sql(key: str) -> str:
+    """DuckDB expression: the list of values of label ``key``."""
+    return f"list_transform(list_filter(labels, lambda x: x.key = '{key}'), lambda x: x.value)"
+
+
+def label_values_or_null_sql(key: str) -> str:
+    """DuckDB expression: the values of label ``key``, or ``[NULL]`` when the
+    line lacks it, so that unnesting keeps the line once."""
+    return (
+        f"CASE WHEN len(list_filter(labels, lambda x: x.key = '{key}')) > 0 "
+        f"THEN {label_values_sql(key)} ELSE [NULL::VARCHAR] END"
+    )

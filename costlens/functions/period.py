@@ -90,3 +90,18 @@ class Period:
     def lookback_start(self) -> date:
         """First day of ``bpm``: the retrospective reads partitions from here on."""
         return self.shift(-2).start
+
+
+# DuckDB CTE ``period`` for reference SQL: the latest month with usage (UTC)
+# as the report month, with its first day, the next month's first day, the
+# lookback start and the three month labels.
+LATEST_PERIOD_SQL = """period AS (
+    SELECT cm_start,
+           CAST(cm_start + INTERVAL 1 MONTH AS DATE) AS nm_start,
+           CAST(cm_start - INTERVAL 2 MONTH AS DATE) AS bpm_start,
+           strftime(cm_start - INTERVAL 2 MONTH, '%Y-%m') AS bpm,
+           strftime(cm_start - INTERVAL 1 MONTH, '%Y-%m') AS pm,
+           strftime(cm_start, '%Y-%m') AS cm
+    FROM (SELECT CAST(date_trunc('month', max(usage_start_time) AT TIME ZONE 'UTC') AS DATE) AS cm_start
+          FROM billing_lines)
+)"""

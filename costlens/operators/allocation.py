@@ -13,9 +13,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costlens.functions.labels import ENV, USED_BY, label_count, label_values
+from costlens.functions.labels import ENV, USED_BY, label_count, label_values, label_values_sql, label_values_or_null_sql
 from costlens.functions.money import as_amount, money
-from costlens.functions.period import Period
+from costlens.functions.period import LATEST_PERIOD_SQL, Period
 from costlens.operators.retro import UNKNOWN
 
 # Service whose lines (taxes, adjustments) the service reports leave out.
@@ -124,3 +124,76 @@ def label_coverage(lines: DataFrame, period: Period) -> DataFrame:
         as_amount(F.col("cost") - F.coalesce(F.col("labeled_cost"), F.lit(0))).alias("diff"),
     )
     return by_cost_desc(out, "service")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the
+# month the jobs report on by default: the latest month with usage.
+
+_MONTH_LINES_SQL = (
+    "WITH "
+    + LATEST_PERIOD_SQL
+    + """,
+month_lines AS (
+    SELECT b.* FROM billing_lines b, period
+    WHERE b.partition_date >= period.cm_start AND b.partition_date < period.nm_start AND b.cost > 0
+)"""
+)
+
+COST_BY_OWNER_SQL = (
+    _MONTH_LINES_SQL
+    + f""",
+owners AS (SELECT cost, unnest({label_values_sql('used_by')}) AS owner FROM month_lines)
+SELECT owner, CAST(sum(CAST(cost AS DECIMAL(18,6))) AS DOUBLE) AS cost
+FROM owners GROUP BY owner
+"""
+)
+
+COST_BY_ENV_SQL = (
+    _MONTH_LINES_SQL
+    + f""",
+envs AS (SELECT labels, cost, unnest({label_values_sql('env')}) AS env FROM month_lines),
+pairs AS (SELECT env, cost, unnest({label_values_or_null_sql('used_by')}) AS owner FROM envs)
+SELECT env, coalesce(owner, '?') AS owner, CAST(sum(CAST(cost AS DECIMAL(18,6))) AS DOUBLE) AS cost
+FROM pairs GROUP BY 1, 2
+"""
+)
+
+COST_BY_SERVICE_SQL = (
+    _MONTH_LINES_SQL
+    + """
+SELECT service.description AS service, CAST(sum(CAST(cost AS DECIMAL(18,6))) AS DOUBLE) AS cost
+FROM month_lines WHERE service.description <> 'Invoice'
+GROUP BY 1
+"""
+)
+
+COST_BY_LABELED_SERVICE_SQL = (
+    _MONTH_LINES_SQL
+    + f""",
+envs AS (
+    SELECT service.description AS service, cost, unnest({label_values_sql('env')}) AS env
+    FROM month_lines WHERE service.description <> 'Invoice'
+)
+SELECT service, CAST(sum(CAST(cost AS DECIMAL(18,6))) AS DOUBLE) AS cost FROM envs GROUP BY 1
+"""
+)
+
+LABEL_COVERAGE_SQL = (
+    _MONTH_LINES_SQL
+    + f""",
+total AS (
+    SELECT service.description AS service, sum(CAST(cost AS DECIMAL(18,6))) AS cost
+    FROM month_lines WHERE service.description <> 'Invoice' GROUP BY 1
+),
+envs AS (
+    SELECT service.description AS service, cost, unnest({label_values_sql('env')}) AS env
+    FROM month_lines WHERE service.description <> 'Invoice'
+),
+labeled AS (SELECT service, sum(CAST(cost AS DECIMAL(18,6))) AS cost FROM envs GROUP BY 1)
+SELECT t.service,
+       CAST(t.cost AS DOUBLE) AS cost,
+       CAST(l.cost AS DOUBLE) AS labeled_cost,
+       CAST(t.cost - coalesce(l.cost, 0) AS DOUBLE) AS diff
+FROM total t LEFT JOIN labeled l ON l.service IS NOT DISTINCT FROM t.service
+"""
+)

@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costlens.functions.labels import CLIENT, ENV, PURPOSE, USED_BY, label_values
+from costlens.functions.labels import CLIENT, ENV, PURPOSE, USED_BY, label_values, label_values_or_null_sql
 
 EXPORT_COLUMNS = [
     "billing_account_id",
@@ -93,3 +93,29 @@ def flat_export(
 ) -> DataFrame:
     """Lines exported in ``(lo, hi]``, flattened; no cost filter."""
     return flatten_line_items(in_export_range(lines, lo, hi), used_by_from_env)
+
+
+# Reference SQL (DuckDB dialect) for the export of every line (open range).
+FLAT_EXPORT_SQL = f"""
+WITH e AS (SELECT *, unnest({label_values_or_null_sql('env')}) AS env FROM billing_lines),
+     c AS (SELECT *, unnest({label_values_or_null_sql('client')}) AS client FROM e),
+     p AS (SELECT *, unnest({label_values_or_null_sql('purpose')}) AS purpose FROM c),
+     u AS (SELECT *, unnest({label_values_or_null_sql('used_by')}) AS used_by FROM p)
+SELECT billing_account_id,
+       resource.name AS resource_name,
+       service.description AS service_description,
+       sku.description AS sku_description,
+       usage_start_time AT TIME ZONE 'UTC' AS usage_start_time,
+       usage_end_time AT TIME ZONE 'UTC' AS usage_end_time,
+       project.name AS project_name,
+       env, client, purpose, used_by,
+       location.location AS location,
+       location.region AS region,
+       export_time AT TIME ZONE 'UTC' AS export_time,
+       cost, currency,
+       usage.amount AS usage_amount,
+       usage.unit AS usage_unit,
+       invoice.month AS invoice_month,
+       seller_name
+FROM u
+"""

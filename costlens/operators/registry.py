@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costlens.functions.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
-from costlens.functions.labels import ENV, USED_BY, label_values
+from costlens.functions.labels import ENV, USED_BY, label_values, label_values_sql
 from costlens.operators.allocation import positive_cost
 
 MATCH_EXACT = "exact"
@@ -94,3 +94,31 @@ WHERE env IS NOT NULL
 GROUP BY env
 HAVING count(*) >= 2
 """
+
+_PAIRS_SQL = f"""WITH envs AS (
+    SELECT labels, unnest({label_values_sql('env')}) AS env FROM billing_lines WHERE cost > 0
+),
+pairs AS (SELECT env, unnest({label_values_sql('used_by')}) AS owner FROM envs)"""
+
+DISTINCT_ENV_OWNERS_SQL = _PAIRS_SQL + """
+SELECT DISTINCT env, owner FROM pairs
+"""
+
+NEW_ENVIRONMENTS_SQL = _PAIRS_SQL + """
+SELECT env, min(owner) AS owner FROM pairs
+WHERE env IS NOT NULL AND env <> ''
+  AND env NOT IN (SELECT env FROM env_registry WHERE env IS NOT NULL)
+GROUP BY env
+"""
+
+SYNC_ENV_REGISTRY_SQL = _PAIRS_SQL + """,
+new_envs AS (
+    SELECT env, min(owner) AS owner FROM pairs
+    WHERE env IS NOT NULL AND env <> ''
+      AND env NOT IN (SELECT env FROM env_registry WHERE env IS NOT NULL)
+    GROUP BY env
+)
+SELECT env, owner, customer, purpose, cost_center, channel, notes FROM env_registry
+UNION ALL
+SELECT env, owner, NULL, NULL, NULL, NULL, NULL FROM new_envs
+"""

@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costlens.functions.joins import DEFAULT_BROADCAST_ROWS, lookup
-from costlens.functions.labels import ENV, label_values
+from costlens.functions.labels import ENV, label_values, label_values_or_null_sql
 from costlens.functions.money import as_amount, money
-from costlens.functions.period import Period
+from costlens.functions.period import LATEST_PERIOD_SQL, Period
 
 # Sentinels written for unattributed spend.
 NO_ENV = "*"
@@ -34,6 +34,9 @@ NO_CATEGORY = "UNKNOWN"
 TAX_CATEGORY = "Tax"
 SAAS_PURPOSE = "saas"
 
+# Columns of a three-month report, oldest month first.
+MONTH_COLUMNS = ["bpm", "pm", "cm"]
+
 RETRO_KEYS = ["usage_time", "env", "env_owner", "env_customer", "env_purpose", "sku", "category"]
 
 
@@ -103,19 +106,27 @@ def usage_month(ts: str = "usage_time"):
     return F.date_format(F.col(ts), "yyyy-MM")
 
 
-def monthly_pivot(df: DataFrame, months: Sequence[str], dims: Sequence[str]) -> DataFrame:
+def monthly_pivot(
+    df: DataFrame,
+    months: Sequence[str],
+    dims: Sequence[str],
+    names: Sequence[str] | None = None,
+) -> DataFrame:
     """Cost per ``dims`` with one column per listed month, gaps filled with 0.
 
-    Rows outside ``months`` are dropped first, so a group with no spend in
-    any listed month is absent rather than all zeros. One conditional sum per
-    month keeps this to a single aggregation (one shuffle), partially
-    aggregated before the exchange.
+    Month ``months[i]`` (``yyyy-MM``) becomes column ``names[i]`` (default:
+    the month itself). Rows outside ``months`` are dropped first, so a group
+    with no spend in any listed month is absent rather than all zeros. One
+    conditional sum per month keeps this to a single aggregation (one
+    shuffle), partially aggregated before the exchange.
     """
     months = list(months)
+    names = list(names) if names is not None else months
     month = usage_month()
+    zero = F.lit(0).cast("decimal(18,6)")
     cells = [
-        as_amount(F.coalesce(F.sum(F.when(month == F.lit(m), F.col("cost"))), F.lit(0).cast("decimal(18,6)"))).alias(m)
-        for m in months
+        as_amount(F.coalesce(F.sum(F.when(month == F.lit(m), F.col("cost"))), zero)).alias(n)
+        for m, n in zip(months, names)
     ]
     return df.where(month.isin(months)).groupBy(*dims).agg(*cells)
 
@@ -136,12 +147,14 @@ def retro_report(
 ) -> DataFrame:
     """Three-month pivot of SaaS or internal spend by ``dims``, in key order.
 
-    Summing straight to months gives the same totals as summing per
-    timestamp first, with one aggregation instead of two.
+    The month columns are ``bpm``, ``pm`` and ``cm`` (oldest first), so the
+    schema does not change with the period. Summing straight to months
+    gives the same totals as summing per timestamp first, with one
+    aggregation instead of two.
     """
     attributed = attributed_lines(lines, registry, skus, period.lookback_start)
     kept = split_saas(exclude_tax(attributed), saas)
-    return monthly_pivot(kept, period.retro_months, dims).orderBy(*dims)
+    return monthly_pivot(kept, period.retro_months, dims, MONTH_COLUMNS).orderBy(*dims)
 
 
 def retro_internal_by_owner(lines, registry, skus, period: Period) -> DataFrame:
@@ -157,3 +170,67 @@ def retro_internal_by_purpose(lines, registry, skus, period: Period) -> DataFram
 def retro_saas_by_customer(lines, registry, skus, period: Period) -> DataFrame:
     """SaaS spend per owner and customer: env_owner, env_customer, bpm, pm, cm."""
     return retro_report(lines, registry, skus, period, ["env_owner", "env_customer"], saas=True)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the
+# month the jobs report on by default: the latest month with usage.
+
+_ATTRIBUTED_SQL = (
+    "WITH "
+    + LATEST_PERIOD_SQL
+    + f""",
+lines AS (
+    SELECT b.usage_end_time, b.sku.description AS sku, CAST(b.cost AS DECIMAL(18,6)) AS cost,
+           unnest({label_values_or_null_sql('env')}) AS env_label
+    FROM billing_lines b, period
+    WHERE b.partition_date >= period.bpm_start AND b.cost > 0
+),
+attributed AS (
+    SELECT l.usage_end_time AT TIME ZONE 'UTC' AS usage_time,
+           strftime(l.usage_end_time AT TIME ZONE 'UTC', '%Y-%m') AS month,
+           coalesce(l.env_label, '*') AS env,
+           coalesce(r.owner, '?') AS env_owner,
+           coalesce(r.customer, '?') AS env_customer,
+           coalesce(r.purpose, '?') AS env_purpose,
+           l.sku,
+           coalesce(c.category, 'UNKNOWN') AS category,
+           l.cost
+    FROM lines l
+    LEFT JOIN env_registry r ON r.env = coalesce(l.env_label, '*')
+    LEFT JOIN sku_categories c ON c.sku = l.sku
+)"""
+)
+
+RETRO_DATASET_SQL = (
+    _ATTRIBUTED_SQL
+    + """
+SELECT usage_time, env, env_owner, env_customer, env_purpose, sku, category,
+       CAST(sum(cost) AS DOUBLE) AS cost
+FROM attributed WHERE category <> 'Tax'
+GROUP BY 1, 2, 3, 4, 5, 6, 7
+"""
+)
+
+
+def _retro_pivot_sql(dims: list[str], saas: bool) -> str:
+    keys = ", ".join(dims)
+    purpose = "env_purpose = 'saas'" if saas else "env_purpose <> 'saas'"
+    cells = ",\n       ".join(
+        f"CAST(coalesce(sum(a.cost) FILTER (WHERE a.month = period.{m}), 0) AS DOUBLE) AS {m}"
+        for m in MONTH_COLUMNS
+    )
+    return (
+        _ATTRIBUTED_SQL
+        + f"""
+SELECT {keys},
+       {cells}
+FROM attributed a, period
+WHERE a.category <> 'Tax' AND {purpose} AND a.month IN (period.bpm, period.pm, period.cm)
+GROUP BY {keys}
+"""
+    )
+
+
+RETRO_INTERNAL_BY_OWNER_SQL = _retro_pivot_sql(["env_owner"], saas=False)
+RETRO_INTERNAL_BY_PURPOSE_SQL = _retro_pivot_sql(["env_owner", "env_purpose"], saas=False)
+RETRO_SAAS_BY_CUSTOMER_SQL = _retro_pivot_sql(["env_owner", "env_customer"], saas=True)

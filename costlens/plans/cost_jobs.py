@@ -1,4 +1,4 @@
-"""Monthly cost reports, each a job over a folder of tables.
+"""Cost reports, each a job over a folder of tables.
 
 Every job takes ``(spark, tables_dir)`` and an optional report month
 (``yyyy-MM``); see :func:`costlens.plans.context.report_period` for the
@@ -8,10 +8,22 @@ default.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from costlens.functions.period import Period
-from costlens.operators import retro
+from costlens.operators import allocation, export, registry, retro, summary
 from costlens.plans.context import report_period, tables
+from costlens.session import shared_dir
+from costlens.sources import reports
+
+# Session setting naming where reports are published.
+REPORTS_CONF = "spark.costlens.reports.dir"
+
+
+def reports_dir(spark: SparkSession) -> str:
+    """``spark.costlens.reports.dir``, else ``costlens/reports`` in the shared folder."""
+    configured = spark.conf.get(REPORTS_CONF, None)
+    return configured.rstrip("/") if configured else f"{shared_dir(spark)}/costlens/reports"
 
 
 def retro_dataset(spark: SparkSession, tables_dir: str, period: str | Period | None = None) -> DataFrame:
@@ -40,3 +52,159 @@ def retro_saas_by_customer(spark: SparkSession, tables_dir: str, period: str | P
     ts = tables(spark, tables_dir)
     p = report_period(spark, ts, period)
     return retro.retro_saas_by_customer(ts.line_items(), ts.env_registry(), ts.sku_categories(), p)
+
+
+def cost_by_owner(spark: SparkSession, tables_dir: str, period: str | Period | None = None) -> DataFrame:
+    """One month's positive spend per ``used_by`` label value, highest first."""
+    ts = tables(spark, tables_dir)
+    return allocation.cost_by_owner(ts.line_items(), report_period(spark, ts, period))
+
+
+def cost_by_env(spark: SparkSession, tables_dir: str, period: str | Period | None = None) -> DataFrame:
+    """One month's positive spend per env label and owner label, highest first."""
+    ts = tables(spark, tables_dir)
+    return allocation.cost_by_env(ts.line_items(), report_period(spark, ts, period))
+
+
+def cost_by_service(spark: SparkSession, tables_dir: str, period: str | Period | None = None) -> DataFrame:
+    """One month's positive spend per service, invoices excluded."""
+    ts = tables(spark, tables_dir)
+    return allocation.cost_by_service(ts.line_items(), report_period(spark, ts, period))
+
+
+def cost_by_labeled_service(spark: SparkSession, tables_dir: str, period: str | Period | None = None) -> DataFrame:
+    """As cost_by_service, over lines that carry an env label."""
+    ts = tables(spark, tables_dir)
+    return allocation.cost_by_labeled_service(ts.line_items(), report_period(spark, ts, period))
+
+
+def label_coverage(spark: SparkSession, tables_dir: str, period: str | Period | None = None) -> DataFrame:
+    """Per service: cost, env-labeled cost and the unlabeled difference."""
+    ts = tables(spark, tables_dir)
+    return allocation.label_coverage(ts.line_items(), report_period(spark, ts, period))
+
+
+def distinct_env_owners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every (env, used_by) pairing seen on a positive-cost line, all history."""
+    ts = tables(spark, tables_dir)
+    return registry.distinct_env_owners(ts.line_items())
+
+
+def new_environments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Environments seen in billing that the registry does not list, with an owner."""
+    ts = tables(spark, tables_dir)
+    return registry.new_environments(registry.distinct_env_owners(ts.line_items()), ts.env_registry())
+
+
+def sync_env_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The registry followed by the environments it was missing."""
+    ts = tables(spark, tables_dir)
+    reg = ts.env_registry()
+    new = registry.new_environments(registry.distinct_env_owners(ts.line_items()), reg)
+    return registry.append_registry(reg, new)
+
+
+def flat_export(
+    spark: SparkSession,
+    tables_dir: str,
+    lo: str | None = None,
+    hi: str | None = None,
+) -> DataFrame:
+    """Flat 20-column export of lines exported in ``(lo, hi]`` (open bounds: all)."""
+    ts = tables(spark, tables_dir)
+    return export.flat_export(ts.line_items(), lo, hi)
+
+
+def _retro_sections(spark, tables_dir, period):
+    ts = tables(spark, tables_dir)
+    p = report_period(spark, ts, period)
+    args = (ts.line_items(), ts.env_registry(), ts.sku_categories(), p)
+    return ts, p, args
+
+
+def summary_saas_by_customer(spark: SparkSession, tables_dir: str, period: str | Period | None = None) -> DataFrame:
+    """Summary section: SaaS spend per owner and customer, with a total row."""
+    _, p, args = _retro_sections(spark, tables_dir, period)
+    return summary.report_totals(retro.retro_saas_by_customer(*args), ["env_owner", "env_customer"], retro.MONTH_COLUMNS)
+
+
+def summary_internal_by_owner(spark: SparkSession, tables_dir: str, period: str | Period | None = None) -> DataFrame:
+    """Summary section: internal spend per owner, with a total row."""
+    _, p, args = _retro_sections(spark, tables_dir, period)
+    return summary.report_totals(retro.retro_internal_by_owner(*args), ["env_owner"], retro.MONTH_COLUMNS)
+
+
+def summary_internal_by_purpose(spark: SparkSession, tables_dir: str, period: str | Period | None = None) -> DataFrame:
+    """Summary section: internal spend per owner and purpose, with a total row."""
+    _, p, args = _retro_sections(spark, tables_dir, period)
+    return summary.report_totals(
+        retro.retro_internal_by_purpose(*args), ["env_owner", "env_purpose"], retro.MONTH_COLUMNS
+    )
+
+
+def summary_env_owner(spark: SparkSession, tables_dir: str, period: str | Period | None = None) -> DataFrame:
+    """Summary section: env/owner spend above the materiality threshold, with a total row."""
+    ts = tables(spark, tables_dir)
+    p = report_period(spark, ts, period)
+    material = summary.material_cost(allocation.cost_by_env(ts.line_items(), p))
+    return summary.report_totals(material, ["env", "owner"], ["cost"])
+
+
+def owner_cost_share(spark: SparkSession, tables_dir: str, period: str | Period | None = None) -> DataFrame:
+    """Each owner's share (percent, one decimal) of the material env/owner spend."""
+    ts = tables(spark, tables_dir)
+    p = report_period(spark, ts, period)
+    return summary.owner_cost_share(summary.material_cost(allocation.cost_by_env(ts.line_items(), p)))
+
+
+def cost_trend_series(spark: SparkSession, tables_dir: str, period: str | Period | None = None) -> DataFrame:
+    """section, env_owner, detail, month, cost: the three retrospective
+    sections as month-by-month series (``yyyy-MM``), zeros included."""
+    _, p, args = _retro_sections(spark, tables_dir, period)
+    sections = [
+        ("internal_by_owner", retro.retro_internal_by_owner(*args), None),
+        ("internal_by_purpose", retro.retro_internal_by_purpose(*args), "env_purpose"),
+        ("saas_by_customer", retro.retro_saas_by_customer(*args), "env_customer"),
+    ]
+    parts = []
+    for name, pivot, detail in sections:
+        dims = ["env_owner"] + ([detail] if detail else [])
+        series = summary.cost_trend_series(pivot, dims, retro.MONTH_COLUMNS, p.retro_months)
+        parts.append(
+            series.select(
+                F.lit(name).alias("section"),
+                "env_owner",
+                (F.col(detail) if detail else F.lit(None).cast("string")).alias("detail"),
+                "month",
+                "cost",
+            )
+        )
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def read_back_env_report(spark: SparkSession, tables_dir: str, period: str | Period | None = None) -> DataFrame:
+    """Publish the month's env/owner report as text cells with decimal-comma
+    amounts, read the delivered cells back and rebuild the summary section
+    from them: env, owner, cost above the threshold, then the total row."""
+    ts = tables(spark, tables_dir)
+    p = report_period(spark, ts, period)
+    env_report = allocation.cost_by_env(ts.line_items(), p)
+    root = reports_dir(spark)
+    path = reports.publish_report(env_report, root, f"env_owner_cost-{p.label}", amounts=["cost"])
+    delivered = reports.load_report_table(spark, path, ["env", "owner", "cost"], amounts=["cost"])
+    return summary.report_totals(summary.material_cost(delivered), ["env", "owner"], ["cost"])
+
+
+def retro_snapshot(
+    spark: SparkSession, tables_dir: str, period: str | Period | None = None, refresh: bool = False
+) -> DataFrame:
+    """The retrospective dataset, stored once per month and reused after."""
+    ts = tables(spark, tables_dir)
+    p = report_period(spark, ts, period)
+    return reports.read_through(
+        spark,
+        reports_dir(spark),
+        f"retro-{p.label}",
+        lambda: retro.retro_dataset(ts.line_items(), ts.env_registry(), ts.sku_categories(), p),
+        refresh=refresh,
+    )
