@@ -106,3 +106,31 @@ SELECT owner, CAST(cost AS DOUBLE) AS cost,
        round(CAST(cost * 100 AS DOUBLE) / CAST(total AS DOUBLE), 1) AS share_pct
 FROM by_owner, total
 """
+
+
+def _summary_constants():
+    from costlens.operators.allocation import COST_BY_ENV_SQL
+    from costlens.operators.retro import (
+        MONTH_COLUMNS,
+        RETRO_INTERNAL_BY_OWNER_SQL,
+        RETRO_INTERNAL_BY_PURPOSE_SQL,
+        RETRO_SAAS_BY_CUSTOMER_SQL,
+    )
+
+    material = material_sql(COST_BY_ENV_SQL)
+    return (
+        totals_sql(material, ["env", "owner"], ["cost"]),
+        owner_share_sql(material),
+        totals_sql(RETRO_INTERNAL_BY_OWNER_SQL, ["env_owner"], MONTH_COLUMNS),
+        totals_sql(RETRO_INTERNAL_BY_PURPOSE_SQL, ["env_owner", "env_purpose"], MONTH_COLUMNS),
+        totals_sql(RETRO_SAAS_BY_CUSTOMER_SQL, ["env_owner", "env_customer"], MONTH_COLUMNS),
+    )
+
+
+(
+    SUMMARY_ENV_OWNER_SQL,
+    OWNER_COST_SHARE_SQL,
+    SUMMARY_INTERNAL_BY_OWNER_SQL,
+    SUMMARY_INTERNAL_BY_PURPOSE_SQL,
+    SUMMARY_SAAS_BY_CUSTOMER_SQL,
+) = _summary_constants()

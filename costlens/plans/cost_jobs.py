@@ -7,6 +7,8 @@ default.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,12 @@ from costlens.sources import reports
 REPORTS_CONF = "spark.costlens.reports.dir"
 
 
+def _source_key(tables_dir: str) -> str:
+    """A short stable key of a table folder, so snapshots of different
+    sources never stand in for each other."""
+    return hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
 def reports_dir(spark: SparkSession) -> str:
     """``spark.costlens.reports.dir``, else ``costlens/reports`` in the shared folder."""
     configured = spark.conf.get(REPORTS_CONF, None)
@@ -104,6 +112,12 @@ def sync_env_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return registry.append_registry(reg, new)
 
 
+def registry_env_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registry environments listed on more than one row, with their owners."""
+    ts = tables(spark, tables_dir)
+    return registry.registry_env_conflicts(ts.env_registry())
+
+
 def flat_export(
     spark: SparkSession,
     tables_dir: str,
@@ -204,7 +218,7 @@ def retro_snapshot(
     return reports.read_through(
         spark,
         reports_dir(spark),
-        f"retro-{p.label}",
+        f"retro-{p.label}-{_source_key(tables_dir)}",
         lambda: retro.retro_dataset(ts.line_items(), ts.env_registry(), ts.sku_categories(), p),
         refresh=refresh,
     )

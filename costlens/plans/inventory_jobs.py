@@ -14,7 +14,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from costlens.operators import digest, graph, inventory
-from costlens.operators.registry import registry_env_conflicts as _registry_env_conflicts
 from costlens.plans.context import tables
 from costlens.session import ensure_checkpoint_dir, shared_dir
 from costlens.sources import findings as findings_io
@@ -125,9 +124,3 @@ def env_tag_propagation(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     ts = tables(spark, tables_dir)
     return graph.env_tag_propagation(ts.resources(), ts.resource_edges())
-
-
-def registry_env_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Registry environments listed on more than one row, with their owners."""
-    ts = tables(spark, tables_dir)
-    return _registry_env_conflicts(ts.env_registry())

@@ -1,11 +1,12 @@
-"""Publishing reports and reading them back as text cells.
+r"""Publishing reports and reading them back as text cells.
 
 A published report is a CSV table of text cells with one header row, under
 a new version folder (see :mod:`costlens.sources.versions`). Amounts may be
 written with a decimal comma, as a spreadsheet in such a locale shows them;
 reading back converts ``12,5`` to 12.5 and leaves unparsable cells null.
-The CSV options keep a round trip lossless: ``''`` stays apart from null,
-spaces are not trimmed and timestamps keep their microseconds.
+The CSV options keep a round trip lossless: null is written as ``\N`` so
+that ``''`` stays apart from it, spaces are not trimmed and timestamps keep
+their microseconds.
 """
 
 from __future__ import annotations
@@ -22,8 +23,7 @@ from costlens.sources.versions import latest_version, new_version, version_path
 _CSV_OPTIONS = {
     "header": "true",
     "sep": ";",
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",

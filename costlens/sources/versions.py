@@ -12,9 +12,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 
 def new_version() -> str:
@@ -26,22 +24,33 @@ def version_path(root: str, name: str, version: str) -> str:
     return f"{root.rstrip('/')}/{name}/v={version}"
 
 
-def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
-    """Path of the newest finished version of ``name``, or None if none exists."""
-    pattern = f"{root.rstrip('/')}/{name}/v=*/_SUCCESS"
-    try:
-        marks = spark.read.format("binaryFile").load(pattern).select("path")
-    except AnalysisException:
-        return None
-    newest = marks.agg(F.max("path").alias("p")).first()
-    if newest is None or newest["p"] is None:
-        return None
-    return newest["p"].rsplit("/", 1)[0]
+def _fs(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path``, and the path as a Hadoop Path."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def finished(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` holds a finished write (its ``_SUCCESS`` marker)."""
-    try:
-        return not spark.read.format("binaryFile").load(f"{path.rstrip('/')}/_SUCCESS").isEmpty()
-    except AnalysisException:
-        return False
+    fs, hpath = _fs(spark, f"{path.rstrip('/')}/_SUCCESS")
+    return bool(fs.exists(hpath))
+
+
+def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
+    """Path of the newest finished version of ``name``, or None if none exists.
+
+    Only the version folders of one table are listed, never its data files.
+    """
+    base = f"{root.rstrip('/')}/{name}"
+    fs, hpath = _fs(spark, base)
+    if not fs.exists(hpath):
+        return None
+    names = sorted(
+        (st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()),
+        reverse=True,
+    )
+    for folder in names:
+        if folder.startswith("v=") and finished(spark, f"{base}/{folder}"):
+            return f"{base}/{folder}"
+    return None
