@@ -71,7 +71,11 @@ def _undirected(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _large_star(e: DataFrame) -> DataFrame:
     """Attach every node's larger neighbours to the smallest node of its
-    closed neighbourhood."""
+    closed neighbourhood.
+
+    Each directed copy of an edge emits at most one pair, so the output is
+    never larger than the input; repeats are removed by the small-star step.
+    """
     sym = e.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         e.select(F.col("b").alias("u"), F.col("a").alias("v"))
     )
@@ -80,7 +84,6 @@ def _large_star(e: DataFrame) -> DataFrame:
         sym.where(F.col("v") > F.col("u"))
         .join(low, "u")
         .select(F.col("m").alias("a"), F.col("v").alias("b"))
-        .distinct()
     )
 
 
@@ -93,14 +96,24 @@ def _small_star(e: DataFrame) -> DataFrame:
     return both.select(F.least("x", "m").alias("a"), F.greatest("x", "m").alias("b")).distinct()
 
 
+def _fingerprint(e: DataFrame) -> tuple:
+    """Size and order-free hash of an edge set: a shuffle-free test for a
+    round that changed nothing."""
+    row = e.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+    return tuple(row)
+
+
 def _is_star_forest(e: DataFrame) -> bool:
-    """Every node has at most one smaller neighbour, and that one has none."""
-    two_parents = e.groupBy("b").count().where(F.col("count") > 1)
-    if not two_parents.isEmpty():
-        return False
+    """Every node has at most one smaller neighbour, and that one has none.
+
+    One action: a node breaks the star shape when it has two parents or is
+    both a parent and a child.
+    """
+    two_parents = e.groupBy("b").agg(F.count(F.lit(1)).alias("parents")).where(F.col("parents") > 1)
     centres = e.select(F.col("a").alias("n")).distinct()
     leaves = e.select(F.col("b").alias("n")).distinct()
-    return centres.join(leaves, "n", "left_semi").isEmpty()
+    broken = two_parents.select(F.col("b").alias("n")).unionByName(centres.join(leaves, "n", "left_semi"))
+    return broken.isEmpty()
 
 
 def resource_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -110,13 +123,19 @@ def resource_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     "Connected Components in MapReduce and Beyond", 2014) turn each
     component into a star around its smallest node id in a logarithmic
     number of rounds, without ever gathering a component in one task.
-    Isolated nodes form components of one.
+    Rounds stop once one changes nothing (a cheap fingerprint of the
+    checkpointed edges) and the edges form stars (checked once, with
+    shuffles). Isolated nodes form components of one.
     """
     e = _pin(_undirected(nodes, edges))
+    mark = _fingerprint(e)
     while True:
-        e = _pin(_small_star(_pin(_large_star(e))))
-        if _is_star_forest(e):
+        nxt = _pin(_small_star(_large_star(e)))
+        nxt_mark = _fingerprint(nxt)
+        e = nxt
+        if nxt_mark == mark and _is_star_forest(nxt):
             break
+        mark = nxt_mark
     centre_of = e.select(F.col("b").alias("node_id"), F.col("a").alias("component_id")).unionByName(
         e.select(F.col("a").alias("node_id"), F.col("a").alias("component_id")).distinct()
     )
