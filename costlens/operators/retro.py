@@ -132,7 +132,7 @@ def monthly_pivot(
 
 
 def retro_dataset(lines: DataFrame, registry: DataFrame, skus: DataFrame, period: Period) -> DataFrame:
-    """The retrospective fact for ``period`` without tax, ordered by time."""
+    """The retrospective fact for ``period`` without tax."""
     fact = retro_fact(attributed_lines(lines, registry, skus, period.lookback_start))
     return exclude_tax(fact)
 

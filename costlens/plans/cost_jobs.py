@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens.functions.period import Period
-from costlens.operators import allocation, export, registry, retro, summary
+from costlens.operators import allocation, export, history, registry, retro, summary
 from costlens.plans.context import report_period, tables
 from costlens.session import shared_dir
 from costlens.sources import reports
@@ -212,13 +212,43 @@ def read_back_env_report(spark: SparkSession, tables_dir: str, period: str | Per
 def retro_snapshot(
     spark: SparkSession, tables_dir: str, period: str | Period | None = None, refresh: bool = False
 ) -> DataFrame:
-    """The retrospective dataset, stored once per month and reused after."""
+    """The retrospective dataset, stored once per month and source (sorted by
+    usage time, so readers of a time range skip most row groups) and reused
+    after."""
     ts = tables(spark, tables_dir)
     p = report_period(spark, ts, period)
     return reports.read_through(
         spark,
         reports_dir(spark),
         f"retro-{p.label}-{_source_key(tables_dir)}",
-        lambda: retro.retro_dataset(ts.line_items(), ts.env_registry(), ts.sku_categories(), p),
+        lambda: retro.retro_dataset(ts.line_items(), ts.env_registry(), ts.sku_categories(), p).orderBy(
+            "usage_time"
+        ),
         refresh=refresh,
     )
+
+
+def monthly_cost_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attributed spend without tax per usage month and owner, all history."""
+    ts = tables(spark, tables_dir)
+    attributed = retro.attributed_lines(ts.line_items(), ts.env_registry(), ts.sku_categories(), None)
+    return history.monthly_cost_history(attributed)
+
+
+def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spend by usage month and ingestion month, to size restatements."""
+    ts = tables(spark, tables_dir)
+    return history.late_arrival_report(ts.line_items())
+
+
+def unlabeled_spend_by_project(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per project and service, the share of spend without an env label."""
+    ts = tables(spark, tables_dir)
+    return history.unlabeled_spend_by_project(ts.line_items())
+
+
+def untagged_resource_spend(spark: SparkSession, tables_dir: str, period: str | Period | None = None) -> DataFrame:
+    """The month's spend on inventory resources that lack the env tag."""
+    ts = tables(spark, tables_dir)
+    p = report_period(spark, ts, period)
+    return history.untagged_resource_spend(ts.line_items(), ts.resources(), p)

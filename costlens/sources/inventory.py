@@ -39,14 +39,15 @@ def check_unique_nodes(nodes: DataFrame) -> None:
         raise DuplicateNodeError(f"inventory dump repeats node ids, e.g. {sample}")
 
 
-def load_inventory(spark: SparkSession, nodes_path: str, edges_path: str) -> Inventory:
+def load_inventory(spark: SparkSession, nodes_path: str, edges_path: str, fmt: str = "parquet") -> Inventory:
     """Read nodes and edges with declared schemas and check them.
 
     A dump whose node ids repeat is rejected; edges with a missing end are
-    set aside rather than dropped silently.
+    set aside rather than dropped silently. ``fmt`` is ``parquet`` or
+    ``json`` (JSON Lines dumps).
     """
-    nodes = scan_resources(spark, nodes_path)
-    edges = scan_resource_edges(spark, edges_path)
+    nodes = scan_resources(spark, nodes_path, fmt)
+    edges = scan_resource_edges(spark, edges_path, fmt)
     check_unique_nodes(nodes)
     ids = nodes.select("node_id")
     kept = edges.join(ids.withColumnRenamed("node_id", "src"), "src", "left_semi").join(

@@ -36,14 +36,32 @@ def scan_sku_categories(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.SKU_CATEGORIES).parquet(path)
 
 
-def scan_resources(spark: SparkSession, path: str) -> DataFrame:
-    """Inventory nodes; per-kind properties are nullable."""
-    return spark.read.schema(schemas.RESOURCES).parquet(path)
+def scan_resources(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Inventory nodes; per-kind properties are nullable.
+
+    ``fmt="json"`` reads a JSON Lines dump (one node object per line) with
+    the same declared schema.
+    """
+    return spark.read.schema(schemas.RESOURCES).format(fmt).load(path)
 
 
-def scan_resource_edges(spark: SparkSession, path: str) -> DataFrame:
+def scan_resource_edges(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Directed successor edges ``src -> dst`` between inventory nodes."""
-    return spark.read.schema(schemas.RESOURCE_EDGES).parquet(path)
+    return spark.read.schema(schemas.RESOURCE_EDGES).format(fmt).load(path)
+
+
+def write_flat_export(df: DataFrame, path: str, partition_by: str | None = None) -> str:
+    """Write a flat export as Parquet to a new folder ``path``.
+
+    The folder must not exist: an export never replaces an earlier one.
+    ``partition_by`` (e.g. ``invoice_month``) lays the files out in
+    folders a reader can prune.
+    """
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+    return path
 
 
 @dataclass(frozen=True)

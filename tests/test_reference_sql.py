@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 from oracle import assert_matches_sql
 
-from costlens.operators import allocation, export, graph, inventory, registry, retro, summary
+from costlens.operators import allocation, export, graph, history, inventory, registry, retro, summary
 from costlens.plans import cost_jobs, inventory_jobs
 
 CASES = [
@@ -45,6 +45,10 @@ CASES = [
     (cost_jobs.summary_env_owner, summary.SUMMARY_ENV_OWNER_SQL),
     (cost_jobs.owner_cost_share, summary.OWNER_COST_SHARE_SQL),
     (cost_jobs.read_back_env_report, summary.SUMMARY_ENV_OWNER_SQL),
+    (cost_jobs.monthly_cost_history, history.MONTHLY_COST_HISTORY_SQL),
+    (cost_jobs.late_arrival_report, history.LATE_ARRIVAL_REPORT_SQL),
+    (cost_jobs.unlabeled_spend_by_project, history.UNLABELED_SPEND_BY_PROJECT_SQL),
+    (cost_jobs.untagged_resource_spend, history.UNTAGGED_RESOURCE_SPEND_SQL),
 ]
 
 

@@ -89,3 +89,36 @@ def test_read_through_reuses_snapshot(spark):
     assert first[0]["usage_time"].microsecond == 123456
     reports.read_through(spark, root, "retro", build, refresh=True)
     assert len(calls) == 2
+
+
+def test_inventory_json_dump(spark, sf001):
+    from costlens.sources.inventory import DuplicateNodeError, load_inventory
+
+    base = fresh()
+    nodes = spark.read.parquet(f"{sf001}/resources.parquet")
+    edges = spark.read.parquet(f"{sf001}/resource_edges.parquet")
+    nodes.write.json(f"{base}/nodes")
+    edges.write.json(f"{base}/edges")
+    from_json = load_inventory(spark, f"{base}/nodes", f"{base}/edges", fmt="json")
+    from_parquet = load_inventory(spark, f"{sf001}/resources.parquet", f"{sf001}/resource_edges.parquet")
+    assert sorted(map(tuple, from_json.summary.collect()), key=str) == sorted(
+        map(tuple, from_parquet.summary.collect()), key=str
+    )
+    assert from_json.edges.count() + sum(r["copies"] for r in from_json.set_aside.collect()) == edges.count()
+    nodes.unionByName(nodes.limit(1)).write.json(f"{base}/nodes_twice")
+    import pytest
+
+    with pytest.raises(DuplicateNodeError):
+        load_inventory(spark, f"{base}/nodes_twice", f"{base}/edges", fmt="json")
+
+
+def test_write_flat_export(spark, sf001):
+    from costlens.operators.export import flat_export
+    from costlens.sources.tables import scan_line_items, write_flat_export
+
+    lines = scan_line_items(spark, f"{sf001}/billing_lines.parquet")
+    out = flat_export(lines, "2024-03-01T00:00:00Z", "2024-03-08T00:00:00Z")
+    path = write_flat_export(out, fresh() + "/export", partition_by="invoice_month")
+    back = spark.read.parquet(path)
+    assert back.count() == out.count() > 0
+    assert set(back.columns) == set(out.columns)
