@@ -157,6 +157,50 @@ def retro_report(
     return monthly_pivot(kept, period.retro_months, dims, MONTH_COLUMNS).orderBy(*dims)
 
 
+# The three retrospective sections: name, SaaS or internal spend, dimensions.
+SECTIONS = [
+    ("internal_by_owner", False, ["env_owner"]),
+    ("internal_by_purpose", False, ["env_owner", "env_purpose"]),
+    ("saas_by_customer", True, ["env_owner", "env_customer"]),
+]
+
+
+def retro_sections(lines: DataFrame, registry: DataFrame, skus: DataFrame, period: Period) -> dict[str, DataFrame]:
+    """All three retrospective pivots from one pass over the billing export.
+
+    Spend is first summed per SaaS flag, owner, purpose, customer and month
+    (one scan, one shuffle); each section re-aggregates that small table, so
+    Spark reuses the first exchange instead of scanning three times.
+    """
+    kept = exclude_tax(attributed_lines(lines, registry, skus, period.lookback_start))
+    month = usage_month()
+    base = (
+        kept.where(month.isin(period.retro_months))
+        .groupBy(
+            (F.col("env_purpose") == F.lit(SAAS_PURPOSE)).alias("saas"),
+            "env_owner",
+            "env_purpose",
+            "env_customer",
+            month.alias("month"),
+        )
+        .agg(F.sum("cost").alias("cost"))
+    )
+    zero = F.lit(0).cast("decimal(18,6)")
+    out = {}
+    for name, saas, dims in SECTIONS:
+        # The section flag goes inside the sums, and groups of the other
+        # section are dropped only after aggregating: a filter on the shared
+        # table would be pushed below its aggregate and defeat the reuse.
+        mine = F.col("saas") == F.lit(saas)
+        cells = [
+            as_amount(F.coalesce(F.sum(F.when(mine & (F.col("month") == F.lit(m)), F.col("cost"))), zero)).alias(n)
+            for m, n in zip(period.retro_months, MONTH_COLUMNS)
+        ]
+        rows = F.count(F.when(mine, F.lit(1))).alias("_rows")
+        out[name] = base.groupBy(*dims).agg(*cells, rows).where(F.col("_rows") > 0).drop("_rows")
+    return out
+
+
 def retro_internal_by_owner(lines, registry, skus, period: Period) -> DataFrame:
     """Internal (non-SaaS) spend per owner: env_owner, bpm, pm, cm."""
     return retro_report(lines, registry, skus, period, ["env_owner"], saas=False)

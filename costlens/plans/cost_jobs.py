@@ -175,24 +175,12 @@ def cost_trend_series(spark: SparkSession, tables_dir: str, period: str | Period
     """section, env_owner, detail, month, cost: the three retrospective
     sections as month-by-month series (``yyyy-MM``), zeros included."""
     _, p, args = _retro_sections(spark, tables_dir, period)
-    sections = [
-        ("internal_by_owner", retro.retro_internal_by_owner(*args), None),
-        ("internal_by_purpose", retro.retro_internal_by_purpose(*args), "env_purpose"),
-        ("saas_by_customer", retro.retro_saas_by_customer(*args), "env_customer"),
-    ]
+    sections = retro.retro_sections(*args)
     parts = []
-    for name, pivot, detail in sections:
-        dims = ["env_owner"] + ([detail] if detail else [])
-        series = summary.cost_trend_series(pivot, dims, retro.MONTH_COLUMNS, p.retro_months)
-        parts.append(
-            series.select(
-                F.lit(name).alias("section"),
-                "env_owner",
-                (F.col(detail) if detail else F.lit(None).cast("string")).alias("detail"),
-                "month",
-                "cost",
-            )
-        )
+    for name, _, dims in retro.SECTIONS:
+        series = summary.cost_trend_series(sections[name], dims, retro.MONTH_COLUMNS, p.retro_months)
+        detail = F.col(dims[1]) if len(dims) > 1 else F.lit(None).cast("string")
+        parts.append(series.select(F.lit(name).alias("section"), "env_owner", detail.alias("detail"), "month", "cost"))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
