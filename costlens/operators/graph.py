@@ -1,7 +1,7 @@
 """Graph analyses over the inventory's successor edges.
 
 All three run as rounds of joins over DataFrames: each round is one
-breadth-first step (or one star contraction), and the driver only decides
+breadth-first step (or one star contraction), and the Spark driver only decides
 whether another round is needed. Every round's result is written as a
 reliable checkpoint in ``spark.checkpoint.dir``, so the plan of round ``k``
 does not grow with ``k`` and a lost executor recomputes at most one round.
