@@ -67,9 +67,7 @@ def new_environments(
 
 def append_registry(registry: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Registry rows unchanged, followed by the new ones (other columns null)."""
-    return registry.withColumn("_order", F.lit(0)).unionByName(
-        new_rows.withColumn("_order", F.lit(1)), allowMissingColumns=True
-    ).drop("_order")
+    return registry.unionByName(new_rows, allowMissingColumns=True)
 
 
 def registry_env_conflicts(registry: DataFrame) -> DataFrame:

@@ -47,6 +47,27 @@ def report_totals(df: DataFrame, dims: Sequence[str], measures: Sequence[str]) -
     return body.unionByName(total)
 
 
+def as_display_text(section: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """A totalled section as the text a reader sees: cells with 2 decimals,
+    the total row with thousands separators and 1 decimal."""
+    shown = []
+    for c in section.columns:
+        if c in measures:
+            shown.append(
+                F.when(F.col("is_total"), F.format_number(F.col(c), 1))
+                .otherwise(F.format_number(F.col(c), 2))
+                .alias(c)
+            )
+        else:
+            shown.append(F.col(c))
+    return section.select(*shown)
+
+
+def share_text(share_pct: str = "share_pct"):
+    """A share as percent text with one decimal, e.g. ``12.5%``."""
+    return F.concat(F.format_number(F.col(share_pct), 1), F.lit("%"))
+
+
 def owner_cost_share(material: DataFrame) -> DataFrame:
     """owner, cost, share_pct: each owner's part of the material spend.
 

@@ -154,3 +154,11 @@ def test_empty_section_has_zero_total(spark):
     df = spark.createDataFrame([], "k string, cost double")
     out = summary.report_totals(df, ["k"], ["cost"]).collect()
     assert [(r["k"], r["cost"], r["is_total"]) for r in out] == [("Total", 0.0, True)]
+
+
+def test_display_text(spark):
+    df = spark.createDataFrame([("a", 1234.5), ("b", 0.125)], "k string, cost double")
+    shown = summary.as_display_text(summary.report_totals(df, ["k"], ["cost"]), ["cost"]).collect()
+    assert [(r["k"], r["cost"]) for r in shown] == [("a", "1,234.50"), ("b", "0.12"), ("Total", "1,234.6")]
+    share = spark.createDataFrame([(12.5,)], "share_pct double").select(summary.share_text().alias("s")).first()
+    assert share["s"] == "12.5%"
