@@ -18,6 +18,7 @@ from costlens.plans.context import tables
 from costlens.session import ensure_checkpoint_dir, shared_dir
 from costlens.sources import findings as findings_io
 from costlens.sources.inventory import load_inventory as _load_inventory
+from costlens.sources.reports import publish_table
 from costlens.sources.versions import new_version, version_path
 
 FINDINGS_CONF = "spark.costlens.findings.dir"
@@ -100,9 +101,13 @@ def dangling_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Checked ingest of the inventory; returns the per-kind summary."""
+    """Checked ingest of the inventory: rejects repeated node ids, publishes
+    the edges with a missing end as a quarantine table (under the findings
+    folder, ``inventory_set_aside_edges``) and returns the per-kind summary."""
     ts = tables(spark, tables_dir)
-    return _load_inventory(spark, ts.path("resources"), ts.path("resource_edges")).summary
+    checked = _load_inventory(spark, ts.path("resources"), ts.path("resource_edges"))
+    publish_table(checked.set_aside, findings_dir(spark), "inventory_set_aside_edges")
+    return checked.summary
 
 
 def resource_reachability(spark: SparkSession, tables_dir: str) -> DataFrame:
