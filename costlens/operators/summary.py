@@ -71,10 +71,12 @@ def share_text(share_pct: str = "share_pct"):
 def owner_cost_share(material: DataFrame) -> DataFrame:
     """owner, cost, share_pct: each owner's part of the material spend.
 
-    The grand total is a scalar subquery, so no row is ever paired with
+    The per-owner sums (one row per owner) are pinned with a reliable
+    checkpoint, so the grand total, a scalar subquery, reads them instead of
+    scanning the billing export a second time; no row is ever paired with
     every other row.
     """
-    by_owner = material.groupBy("owner").agg(F.sum(money("cost")).alias("cost"))
+    by_owner = material.groupBy("owner").agg(F.sum(money("cost")).alias("cost")).checkpoint(eager=True)
     total = by_owner.agg(F.sum("cost").alias("total")).scalar()
     return by_owner.select(
         "owner",

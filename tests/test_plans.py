@@ -7,6 +7,8 @@ import contextlib
 import io
 import tempfile
 
+import pytest
+
 from costlens.functions.period import Period
 from costlens.operators import allocation
 from costlens.plans import cost_jobs
@@ -63,3 +65,36 @@ def test_audit_plans_stay_in_the_jvm(spark, sf001):
     plan = plan_of(inventory.unlabeled_forwarding_rules(ts.resources(), ts.resource_edges()))
     assert no_python(plan)
     assert "ReadSchema: struct<node_id:string,kinds:array<string>,reported:struct<id:string,tags:map<string,string>,ip_address:string>>" in plan
+
+
+def billing_scans_executed(df) -> int:
+    """Billing scans in the final adaptive plan (reused exchanges not counted)."""
+    import re
+
+    df.collect()
+    plan = plan_of(df)
+    final = plan.split("== Initial Plan ==")[0]
+    locations = {}
+    for block in plan.split("\n\n"):
+        head = re.match(r"\((\d+)\) Scan parquet", block.strip())
+        if head:
+            locations[head.group(1)] = "billing_lines" in block
+    ids = re.findall(r"Scan parquet\s+\((\d+)\)", final)
+    return sum(1 for i in ids if locations.get(i))
+
+
+def _jobs():
+    import inspect
+
+    from costlens.plans import run
+
+    return sorted(
+        (name, fn, "period" in inspect.signature(fn).parameters) for name, fn in run.jobs().items()
+    )
+
+
+@pytest.mark.parametrize("name,job,monthly", _jobs(), ids=[j[0] for j in _jobs()])
+def test_each_job_scans_billing_once_without_python(spark, sf001, name, job, monthly):
+    df = job(spark, sf001, "2024-12") if monthly else job(spark, sf001)
+    assert billing_scans_executed(df) <= 1, name
+    assert no_python(plan_of(df)), name
