@@ -162,3 +162,33 @@ def test_display_text(spark):
     assert [(r["k"], r["cost"]) for r in shown] == [("a", "1,234.50"), ("b", "0.12"), ("Total", "1,234.6")]
     share = spark.createDataFrame([(12.5,)], "share_pct double").select(summary.share_text().alias("s")).first()
     assert share["s"] == "12.5%"
+
+
+def test_purpose_section_rolls_up_to_owner_section(spark, sf001):
+    from costlens.plans import cost_jobs
+
+    by_owner = {r["env_owner"]: r for r in cost_jobs.retro_internal_by_owner(spark, sf001, "2024-12").collect()}
+    rolled = {}
+    for r in cost_jobs.retro_internal_by_purpose(spark, sf001, "2024-12").collect():
+        acc = rolled.setdefault(r["env_owner"], [0.0, 0.0, 0.0])
+        for i, m in enumerate(retro.MONTH_COLUMNS):
+            acc[i] += r[m]
+    assert set(rolled) == set(by_owner)
+    for owner, sums in rolled.items():
+        for i, m in enumerate(retro.MONTH_COLUMNS):
+            assert sums[i] == pytest.approx(by_owner[owner][m], abs=1e-6)
+
+
+def test_env_allocation_sums_to_labeled_spend(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from costlens.functions.labels import label_count
+    from costlens.sources.tables import scan_line_items
+
+    lines = scan_line_items(spark, f"{sf001}/billing_lines.parquet")
+    by_env = sum(r["cost"] for r in allocation.cost_by_env(lines, Period(2024, 12)).collect())
+    month = allocation.positive_cost(allocation.in_month(lines, Period(2024, 12)))
+    # Each line counts once per (env value, used_by value or none) pair.
+    pairs = F.col("cost") * label_count("env") * F.greatest(label_count("used_by"), F.lit(1))
+    expected = month.agg(F.sum(pairs)).first()[0]
+    assert by_env == pytest.approx(expected, rel=1e-9)
