@@ -45,3 +45,35 @@ def test_registry_sync_publishes_new_versions(spark):
     lines_df(spark, batch[:1]).write.mode("append").parquet(source)
     start_registry_sync(spark, source, reg_path, root, ckpt).awaitTermination()
     assert latest_version(spark, root, "env_registry") == current
+
+
+def test_late_lines_restate_only_their_month(spark):
+    from costlens.sources.versions import latest_version
+    from costlens.streaming.restatement import history_name, start_history_restatement
+
+    base = tempfile.mkdtemp(prefix="costlens-restate-")
+    source, reg, skus, root, ckpt = (f"{base}/{x}" for x in ("in", "reg", "skus", "out", "ckpt"))
+    registry_df(spark, [("a", "team-a"), ("*", "ops")]).write.parquet(reg)
+    spark.createDataFrame([("cpu", "Compute")], schemas.SKU_CATEGORIES).write.parquet(skus)
+    lines_df(
+        spark,
+        [
+            line("2024-02-03", "2024-02-03T01:00", "Compute", "cpu", [("env", "a")], 5),
+            line("2024-03-03", "2024-03-03T01:00", "Compute", "cpu", None, 7),
+        ],
+    ).write.mode("append").parquet(source)
+    start_history_restatement(spark, source, reg, skus, root, ckpt).awaitTermination()
+    feb = latest_version(spark, root, history_name("2024-02"))
+    mar = latest_version(spark, root, history_name("2024-03"))
+    assert [tuple(r) for r in spark.read.parquet(feb).collect()] == [("2024-02", "team-a", 5.0)]
+    assert [tuple(r) for r in spark.read.parquet(mar).collect()] == [("2024-03", "ops", 7.0)]
+
+    # A February line ingested in April: only February is restated.
+    lines_df(spark, [line("2024-04-02", "2024-02-20T01:00", "Compute", "cpu", [("env", "a")], 1)]).write.mode(
+        "append"
+    ).parquet(source)
+    start_history_restatement(spark, source, reg, skus, root, ckpt).awaitTermination()
+    feb2 = latest_version(spark, root, history_name("2024-02"))
+    assert feb2 != feb
+    assert [tuple(r) for r in spark.read.parquet(feb2).collect()] == [("2024-02", "team-a", 6.0)]
+    assert latest_version(spark, root, history_name("2024-03")) == mar
