@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +13,8 @@ from costlens.functions.period import Period
 from costlens.session import use_utc
 from costlens.sources.tables import TableSet
 
+T = TypeVar("T")
+
 # Session setting naming the report month (yyyy-MM) for monthly jobs.
 PERIOD_CONF = "spark.costlens.period"
 
@@ -37,3 +43,17 @@ def report_period(spark: SparkSession, ts: TableSet, period: str | Period | None
     if configured:
         return Period.parse(configured)
     return latest_usage_period(ts.line_items())
+
+
+def run_together(tasks: dict[str, Callable[[], T]], max_parallel: int = 8) -> dict[str, T]:
+    """Run independent Spark actions from a few driver threads at once.
+
+    Each task submits its own jobs; the scheduler interleaves their stages,
+    so small jobs that would leave executors idle overlap. Results come back
+    by name; the first failure is raised.
+    """
+    if len(tasks) <= 1:
+        return {name: fn() for name, fn in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from costlens.operators import digest, graph, inventory
-from costlens.plans.context import tables
+from costlens.plans.context import run_together, tables
 from costlens.session import ensure_checkpoint_dir, shared_dir
 from costlens.sources import findings as findings_io
 from costlens.sources.inventory import load_inventory as _load_inventory
@@ -75,8 +75,7 @@ def unlabeled_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit all five kinds, read the published findings back (skipping a
     kind with nothing published), number them and publish the digest."""
     version = new_version()
-    for kind in _AUDITS:
-        _audit(spark, tables_dir, kind, version)
+    run_together({kind: (lambda k=kind: _audit(spark, tables_dir, k, version)) for kind in _AUDITS})
     root = findings_dir(spark)
     found = findings_io.read_findings(spark, root, version=version)
     rows = digest.union_findings(found)

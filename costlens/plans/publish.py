@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from costlens.functions.period import Period
 from costlens.operators import allocation, registry, retro
-from costlens.plans.context import report_period, tables
+from costlens.plans.context import report_period, run_together, tables
 from costlens.plans.cost_jobs import reports_dir
 from costlens.sources.reports import publish_report
 from costlens.sources.versions import new_version
@@ -37,7 +37,8 @@ def publish_monthly_reports(
 ) -> dict[str, str]:
     """Publish every monthly report; returns report name -> published path.
 
-    The three retrospectives share one aggregation of the billing export.
+    The three retrospectives share one aggregation of the billing export;
+    the reports are written concurrently.
     """
     ts = tables(spark, tables_dir)
     p = report_period(spark, ts, period)
@@ -56,7 +57,13 @@ def publish_monthly_reports(
     }
     version = new_version()
     root = reports_dir(spark)
-    return {
-        name: publish_report(df, root, f"{name}-{p.label}", REPORT_AMOUNTS[name], decimal_comma, version)
-        for name, df in frames.items()
-    }
+    return run_together(
+        {
+            name: (
+                lambda name=name, df=df: publish_report(
+                    df, root, f"{name}-{p.label}", REPORT_AMOUNTS[name], decimal_comma, version
+                )
+            )
+            for name, df in frames.items()
+        }
+    )
