@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 
 from costlens.functions.tags import FORWARDING_RULE, env_tag, env_tag_usable, has_kind
 from costlens.operators.inventory import present_edges
+from costlens.session import pin
 
 
 def _pin(df: DataFrame) -> DataFrame:
     """Write ``df`` as a reliable checkpoint and read it back."""
-    return df.checkpoint(eager=True)
+    return pin(df)
 
 
 def _union_all(parts: list[DataFrame]) -> DataFrame:

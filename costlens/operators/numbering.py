@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlens.functions.joins import lookup
+from costlens.session import pin
 
 
 def number_within(
@@ -37,7 +38,7 @@ def number_within(
     keys = [F.col(g).asc_nulls_last() for g in group_cols] + list(order)
     # Pin the partition ids: both the local numbers and the per-partition
     # counts must see the same range split.
-    ranged = df.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    ranged = pin(df.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id()))
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part", *group_cols).orderBy(*order))
     )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costlens.functions.money import as_amount, money
+from costlens.session import pin
 
 # Label of the total row and the cost a row must exceed to be material.
 TOTAL_LABEL = "Total"
@@ -76,7 +77,7 @@ def owner_cost_share(material: DataFrame) -> DataFrame:
     scanning the billing export a second time; no row is ever paired with
     every other row.
     """
-    by_owner = material.groupBy("owner").agg(F.sum(money("cost")).alias("cost")).checkpoint(eager=True)
+    by_owner = pin(material.groupBy("owner").agg(F.sum(money("cost")).alias("cost")))
     total = by_owner.agg(F.sum("cost").alias("total")).scalar()
     return by_owner.select(
         "owner",

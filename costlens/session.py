@@ -12,7 +12,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
@@ -57,3 +57,11 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{shared_dir(spark)}/costlens-runs/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def pin(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a reliable checkpoint under ``spark.checkpoint.dir``
+    and read it back: the lineage is cut and a lost executor's partitions
+    are read again instead of recomputed."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from costlens.operators.history import monthly_cost_history
 from costlens.operators.retro import attributed_lines, usage_month
 from costlens.sources.tables import scan_env_registry, scan_line_items, scan_sku_categories
+from costlens.session import pin
 from costlens.sources.versions import finished, version_path
 from costlens.streaming.export import line_item_stream
 
@@ -71,7 +72,7 @@ def start_history_restatement(
         pending = [m for m in months if not finished(spark, version_path(root, history_name(m), version))]
         if not pending:
             return
-        restated = restate_months(spark, pending, lines_path, registry_path, skus_path).checkpoint(eager=True)
+        restated = pin(restate_months(spark, pending, lines_path, registry_path, skus_path))
         for m in pending:
             restated.where(F.col("month") == F.lit(m)).write.mode("errorifexists").parquet(
                 version_path(root, history_name(m), version)
