@@ -158,3 +158,31 @@ def _summary_constants():
     SUMMARY_INTERNAL_BY_PURPOSE_SQL,
     SUMMARY_SAAS_BY_CUSTOMER_SQL,
 ) = _summary_constants()
+
+
+def _monthly_summary_sql() -> str:
+    from costlens.functions.period import LATEST_PERIOD_SQL
+
+    sections = [
+        ("saas_by_customer", SUMMARY_SAAS_BY_CUSTOMER_SQL, "env_customer"),
+        ("internal_by_owner", SUMMARY_INTERNAL_BY_OWNER_SQL, None),
+        ("internal_by_purpose", SUMMARY_INTERNAL_BY_PURPOSE_SQL, "env_purpose"),
+    ]
+    ctes = [LATEST_PERIOD_SQL] + [f"{name} AS ({sql})" for name, sql, _ in sections]
+    ctes.append(f"env_owner AS ({SUMMARY_ENV_OWNER_SQL})")
+    selects = []
+    for name, _, detail in sections:
+        for m in ("bpm", "pm", "cm"):
+            det = detail if detail else "NULL::VARCHAR"
+            selects.append(
+                f"SELECT '{name}' AS section, s.env_owner AS name, {'s.' + det if detail else det} AS detail, "
+                f"period.{m} AS month, s.{m} AS amount, s.is_total FROM {name} s, period"
+            )
+    selects.append(
+        "SELECT 'env_owner', s.env, s.owner, period.cm, s.cost, s.is_total FROM env_owner s, period"
+    )
+    return "WITH " + ",\n".join(ctes) + "\n" + "\nUNION ALL\n".join(selects)
+
+
+# Reference SQL of the one-table monthly summary.
+MONTHLY_SUMMARY_SQL = _monthly_summary_sql()

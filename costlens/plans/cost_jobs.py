@@ -240,3 +240,49 @@ def untagged_resource_spend(spark: SparkSession, tables_dir: str, period: str |
     ts = tables(spark, tables_dir)
     p = report_period(spark, ts, period)
     return history.untagged_resource_spend(ts.line_items(), ts.resources(), p)
+
+
+def monthly_summary(spark: SparkSession, tables_dir: str, period: str | Period | None = None) -> DataFrame:
+    """section, name, detail, month, amount, is_total: the four summary
+    sections of the month in one table.
+
+    SaaS by customer, internal by owner and internal by purpose give one row
+    per group, month and amount (``yyyy-MM``); the env/owner section gives
+    the material rows of the report month. Each section ends with its total
+    of rounded cells. The three retrospective sections share one
+    aggregation of the billing export.
+    """
+    ts = tables(spark, tables_dir)
+    p = report_period(spark, ts, period)
+    lines = ts.line_items()
+    sections = retro.retro_sections(lines, ts.env_registry(), ts.sku_categories(), p)
+    parts = []
+    for name, _, dims in retro.SECTIONS:
+        totalled = summary.report_totals(sections[name], dims, retro.MONTH_COLUMNS)
+        series = summary.cost_trend_series(totalled, dims + ["is_total"], retro.MONTH_COLUMNS, p.retro_months)
+        detail = F.col(dims[1]) if len(dims) > 1 else F.lit(None).cast("string")
+        parts.append(
+            series.select(
+                F.lit(name).alias("section"),
+                F.col("env_owner").alias("name"),
+                detail.alias("detail"),
+                "month",
+                F.col("cost").alias("amount"),
+                "is_total",
+            )
+        )
+    env = summary.report_totals(summary.material_cost(allocation.cost_by_env(lines, p)), ["env", "owner"], ["cost"])
+    parts.append(
+        env.select(
+            F.lit("env_owner").alias("section"),
+            F.col("env").alias("name"),
+            F.col("owner").alias("detail"),
+            F.lit(p.cm).alias("month"),
+            F.col("cost").alias("amount"),
+            "is_total",
+        )
+    )
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

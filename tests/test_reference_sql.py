@@ -45,6 +45,7 @@ CASES = [
     (cost_jobs.summary_env_owner, summary.SUMMARY_ENV_OWNER_SQL),
     (cost_jobs.owner_cost_share, summary.OWNER_COST_SHARE_SQL),
     (cost_jobs.read_back_env_report, summary.SUMMARY_ENV_OWNER_SQL),
+    (cost_jobs.monthly_summary, summary.MONTHLY_SUMMARY_SQL),
     (cost_jobs.monthly_cost_history, history.MONTHLY_COST_HISTORY_SQL),
     (cost_jobs.late_arrival_report, history.LATE_ARRIVAL_REPORT_SQL),
     (cost_jobs.unlabeled_spend_by_project, history.UNLABELED_SPEND_BY_PROJECT_SQL),
