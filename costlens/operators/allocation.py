@@ -28,6 +28,7 @@ def in_month(lines: DataFrame, period: Period) -> DataFrame:
 
 
 def in_partitions(lines: DataFrame, start: date, end: date) -> DataFrame:
+    """Lines ingested on ``start <= partition_date < end`` (prunes partitions)."""
     d = F.col("partition_date")
     return lines.where((d >= F.lit(start)) & (d < F.lit(end)))
 

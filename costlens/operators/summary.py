@@ -118,10 +118,12 @@ SELECT {total_dims}, {total_cols}, true AS is_total FROM rounded
 
 
 def material_sql(base_sql: str, threshold: float = MATERIAL_THRESHOLD) -> str:
+    """Rows of ``base_sql`` whose cost is above ``threshold``."""
     return f"SELECT * FROM ({base_sql}) WHERE cost > {threshold}"
 
 
 def owner_share_sql(material: str) -> str:
+    """Each owner's percent share of the material rows' total."""
     return f"""
 WITH m AS ({material}),
 by_owner AS (SELECT owner, sum(CAST(cost AS DECIMAL(18,6))) AS cost FROM m GROUP BY owner),

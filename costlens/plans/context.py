@@ -20,6 +20,7 @@ PERIOD_CONF = "spark.costlens.period"
 
 
 def tables(spark: SparkSession, tables_dir: str) -> TableSet:
+    """The tables in ``tables_dir``, with the session pinned to UTC."""
     use_utc(spark)
     return TableSet(spark, tables_dir)
 

@@ -33,6 +33,7 @@ _AUDITS: dict[str, Callable[..., DataFrame]] = {
 
 
 def findings_dir(spark: SparkSession) -> str:
+    """``spark.costlens.findings.dir``, else ``costlens/findings`` in the shared folder."""
     configured = spark.conf.get(FINDINGS_CONF, None)
     return configured.rstrip("/") if configured else f"{shared_dir(spark)}/costlens/findings"
 

@@ -30,6 +30,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(argv: Sequence[str] | None = None) -> str:
+    """Parse the command line, run the job, write its result; returns the output folder."""
     parser = argparse.ArgumentParser(description="Run a costlens job and write its result as Parquet.")
     parser.add_argument("job", choices=sorted(jobs()))
     parser.add_argument("tables_dir", help="folder holding billing_lines, env_registry, ... tables")

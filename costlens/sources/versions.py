@@ -21,6 +21,7 @@ def new_version() -> str:
 
 
 def version_path(root: str, name: str, version: str) -> str:
+    """Folder of version ``version`` of table ``name`` under ``root``."""
     return f"{root.rstrip('/')}/{name}/v={version}"
 
 

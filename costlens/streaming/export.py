@@ -20,6 +20,7 @@ from costlens.sources.versions import latest_version, version_path
 
 
 def line_item_stream(spark: SparkSession, source_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Billing files arriving under ``source_path`` as a stream, declared schema."""
     reader = spark.readStream.schema(schemas.LINE_ITEMS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -30,6 +30,7 @@ HISTORY = "monthly_cost_history"
 
 
 def history_name(month: str) -> str:
+    """Table name of one usage month's restated history."""
     return f"{HISTORY}/month={month}"
 
 
