@@ -103,3 +103,22 @@ def test_each_job_scans_billing_once_without_python(spark, sf001, name, job, mon
     df = job(spark, sf001, "2024-12") if monthly else job(spark, sf001)
     assert billing_scans_executed(df) <= SCANS.get(name, 1), name
     assert no_python(plan_of(df)), name
+
+
+def test_hot_env_is_combined_before_the_shuffle(spark):
+    """One env label on a third of the (made-up) lines: every aggregate is
+    partially summed before its exchange, so the hot key moves one row per
+    task, and the totals stay exact."""
+    from builders import line, lines_df
+
+    rows = []
+    for i in range(300):
+        env = "hot" if i % 3 == 0 else f"e{i % 17}"
+        rows.append(line("2024-12-05", "2024-12-05T10:00", "Compute", "cpu", [("env", env), ("used_by", f"u{i % 5}")], 1.5))
+    df = lines_df(spark, rows).repartition(6)
+    out = allocation.cost_by_env(df, Period(2024, 12))
+    plan = plan_of(out)
+    # The partial aggregate sits below the hash exchange on (env, owner).
+    assert "partial_sum" in plan and "Exchange hashpartitioning(env" in plan
+    hot = {r["owner"]: r["cost"] for r in out.where("env = 'hot'").collect()}
+    assert sum(hot.values()) == 100 * 1.5
