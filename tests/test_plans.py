@@ -15,10 +15,10 @@ from costlens.plans import cost_jobs
 from costlens.sources.tables import scan_line_items
 
 
-def plan_of(df) -> str:
+def plan_of(df, mode: str = "formatted") -> str:
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
-        df.explain("formatted")
+        df.explain(mode)
     return buf.getvalue()
 
 
@@ -117,7 +117,7 @@ def test_hot_env_is_combined_before_the_shuffle(spark):
         rows.append(line("2024-12-05", "2024-12-05T10:00", "Compute", "cpu", [("env", env), ("used_by", f"u{i % 5}")], 1.5))
     df = lines_df(spark, rows).repartition(6)
     out = allocation.cost_by_env(df, Period(2024, 12))
-    plan = plan_of(out)
+    plan = plan_of(out, "simple")
     # The partial aggregate sits below the hash exchange on (env, owner).
     assert "partial_sum" in plan and "Exchange hashpartitioning(env" in plan
     hot = {r["owner"]: r["cost"] for r in out.where("env = 'hot'").collect()}
