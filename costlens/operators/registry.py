@@ -120,3 +120,16 @@ SELECT env, owner, customer, purpose, cost_center, channel, notes FROM env_regis
 UNION ALL
 SELECT env, owner, NULL, NULL, NULL, NULL, NULL FROM new_envs
 """
+
+NEW_ENVIRONMENTS_TEXT_MATCH_SQL = _PAIRS_SQL + """,
+candidates AS (
+    SELECT env, min(owner) AS owner FROM pairs
+    WHERE env IS NOT NULL AND env <> ''
+    GROUP BY env
+),
+cells AS (
+    SELECT unnest([env, owner, customer, purpose, cost_center, channel, notes]) AS cell FROM env_registry
+)
+SELECT c.env, c.owner FROM candidates c
+WHERE NOT EXISTS (SELECT 1 FROM cells WHERE cells.cell IS NOT NULL AND contains(cells.cell, c.env))
+"""

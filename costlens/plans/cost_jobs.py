@@ -286,3 +286,13 @@ def monthly_summary(spark: SparkSession, tables_dir: str, period: str | Period |
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def new_environments_text_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As new_environments, but an environment counts as listed when its name
+    occurs inside any registry cell, the way a text search over the printed
+    registry finds it (so ``dev`` is hidden by ``dev2``)."""
+    ts = tables(spark, tables_dir)
+    return registry.new_environments(
+        registry.distinct_env_owners(ts.line_items()), ts.env_registry(), match=registry.MATCH_SUBSTRING
+    )

@@ -27,6 +27,7 @@ CASES = [
     (cost_jobs.registry_env_conflicts, registry.REGISTRY_ENV_CONFLICTS_SQL),
     (cost_jobs.distinct_env_owners, registry.DISTINCT_ENV_OWNERS_SQL),
     (cost_jobs.new_environments, registry.NEW_ENVIRONMENTS_SQL),
+    (cost_jobs.new_environments_text_match, registry.NEW_ENVIRONMENTS_TEXT_MATCH_SQL),
     (cost_jobs.sync_env_registry, registry.SYNC_ENV_REGISTRY_SQL),
     (cost_jobs.retro_dataset, retro.RETRO_DATASET_SQL),
     (cost_jobs.retro_snapshot, retro.RETRO_DATASET_SQL),
