@@ -1,4 +1,5 @@
-"""The flat export: half-open ranges and label columns."""
+"""The flat export: half-open ranges and label columns, on lines made up
+for the test."""
 
 from __future__ import annotations
 

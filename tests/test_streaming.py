@@ -1,4 +1,5 @@
-"""Incremental export and registry sync over arriving billing files."""
+"""Incremental export, registry sync and restatement over arriving billing
+files; the lines are made up for the test."""
 
 from __future__ import annotations
 
