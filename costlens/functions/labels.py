@@ -29,8 +29,12 @@ def label_values(key: str, labels: str | Column = "labels") -> Column:
 
 
 def label_count(key: str, labels: str | Column = "labels") -> Column:
-    """How many times label ``key`` occurs on the line (0 for null labels)."""
-    return F.coalesce(F.size(label_values(key, labels)), F.lit(0))
+    """How many times label ``key`` occurs on the line (0 for null labels).
+
+    The size is taken of a never-null array, so the answer does not depend
+    on how the session sizes a null array (-1 or null).
+    """
+    return F.size(F.coalesce(label_values(key, labels), F.array().cast("array<string>")))
 
 
 def label_inner(df: DataFrame, key: str, out: str, labels: str = "labels") -> DataFrame:
