@@ -122,3 +122,16 @@ def test_write_flat_export(spark, sf001):
     back = spark.read.parquet(path)
     assert back.count() == out.count() > 0
     assert set(back.columns) == set(out.columns)
+
+
+def test_declared_schema_reads_missing_columns_as_null(spark, sf001):
+    from costlens.sources.tables import TableSet, scan_line_items
+
+    base = fresh()
+    lines = spark.read.parquet(f"{sf001}/billing_lines.parquet").drop("seller_name", "usage")
+    lines.write.parquet(f"{base}/billing_lines")
+    back = scan_line_items(spark, f"{base}/billing_lines")
+    assert back.where("seller_name IS NOT NULL OR usage IS NOT NULL").count() == 0
+    assert back.count() == lines.count()
+    # Tables stored as folders rather than files.
+    assert TableSet(spark, base, suffix="").line_items().count() == lines.count()
