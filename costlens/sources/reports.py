@@ -11,6 +11,7 @@ their microseconds.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,11 +84,13 @@ def read_through(
 ) -> DataFrame:
     """Reuse the newest finished snapshot of ``name``, or build and store one.
 
-    ``refresh`` always builds a new snapshot; older ones are kept.
+    Snapshots are keyed by ``name`` and by the schema of what ``build``
+    returns, so a snapshot of another shape is never served. ``refresh``
+    always builds a new snapshot; older ones are kept.
     """
-    current = None if refresh else latest_version(spark, root, name)
+    frame = build()
+    key = f"{name}-{hashlib.sha1(frame.schema.json().encode('utf-8')).hexdigest()[:10]}"
+    current = None if refresh else latest_version(spark, root, key)
     if current is None:
-        built = build()
-        current = publish_table(built, root, name)
-        return spark.read.schema(built.schema).parquet(current)
-    return spark.read.parquet(current)
+        current = publish_table(frame, root, key)
+    return spark.read.schema(frame.schema).parquet(current)

@@ -73,22 +73,33 @@ def test_empty_findings_read_back_empty(spark):
     assert back["buckets"].count() == 0
 
 
+def versions_of(root):
+    import glob
+
+    return glob.glob(f"{root}/retro-*/v=*/_SUCCESS")
+
+
 def test_read_through_reuses_snapshot(spark):
     root = fresh()
-    calls = []
-
     def build():
-        calls.append(1)
         return spark.createDataFrame(
             [(datetime(2024, 3, 1, 0, 0, 0, 123456, tzinfo=timezone.utc), 1.5)], "usage_time timestamp, cost double"
         )
 
     first = reports.read_through(spark, root, "retro", build).collect()
     second = reports.read_through(spark, root, "retro", build).collect()
-    assert len(calls) == 1 and first == second
+    assert first == second
     assert first[0]["usage_time"].microsecond == 123456
+    # Only the first call wrote a snapshot; the second read it back.
+    assert len(versions_of(root)) == 1
     reports.read_through(spark, root, "retro", build, refresh=True)
-    assert len(calls) == 2
+    assert len(versions_of(root)) == 2
+
+    def other():
+        return spark.createDataFrame([(1,)], "n int")
+
+    # A snapshot of another shape is never served for this one.
+    assert reports.read_through(spark, root, "retro", other).collect() == [(1,)]
 
 
 def test_inventory_json_dump(spark, sf001):
