@@ -81,6 +81,7 @@ def versions_of(root):
 
 def test_read_through_reuses_snapshot(spark):
     root = fresh()
+
     def build():
         return spark.createDataFrame(
             [(datetime(2024, 3, 1, 0, 0, 0, 123456, tzinfo=timezone.utc), 1.5)], "usage_time timestamp, cost double"
