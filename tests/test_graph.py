@@ -125,3 +125,25 @@ def test_env_propagation_matches_bfs(spark, seed):
     expected = {(n, e, d) for n, (e, d) in best.items()}
     got = {tuple(x) for x in graph.env_tag_propagation(*to_frames(spark, ids, kinds, tags, edges)).collect()}
     assert got == expected
+
+
+def test_rule_reaches_itself_only_through_a_cycle(spark):
+    ids = ["f", "a", "b", "g", "c"]
+    kinds = {i: (FR if i in ("f", "g") else ["gcp_target_pool"]) for i in ids}
+    tags = {i: None for i in ids}
+    # f -> a -> b -> f is a cycle; g -> c has none; g also points at a node
+    # that is not in the inventory.
+    edges = [("f", "a"), ("a", "b"), ("b", "f"), ("g", "c"), ("g", "nowhere"), ("a", "b")]
+    got = {tuple(x) for x in graph.resource_reachability(*to_frames(spark, ids, kinds, tags, edges)).collect()}
+    assert got == {("f", "a", 1), ("f", "b", 2), ("f", "f", 3), ("g", "c", 1)}
+
+
+def test_components_with_a_hub(spark):
+    leaves = [f"l{i:03d}" for i in range(60)]
+    ids = ["hub"] + leaves + ["x1", "x2"]
+    kinds = {i: ["gcp_target_pool"] for i in ids}
+    tags = {i: None for i in ids}
+    edges = [("hub", leaf) for leaf in leaves] + [("x2", "x1")]
+    got = {tuple(x) for x in graph.resource_components(*to_frames(spark, ids, kinds, tags, edges)).collect()}
+    big = min(["hub"] + leaves)
+    assert got == {(i, big, 61) for i in ["hub"] + leaves} | {("x1", "x1", 2), ("x2", "x1", 2)}
