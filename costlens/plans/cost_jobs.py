@@ -17,6 +17,7 @@ from costlens.operators import allocation, export, history, registry, retro, sum
 from costlens.plans.context import report_period, tables
 from costlens.session import shared_dir
 from costlens.sources import reports
+from costlens.sources.tables import BILLING_LINES, input_fingerprint
 
 # Session setting naming where reports are published.
 REPORTS_CONF = "spark.costlens.reports.dir"
@@ -200,15 +201,21 @@ def read_back_env_report(spark: SparkSession, tables_dir: str, period: str | Per
 def retro_snapshot(
     spark: SparkSession, tables_dir: str, period: str | Period | None = None, refresh: bool = False
 ) -> DataFrame:
-    """The retrospective dataset, stored once per month and source (sorted by
-    usage time, so readers of a time range skip most row groups) and reused
-    after."""
+    """The retrospective dataset, stored once per month and input state
+    (sorted by usage time, so readers of a time range skip most row groups)
+    and reused while the billing export is unchanged.
+
+    The snapshot key holds the month, the table folder and a fingerprint of
+    the billing files, so a file added by a later export (late lines
+    included) builds a new snapshot instead of serving a stale one.
+    """
     ts = tables(spark, tables_dir)
     p = report_period(spark, ts, period)
+    state = input_fingerprint(spark, ts.path(BILLING_LINES))
     return reports.read_through(
         spark,
         reports_dir(spark),
-        f"retro-{p.label}-{_source_key(tables_dir)}",
+        f"retro-{p.label}-{_source_key(tables_dir)}-{state}",
         lambda: retro.retro_dataset(ts.line_items(), ts.env_registry(), ts.sku_categories(), p).orderBy(
             "usage_time"
         ),

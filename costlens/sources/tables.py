@@ -8,9 +8,11 @@ groups by their statistics.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from costlens import schemas
 
@@ -64,6 +66,29 @@ def write_flat_export(df: DataFrame, path: str, partition_by: str | None = None)
     return path
 
 
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """A short key that changes whenever a file under ``path`` is added,
+    removed, resized or rewritten.
+
+    Built from the file listing (paths, sizes, modification times); no file
+    content is read.
+    """
+    listing = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(path)
+        .select("path", "length", "modificationTime")
+    )
+    row = listing.agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("length").alias("bytes"),
+        F.max("modificationTime").cast("string").alias("latest"),
+        F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).alias("mix"),
+    ).first()
+    text = "|".join(str(v) for v in row)
+    return hashlib.sha1(text.encode("utf-8")).hexdigest()[:12]
+
+
 @dataclass(frozen=True)
 class TableSet:
     """The five tables of one deployment, stored side by side in ``root``.

@@ -6,9 +6,11 @@ each micro-batch it finds the usage months the new lines belong to and
 recomputes the attributed monthly history of only those months from the
 whole export (reading partitions from the earliest affected month on, since
 a late line may sit in any later partition). Each restated month is
-published as a new version ``{root}/monthly_cost_history/month=<yyyy-MM>``
-named after the batch, so a replayed batch finds its versions done and
-readers always take the newest one.
+published as a new version of ``{root}/monthly_cost_history/month=<yyyy-MM>``
+and readers take the newest finished one. A replayed batch recomputes the
+same months from the same export and publishes the same rows again; a
+write cut short leaves a version without ``_SUCCESS``, which readers skip.
+Months are UTC calendar months.
 """
 
 from __future__ import annotations
@@ -22,8 +24,8 @@ from pyspark.sql.streaming import StreamingQuery
 from costlens.operators.history import monthly_cost_history
 from costlens.operators.retro import attributed_lines, usage_month
 from costlens.sources.tables import scan_env_registry, scan_line_items, scan_sku_categories
-from costlens.session import pin
-from costlens.sources.versions import finished, version_path
+from costlens.session import pin, use_utc
+from costlens.sources.versions import new_version, version_path
 from costlens.streaming.export import line_item_stream
 
 HISTORY = "monthly_cost_history"
@@ -60,8 +62,9 @@ def start_history_restatement(
 ) -> StreamingQuery:
     """Publish a restated history for every usage month that new lines touch."""
 
+    use_utc(spark)
+
     def restate(batch: DataFrame, batch_id: int) -> None:
-        version = f"batch-{batch_id:012d}"
         touched = (
             batch.where(F.col("cost") > 0)
             .select(F.date_format("usage_end_time", "yyyy-MM").alias("m"))
@@ -70,11 +73,11 @@ def start_history_restatement(
         )
         # One row per calendar month touched: a handful, never the lines.
         months = sorted(r["m"] for r in touched.collect())
-        pending = [m for m in months if not finished(spark, version_path(root, history_name(m), version))]
-        if not pending:
+        if not months:
             return
-        restated = pin(restate_months(spark, pending, lines_path, registry_path, skus_path))
-        for m in pending:
+        restated = pin(restate_months(spark, months, lines_path, registry_path, skus_path))
+        version = new_version()
+        for m in months:
             restated.where(F.col("month") == F.lit(m)).write.mode("errorifexists").parquet(
                 version_path(root, history_name(m), version)
             )

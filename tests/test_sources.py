@@ -147,3 +147,15 @@ def test_declared_schema_reads_missing_columns_as_null(spark, sf001):
     assert back.count() == lines.count()
     # Tables stored as folders rather than files.
     assert TableSet(spark, base, suffix="").line_items().count() == lines.count()
+
+
+def test_input_fingerprint_follows_the_files(spark, sf001):
+    from costlens.sources.tables import input_fingerprint
+
+    base = fresh() + "/lines"
+    lines = spark.read.parquet(f"{sf001}/billing_lines.parquet")
+    lines.limit(10).write.parquet(base)
+    first = input_fingerprint(spark, base)
+    assert input_fingerprint(spark, base) == first
+    lines.limit(3).write.mode("append").parquet(base)
+    assert input_fingerprint(spark, base) != first
