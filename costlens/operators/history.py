@@ -72,6 +72,37 @@ def unlabeled_spend_by_project(lines: DataFrame) -> DataFrame:
     )
 
 
+def invoice_totals(lines: DataFrame) -> DataFrame:
+    """invoice_month, billing_account_id, currency, lines, gross, refunds, net.
+
+    Every line counts here, by the month of the invoice it belongs to:
+    ``gross`` sums positive costs (what the other reports use), ``refunds``
+    the negative ones, ``net`` both. Amounts stay in their own currency.
+    """
+    rows = lines.select(
+        F.col("invoice.month").alias("invoice_month"),
+        "billing_account_id",
+        "currency",
+        money("cost").alias("cost"),
+    )
+    zero = F.lit(0).cast("decimal(18,6)")
+    out = rows.groupBy("invoice_month", "billing_account_id", "currency").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.coalesce(F.sum(F.when(F.col("cost") > 0, F.col("cost"))), zero).alias("gross"),
+        F.coalesce(F.sum(F.when(F.col("cost") < 0, F.col("cost"))), zero).alias("refunds"),
+        F.coalesce(F.sum("cost"), zero).alias("net"),
+    )
+    return out.select(
+        "invoice_month",
+        "billing_account_id",
+        "currency",
+        "lines",
+        as_amount("gross").alias("gross"),
+        as_amount("refunds").alias("refunds"),
+        as_amount("net").alias("net"),
+    )
+
+
 def untagged_resource_spend(lines: DataFrame, nodes: DataFrame, period: Period) -> DataFrame:
     """node_id, kind, name, project, cost: the month's positive spend on
     inventory resources that lack the env tag.
@@ -160,3 +191,12 @@ FROM resources r JOIN spend s ON s.resource_id = r.reported.id
 WHERE r.reported.tags['env'] IS NULL
 """
 )
+
+INVOICE_TOTALS_SQL = """
+SELECT invoice.month AS invoice_month, billing_account_id, currency, count(*) AS lines,
+       CAST(coalesce(sum(CAST(cost AS DECIMAL(18,6))) FILTER (WHERE cost > 0), 0) AS DOUBLE) AS gross,
+       CAST(coalesce(sum(CAST(cost AS DECIMAL(18,6))) FILTER (WHERE cost < 0), 0) AS DOUBLE) AS refunds,
+       CAST(coalesce(sum(CAST(cost AS DECIMAL(18,6))), 0) AS DOUBLE) AS net
+FROM billing_lines
+GROUP BY 1, 2, 3
+"""

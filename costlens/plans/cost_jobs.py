@@ -303,3 +303,9 @@ def new_environments_text_match(spark: SparkSession, tables_dir: str) -> DataFra
     return registry.new_environments(
         registry.distinct_env_owners(ts.line_items()), ts.env_registry(), match=registry.MATCH_SUBSTRING
     )
+
+
+def invoice_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gross charges, refunds and net per invoice month, account and currency."""
+    ts = tables(spark, tables_dir)
+    return history.invoice_totals(ts.line_items())

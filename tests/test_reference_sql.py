@@ -51,6 +51,7 @@ CASES = [
     (cost_jobs.late_arrival_report, history.LATE_ARRIVAL_REPORT_SQL),
     (cost_jobs.unlabeled_spend_by_project, history.UNLABELED_SPEND_BY_PROJECT_SQL),
     (cost_jobs.untagged_resource_spend, history.UNTAGGED_RESOURCE_SPEND_SQL),
+    (cost_jobs.invoice_totals, history.INVOICE_TOTALS_SQL),
 ]
 
 
