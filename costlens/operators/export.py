@@ -9,7 +9,7 @@ combination of values, as four lateral outer joins would give.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,13 +40,21 @@ EXPORT_COLUMNS = [
 ]
 
 
+def _bound(value: datetime | str) -> datetime:
+    """A range bound as a datetime; malformed text raises instead of turning
+    into a null that would silently empty the export. Naive values are UTC."""
+    if isinstance(value, str):
+        value = datetime.fromisoformat(value.strip())
+    return value if value.tzinfo else value.replace(tzinfo=timezone.utc)
+
+
 def in_export_range(lines: DataFrame, lo: datetime | str | None, hi: datetime | str | None) -> DataFrame:
     """Keep ``lo < export_time <= hi``; a missing bound is open."""
     t = F.col("export_time")
     if lo is not None:
-        lines = lines.where(t > F.lit(lo).cast("timestamp"))
+        lines = lines.where(t > F.lit(_bound(lo)))
     if hi is not None:
-        lines = lines.where(t <= F.lit(hi).cast("timestamp"))
+        lines = lines.where(t <= F.lit(_bound(hi)))
     return lines
 
 

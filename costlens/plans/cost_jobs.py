@@ -17,7 +17,7 @@ from costlens.operators import allocation, export, history, registry, retro, sum
 from costlens.plans.context import report_period, tables
 from costlens.session import shared_dir
 from costlens.sources import reports
-from costlens.sources.tables import BILLING_LINES, input_fingerprint
+from costlens.sources.tables import BILLING_LINES, ENV_REGISTRY, SKU_CATEGORIES, input_fingerprint
 
 # Session setting naming where reports are published.
 REPORTS_CONF = "spark.costlens.reports.dir"
@@ -206,12 +206,13 @@ def retro_snapshot(
     and reused while the billing export is unchanged.
 
     The snapshot key holds the month, the table folder and a fingerprint of
-    the billing files, so a file added by a later export (late lines
-    included) builds a new snapshot instead of serving a stale one.
+    the billing, registry and SKU files, so a file added by a later export
+    (late lines included) or an edited registry builds a new snapshot
+    instead of serving a stale one.
     """
     ts = tables(spark, tables_dir)
     p = report_period(spark, ts, period)
-    state = input_fingerprint(spark, ts.path(BILLING_LINES))
+    state = "-".join(input_fingerprint(spark, ts.path(t)) for t in (BILLING_LINES, ENV_REGISTRY, SKU_CATEGORIES))
     return reports.read_through(
         spark,
         reports_dir(spark),

@@ -3,7 +3,10 @@
 This is the monthly delivery: allocation by owner and by environment, label
 coverage, the three retrospectives and the synced environment registry, each
 written as a CSV table of text cells (amounts with a decimal comma when
-asked) under one shared version id, so the set can be read back together.
+asked) under one shared version id. Once every report is written, a small
+manifest (``monthly_reports-<yyyy-MM>``: report, path) is published; a
+reader that wants a consistent set reads the newest manifest, so a run that
+failed half way is never mixed with an earlier one.
 """
 
 from __future__ import annotations
@@ -14,8 +17,8 @@ from costlens.functions.period import Period
 from costlens.operators import allocation, registry, retro
 from costlens.plans.context import report_period, run_together, tables
 from costlens.plans.cost_jobs import reports_dir
-from costlens.sources.reports import publish_report
-from costlens.sources.versions import new_version
+from costlens.sources.reports import publish_report, publish_table
+from costlens.sources.versions import latest_version, new_version
 
 # Amount columns of each published report.
 REPORT_AMOUNTS = {
@@ -57,7 +60,7 @@ def publish_monthly_reports(
     }
     version = new_version()
     root = reports_dir(spark)
-    return run_together(
+    paths = run_together(
         {
             name: (
                 lambda name=name, df=df: publish_report(
@@ -67,3 +70,16 @@ def publish_monthly_reports(
             for name, df in frames.items()
         }
     )
+    # One row per report: a handful of names and paths.
+    manifest = spark.createDataFrame(sorted(paths.items()), "report string, path string")
+    publish_table(manifest, root, f"monthly_reports-{p.label}", version)
+    return paths
+
+
+def read_monthly_manifest(spark: SparkSession, root: str, period: str | Period) -> dict[str, str] | None:
+    """Report name -> path of the newest complete monthly set, or None."""
+    label = period.label if isinstance(period, Period) else Period.parse(period).label
+    current = latest_version(spark, root, f"monthly_reports-{label}")
+    if current is None:
+        return None
+    return {r["report"]: r["path"] for r in spark.read.parquet(current).collect()}

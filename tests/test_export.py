@@ -48,3 +48,10 @@ def test_legacy_used_by_repeats_env(spark):
     pairs = sorted((r["env"] or "", r["used_by"] or "") for r in out.collect())
     assert all(e == u for e, u in pairs)
     assert len(pairs) == 5
+
+
+def test_malformed_bound_raises(spark):
+    import pytest
+
+    with pytest.raises(ValueError):
+        flat_export(sample(spark), "2024-13-01T00:00:00", None)
