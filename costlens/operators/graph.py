@@ -31,6 +31,18 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
     return reduce(lambda x, y: x.unionByName(y), parts)
 
 
+# Rounds after which the visited set is merged into one checkpoint, so a deep
+# graph's anti-join reads a few tables instead of one per round.
+MERGE_VISITED_EVERY = 8
+
+
+def _add_visited(visited: list[DataFrame], reached: DataFrame) -> list[DataFrame]:
+    visited = visited + [reached]
+    if len(visited) >= MERGE_VISITED_EVERY:
+        visited = [_pin(_union_all(visited))]
+    return visited
+
+
 def resource_reachability(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """rule_id, node_id, hops: every node reachable from each forwarding rule
     by a directed path of one or more edges, at its shortest hop count.
@@ -57,7 +69,7 @@ def resource_reachability(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         hops += 1
         reached = step(frontier, "node_id").join(_union_all(visited), ["rule_id", "node_id"], "left_anti")
         frontier = _pin(reached)
-        visited.append(frontier)
+        visited = _add_visited(visited, frontier)
         parts.append(frontier.withColumn("hops", F.lit(hops)))
     return _union_all(parts).select("rule_id", "node_id", F.col("hops").cast("int").alias("hops"))
 
@@ -176,7 +188,7 @@ def env_tag_propagation(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         frontier = _pin(reached)
         if frontier.isEmpty():
             break
-        visited.append(frontier.select("node_id"))
+        visited = _add_visited(visited, frontier.select("node_id"))
         parts.append(frontier.withColumn("hops", F.lit(hops)))
     if not parts:
         parts = [frontier.withColumn("hops", F.lit(hops))]

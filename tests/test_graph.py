@@ -147,3 +147,17 @@ def test_components_with_a_hub(spark):
     got = {tuple(x) for x in graph.resource_components(*to_frames(spark, ids, kinds, tags, edges)).collect()}
     big = min(["hub"] + leaves)
     assert got == {(i, big, 61) for i in ["hub"] + leaves} | {("x1", "x1", 2), ("x2", "x1", 2)}
+
+
+def test_deep_chain_crosses_visited_merges(spark):
+    n = 30
+    ids = [f"c{i:02d}" for i in range(n)]
+    kinds = {i: (FR if i == "c00" else ["gcp_target_pool"]) for i in ids}
+    # Only the head is tagged; the chain ends in a loop back to c10.
+    tags = {i: ({"env": "prod"} if i == "c00" else None) for i in ids}
+    edges = [(ids[i], ids[i + 1]) for i in range(n - 1)] + [(ids[-1], ids[10])]
+    frames = to_frames(spark, ids, kinds, tags, edges)
+    reach = {tuple(x) for x in graph.resource_reachability(*frames).collect()}
+    assert reach == {("c00", ids[i], i) for i in range(1, n)}
+    env = {tuple(x) for x in graph.env_tag_propagation(*frames).collect()}
+    assert env == {(ids[i], "prod", i) for i in range(1, n)}
