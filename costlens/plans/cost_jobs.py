@@ -212,7 +212,7 @@ def retro_snapshot(
     """
     ts = tables(spark, tables_dir)
     p = report_period(spark, ts, period)
-    state = "-".join(input_fingerprint(spark, ts.path(t)) for t in (BILLING_LINES, ENV_REGISTRY, SKU_CATEGORIES))
+    state = input_fingerprint(spark, [ts.path(t) for t in (BILLING_LINES, ENV_REGISTRY, SKU_CATEGORIES)])
     return reports.read_through(
         spark,
         reports_dir(spark),

@@ -66,17 +66,18 @@ def write_flat_export(df: DataFrame, path: str, partition_by: str | None = None)
     return path
 
 
-def input_fingerprint(spark: SparkSession, path: str) -> str:
-    """A short key that changes whenever a file under ``path`` is added,
-    removed, resized or rewritten.
+def input_fingerprint(spark: SparkSession, path: str | list[str]) -> str:
+    """A short key that changes whenever a file under ``path`` (one folder
+    or file, or several) is added, removed, resized or rewritten.
 
-    Built from the file listing (paths, sizes, modification times); no file
+    Built from one file listing (paths, sizes, modification times); no file
     content is read.
     """
+    paths = [path] if isinstance(path, str) else list(path)
     listing = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
-        .load(path)
+        .load(paths)
         .select("path", "length", "modificationTime")
     )
     row = listing.agg(
