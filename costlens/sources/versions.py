@@ -55,3 +55,19 @@ def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
         if folder.startswith("v=") and finished(spark, f"{base}/{folder}"):
             return f"{base}/{folder}"
     return None
+
+
+def next_sequence_version(spark: SparkSession, root: str, name: str) -> str:
+    """The next number in a table whose versions are numbered ``000000000001``,
+    ``000000000002``, ...: one past the highest folder present, finished or
+    not, so a retry after an interrupted write never reuses its folder and
+    the order does not depend on any clock."""
+    base = f"{root.rstrip('/')}/{name}"
+    fs, hpath = _fs(spark, base)
+    highest = 0
+    if fs.exists(hpath):
+        for st in fs.listStatus(hpath):
+            folder = st.getPath().getName()
+            if st.isDirectory() and folder.startswith("v=") and folder[2:].isdigit():
+                highest = max(highest, int(folder[2:]))
+    return f"{highest + 1:012d}"

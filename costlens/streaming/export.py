@@ -16,7 +16,7 @@ from costlens import schemas
 from costlens.operators.export import flatten_line_items
 from costlens.operators.registry import append_registry, distinct_env_owners, new_environments
 from costlens.sources.tables import scan_env_registry
-from costlens.sources.versions import latest_version, new_version, version_path
+from costlens.sources.versions import latest_version, next_sequence_version, version_path
 
 
 def line_item_stream(spark: SparkSession, source_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -57,7 +57,8 @@ def start_registry_sync(
 
     Each micro-batch finds the environments its lines reveal that the
     current registry lacks and, when there are any, publishes a new
-    registry version under ``{registry_root}/env_registry``. The base
+    registry version under ``{registry_root}/env_registry``, numbered in
+    sequence so the newest never depends on a clock. The base
     registry at ``registry_path`` is read until the first version exists.
     The merge only inserts, so a replayed batch finds nothing new; a write
     cut short leaves a version without ``_SUCCESS``, which readers skip, and
@@ -74,7 +75,7 @@ def start_registry_sync(
         new = new_environments(distinct_env_owners(batch), registry)
         if new.isEmpty():
             return
-        target = version_path(registry_root, "env_registry", new_version())
+        target = version_path(registry_root, "env_registry", next_sequence_version(spark, registry_root, "env_registry"))
         append_registry(registry, new).write.mode("errorifexists").parquet(target)
 
     return (

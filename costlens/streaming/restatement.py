@@ -6,8 +6,9 @@ each micro-batch it finds the usage months the new lines belong to and
 recomputes the attributed monthly history of only those months from the
 whole export (reading partitions from the earliest affected month on, since
 a late line may sit in any later partition). Each restated month is
-published as a new version of ``{root}/monthly_cost_history/month=<yyyy-MM>``
-and readers take the newest finished one. A replayed batch recomputes the
+published as the next numbered version of
+``{root}/monthly_cost_history/month=<yyyy-MM>`` and readers take the newest
+finished one. A replayed batch recomputes the
 same months from the same export and publishes the same rows again; a
 write cut short leaves a version without ``_SUCCESS``, which readers skip.
 Months are UTC calendar months.
@@ -25,7 +26,7 @@ from costlens.operators.history import monthly_cost_history
 from costlens.operators.retro import attributed_lines, usage_month
 from costlens.sources.tables import scan_env_registry, scan_line_items, scan_sku_categories
 from costlens.session import pin, use_utc
-from costlens.sources.versions import new_version, version_path
+from costlens.sources.versions import next_sequence_version, version_path
 from costlens.streaming.export import line_item_stream
 
 HISTORY = "monthly_cost_history"
@@ -76,8 +77,8 @@ def start_history_restatement(
         if not months:
             return
         restated = pin(restate_months(spark, months, lines_path, registry_path, skus_path))
-        version = new_version()
         for m in months:
+            version = next_sequence_version(spark, root, history_name(m))
             restated.where(F.col("month") == F.lit(m)).write.mode("errorifexists").parquet(
                 version_path(root, history_name(m), version)
             )

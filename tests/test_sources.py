@@ -159,3 +159,15 @@ def test_input_fingerprint_follows_the_files(spark, sf001):
     assert input_fingerprint(spark, base) == first
     lines.limit(3).write.mode("append").parquet(base)
     assert input_fingerprint(spark, base) != first
+
+
+def test_sequence_versions_skip_unfinished_folders(spark):
+    import os
+
+    root = fresh()
+    assert versions.next_sequence_version(spark, root, "t") == "000000000001"
+    spark.range(2).write.parquet(versions.version_path(root, "t", "000000000001"))
+    # A write cut short: the folder exists without its _SUCCESS marker.
+    os.makedirs(versions.version_path(root, "t", "000000000002"))
+    assert versions.next_sequence_version(spark, root, "t") == "000000000003"
+    assert versions.latest_version(spark, root, "t").endswith("v=000000000001")
