@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costlens.functions.tags import FORWARDING_RULE, env_tag, env_tag_usable, has_kind
+from costlens.operators.components import component_of
 from costlens.operators.inventory import present_edges
 from costlens.session import pin
 
@@ -74,89 +75,20 @@ def resource_reachability(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return _union_all(parts).select("rule_id", "node_id", F.col("hops").cast("int").alias("hops"))
 
 
-def _undirected(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Edges as unordered pairs ``a < b``, self loops dropped."""
-    e = present_edges(nodes, edges).where(F.col("src") != F.col("dst"))
-    return e.select(
-        F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")
-    ).distinct()
-
-
-def _large_star(e: DataFrame) -> DataFrame:
-    """Attach every node's larger neighbours to the smallest node of its
-    closed neighbourhood.
-
-    Each directed copy of an edge emits at most one pair, so the output is
-    never larger than the input; repeats are removed by the small-star step.
-    """
-    sym = e.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
-        e.select(F.col("b").alias("u"), F.col("a").alias("v"))
-    )
-    low = sym.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
-    return (
-        sym.where(F.col("v") > F.col("u"))
-        .join(low, "u")
-        .select(F.col("m").alias("a"), F.col("v").alias("b"))
-    )
-
-
-def _small_star(e: DataFrame) -> DataFrame:
-    """Attach every node and its smaller neighbours to the smallest of them."""
-    low = e.groupBy(F.col("b").alias("u")).agg(F.min("a").alias("m"))
-    moved = e.join(low, e["b"] == low["u"]).select(F.col("a").alias("x"), "m")
-    kept = low.select(F.col("u").alias("x"), "m")
-    both = moved.unionByName(kept).where(F.col("x") != F.col("m"))
-    return both.select(F.least("x", "m").alias("a"), F.greatest("x", "m").alias("b")).distinct()
-
-
-def _fingerprint(e: DataFrame) -> tuple:
-    """Size and order-free hash of an edge set: a shuffle-free test for a
-    round that changed nothing."""
-    row = e.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-    return tuple(row)
-
-
-def _is_star_forest(e: DataFrame) -> bool:
-    """Every node has at most one smaller neighbour, and that one has none.
-
-    One action: a node breaks the star shape when it has two parents or is
-    both a parent and a child.
-    """
-    two_parents = e.groupBy("b").agg(F.count(F.lit(1)).alias("parents")).where(F.col("parents") > 1)
-    centres = e.select(F.col("a").alias("n")).distinct()
-    leaves = e.select(F.col("b").alias("n")).distinct()
-    broken = two_parents.select(F.col("b").alias("n")).unionByName(centres.join(leaves, "n", "left_semi"))
-    return broken.isEmpty()
-
-
 def resource_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """node_id, component_id, component_size: weakly connected components.
 
-    Alternating large-star and small-star contractions (Kiveris et al.,
-    "Connected Components in MapReduce and Beyond", 2014) turn each
-    component into a star around its smallest node id in a logarithmic
-    number of rounds, without ever gathering a component in one task.
-    Rounds stop once one changes nothing (a cheap fingerprint of the
-    checkpointed edges) and the edges form stars (checked once, with
-    shuffles). Isolated nodes form components of one.
+    A component is named by its smallest node id; isolated nodes form
+    components of one. Sizes are written out before they meet the nodes, so
+    adaptive execution can split the partition of a giant component.
     """
-    e = _pin(_undirected(nodes, edges))
-    mark = _fingerprint(e)
-    while True:
-        nxt = _pin(_small_star(_large_star(e)))
-        nxt_mark = _fingerprint(nxt)
-        e = nxt
-        if nxt_mark == mark and _is_star_forest(nxt):
-            break
-        mark = nxt_mark
-    centre_of = e.select(F.col("b").alias("node_id"), F.col("a").alias("component_id")).unionByName(
-        e.select(F.col("a").alias("node_id"), F.col("a").alias("component_id")).distinct()
-    )
-    ids = nodes.select("node_id").distinct()
-    labeled = ids.join(centre_of, "node_id", "left").select(
-        "node_id", F.coalesce("component_id", "node_id").alias("component_id")
+    linked = component_of(present_edges(nodes, edges).select("src", "dst"))
+    labeled = _pin(
+        nodes.select("node_id").distinct()
+        .join(linked.withColumnRenamed("node", "node_id"), "node_id", "left")
+        .select("node_id", F.coalesce("component", "node_id").alias("component_id"))
     )
-    sizes = labeled.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    sizes = _pin(labeled.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size")))
     return labeled.join(sizes, "component_id").select("node_id", "component_id", "component_size")
 
 
