@@ -73,27 +73,27 @@ def _phrases(offsets: np.ndarray, data: np.ndarray, window: int, trigger: int) -
 
 
 def phrases(documents: DataFrame, window: int, trigger: int = TRIGGER) -> DataFrame:
-    """doc_id, first, last, trigger, phrase: the parse of every text of at
+    """key, first, last, trigger, phrase: the parse of every text of at
     least ``window`` bytes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0)
+            keys = batch.column(0)
             for row, _, offsets, data in portions(batch.column(1)):
                 doc, first, last, key, phrase = _phrases(offsets, data, window, trigger)
                 yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(doc + row)), pa.array(first, pa.int32()), pa.array(last, pa.int32()),
+                    [keys.take(pa.array(doc + row)), pa.array(first, pa.int32()), pa.array(last, pa.int32()),
                      pa.array(signed(key)), pa.array(signed(phrase))],
-                    ["doc_id", "first", "last", "trigger", "phrase"],
+                    ["key", "first", "last", "trigger", "phrase"],
                 )
 
-    return documents.mapInArrow(run, "doc_id long, first int, last int, trigger long, phrase long")
+    return documents.mapInArrow(run, "key long, first int, last int, trigger long, phrase long")
 
 
 def _with_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
-    """doc_id, text, spans: each document with its list of (first, last)."""
-    lists = spans.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
-    return documents.join(lists, "doc_id", "left").select("doc_id", "text", "spans")
+    """The texts with their lists of (first, last)."""
+    lists = spans.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    return documents.join(lists, "key", "left")
 
 
 def _span_arrays(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -105,11 +105,11 @@ def _span_arrays(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 
 def _windows(documents: DataFrame, spans: DataFrame, window: int) -> DataFrame:
-    """doc_id, start, hash: the windows that start in the given spans."""
+    """key, start, hash: the windows that start in the given spans."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0)
+            keys = batch.column(0)
             of, first, last = _span_arrays(batch.column(2))
             order = np.argsort(of, kind="stable")
             of, first, last = of[order], first[order], last[order]
@@ -120,17 +120,17 @@ def _windows(documents: DataFrame, spans: DataFrame, window: int) -> DataFrame:
                 start = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size) + np.repeat(first[a:b], size)
                 begin = offsets[doc - row] + start
                 yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(doc)), pa.array(start, pa.int32()), pa.array(signed(span_hash(prefix_hash(data), begin, begin + window)))],
-                    ["doc_id", "start", "hash"],
+                    [keys.take(pa.array(doc)), pa.array(start, pa.int32()), pa.array(signed(span_hash(prefix_hash(data), begin, begin + window)))],
+                    ["key", "start", "hash"],
                 )
 
-    texts = _with_spans(documents, spans).where("spans is not null")
-    return texts.mapInArrow(run, "doc_id long, start int, hash long")
+    texts = _with_spans(documents.select("key", "text"), spans).where("spans is not null")
+    return texts.mapInArrow(run, "key long, start int, hash long")
 
 
 def repeated_spans(documents: DataFrame, window: int = 200, space: Workspace | None = None) -> DataFrame:
-    """doc_id, first, last: runs of positions at which a string of ``window``
-    bytes starts that starts anywhere else too. ``doc_id`` must be unique."""
+    """key, first, last: runs of positions at which a string of ``window``
+    bytes starts that starts anywhere else too. ``key`` names each text."""
     space = space or Workspace(documents.sparkSession, "repeated-text")
     parse = space.put(phrases(documents, window))
     # Triggers that occur again; mixed: in phrases that differ.
@@ -144,15 +144,15 @@ def repeated_spans(documents: DataFrame, window: int = 200, space: Workspace | N
     space.drop(parse)
     dictionary = space.put(
         open_.groupBy("phrase").agg(
-            F.count(F.lit(1)).alias("n"), F.first("mixed").alias("mixed"), F.min(F.struct("doc_id", "first", "last")).alias("at")
+            F.count(F.lit(1)).alias("n"), F.first("mixed").alias("mixed"), F.min(F.struct("key", "first", "last")).alias("at")
         )
     )
-    whole = open_.join(dictionary.where("n > 1").select("phrase"), "phrase").select("doc_id", "first", "last")
+    whole = open_.join(dictionary.where("n > 1").select("phrase"), "phrase").select("key", "first", "last")
     # A distinct phrase is looked at once, wherever it occurs.
     ends = dictionary.where("mixed").select("at.*", (F.col("n") > 1).alias("settled"))
     windows = space.put(_windows(documents, ends.drop("settled"), window))
     repeated = windows.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
-    single = windows.join(repeated, "hash").select("doc_id", F.col("start").alias("first"), F.col("start").alias("last"))
+    single = windows.join(repeated, "hash").select("key", F.col("start").alias("first"), F.col("start").alias("last"))
     return whole.unionByName(single)
 
 
@@ -164,22 +164,25 @@ def _covered(first: np.ndarray, last: np.ndarray, window: int) -> tuple[np.ndarr
     return begin[new], end[np.append(np.flatnonzero(new)[1:] - 1, len(end) - 1)]
 
 
-def remove_repeated(documents: DataFrame, window: int = 200) -> DataFrame:
+def remove_repeated(documents: DataFrame, window: int = 200, as_text: bool = False) -> DataFrame:
     """doc_id, kept, n_bytes, removed: every text without the bytes that a
     repeated string of ``window`` bytes covers.
 
     Strings are compared as UTF-8 bytes, within and across documents, never
     over the end of one; all occurrences are removed. ``kept`` is binary,
-    as a cut may fall inside a character. ``removed`` lists the cut runs as
+    as a cut may fall inside a character; ``as_text`` makes it a string
+    without the rest of such characters. ``removed`` lists the cut runs as
     (begin, end). Null texts are empty; texts under ``window`` bytes return
-    whole. ``doc_id`` must be unique and not null: other columns are not read.
+    whole. One row returns per input row, also where doc_id is null or
+    repeated. Columns other than doc_id and text are not read.
     """
     space = Workspace(documents.sparkSession, "repeated-text")
-    docs = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    docs = documents.select(F.xxhash64("doc_id", "text").alias("key"), F.col("text").cast("string"), F.col("doc_id").cast("long"))
+    kind = "string" if as_text else "binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            of, first, last = _span_arrays(batch.column(2))
+            of, first, last = _span_arrays(batch.column(3))
             at = np.searchsorted(of, np.arange(len(batch) + 1))
             for row, end, offsets, data in portions(batch.column(1)):
                 kept, sizes, cuts = [], [], []
@@ -194,12 +197,13 @@ def remove_repeated(documents: DataFrame, window: int = 200) -> DataFrame:
                     pieces = zip(np.append(0, stop), np.append(begin, len(text)))
                     kept.append(b"".join(text[a:b].tobytes() for a, b in pieces))
                     cuts.append([{"begin": int(a), "end": int(b)} for a, b in zip(begin, stop)])
+                kept = pa.array([k.decode("utf-8", "ignore") for k in kept], pa.string()) if as_text else pa.array(kept, pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, end - row), pa.array(kept, pa.binary()), pa.array(sizes, pa.int64()),
+                    [batch.column(2).slice(row, end - row), kept, pa.array(sizes, pa.int64()),
                      pa.array(cuts, pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32())])))],
                     ["doc_id", "kept", "n_bytes", "removed"],
                 )
 
     return _with_spans(docs, repeated_spans(docs, window, space)).mapInArrow(
-        run, "doc_id long, kept binary, n_bytes long, removed array<struct<begin:int,end:int>>"
+        run, f"doc_id long, kept {kind}, n_bytes long, removed array<struct<begin:int,end:int>>"
     )

@@ -19,10 +19,10 @@ PORTION_BYTES = 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[ord("A") : ord("Z") + 1] += 32
+SPACE = np.zeros(256, bool)
+SPACE[[0x20, *range(0x09, 0x0E)]] = True
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[ord("A") : ord("Z") + 1] += 32
 _powers: dict[str, np.ndarray] = {}
 
 
@@ -91,7 +91,7 @@ def word_hashes(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.n
     Words are runs of bytes other than space and 0x09 to 0x0D; A-Z count as
     a-z. The second array has one entry more than there are documents.
     """
-    solid = np.append(~_SPACE[data], False)
+    solid = np.append(~SPACE[data], False)
     first, last = solid[:-1].copy(), solid[:-1].copy()
     first[1:] &= ~solid[:-2]
     last &= ~solid[1:]
@@ -100,7 +100,7 @@ def word_hashes(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.n
     first[edges] = solid[edges]
     last[edges - 1] = solid[edges - 1]
     start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
-    return span_hash(prefix_hash(_LOWER[data]), start, end), np.searchsorted(start, offsets)
+    return span_hash(prefix_hash(LOWER[data]), start, end), np.searchsorted(start, offsets)
 
 
 def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:
