@@ -90,10 +90,9 @@ def phrases(documents: DataFrame, window: int, trigger: int = TRIGGER) -> DataFr
     return documents.mapInArrow(run, "key long, first int, last int, trigger long, phrase long")
 
 
-def _with_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
-    """The texts with their lists of (first, last)."""
-    lists = spans.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
-    return documents.join(lists, "key", "left")
+def _lists(spans: DataFrame) -> DataFrame:
+    """key, spans: each text's list of (first, last)."""
+    return spans.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
 
 def _span_arrays(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -124,13 +123,14 @@ def _windows(documents: DataFrame, spans: DataFrame, window: int) -> DataFrame:
                     ["key", "start", "hash"],
                 )
 
-    texts = _with_spans(documents.select("key", "text"), spans).where("spans is not null")
+    texts = documents.select("key", "text").join(_lists(spans), "key")
     return texts.mapInArrow(run, "key long, start int, hash long")
 
 
 def repeated_spans(documents: DataFrame, window: int = 200, space: Workspace | None = None) -> DataFrame:
-    """key, first, last: runs of positions at which a string of ``window``
-    bytes starts that starts anywhere else too. ``key`` names each text."""
+    """key, spans: for the texts that have any, the runs (first, last) of
+    positions at which a string of ``window`` bytes starts that starts
+    anywhere else too. ``key`` names each text."""
     space = space or Workspace(documents.sparkSession, "repeated-text")
     parse = space.put(phrases(documents, window))
     # Triggers that occur again; mixed: in phrases that differ.
@@ -153,7 +153,9 @@ def repeated_spans(documents: DataFrame, window: int = 200, space: Workspace | N
     windows = space.put(_windows(documents, ends.drop("settled"), window))
     repeated = windows.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
     single = windows.join(repeated, "hash").select("key", F.col("start").alias("first"), F.col("start").alias("last"))
-    return whole.unionByName(single)
+    spans = space.put(_lists(whole.unionByName(single)))
+    space.drop(open_, dictionary, windows)
+    return spans
 
 
 def _covered(first: np.ndarray, last: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -204,6 +206,6 @@ def remove_repeated(documents: DataFrame, window: int = 200, as_text: bool = Fal
                     ["doc_id", "kept", "n_bytes", "removed"],
                 )
 
-    return _with_spans(docs, repeated_spans(docs, window, space)).mapInArrow(
+    return docs.join(repeated_spans(docs, window, space), "key", "left").mapInArrow(
         run, f"doc_id long, kept {kind}, n_bytes long, removed array<struct<begin:int,end:int>>"
     )

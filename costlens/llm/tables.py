@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,10 @@ class Workspace:
         df.write.parquet(path)
         table = self._spark.read.schema(df.schema).parquet(path)
         self._paths[id(table)] = (table, path)
+        # Spark deletes the shuffle files of finished steps when its driver
+        # collects garbage, which a driver with little to do puts off.
+        gc.collect()
+        self._spark._jvm.System.gc()
         return table
 
     def drop(self, *tables: DataFrame) -> None:
