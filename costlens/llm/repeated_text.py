@@ -91,8 +91,9 @@ def phrases(documents: DataFrame, window: int, trigger: int = TRIGGER) -> DataFr
 
 
 def _lists(spans: DataFrame) -> DataFrame:
-    """key, spans: each text's list of (first, last)."""
-    return spans.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    """key, spans: each text's list of its other columns."""
+    values = [c for c in spans.columns if c != "key"]
+    return spans.groupBy("key").agg(F.collect_list(F.struct(*values)).alias("spans"))
 
 
 def _span_arrays(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -104,14 +105,14 @@ def _span_arrays(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 
 def _windows(documents: DataFrame, spans: DataFrame, window: int) -> DataFrame:
-    """key, start, hash: the windows that start in the given spans."""
+    """key, start, hash: the windows that start in the given spans. Where a
+    span is ``settled``, nobody asks about its windows and start is null."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column(0)
             of, first, last = _span_arrays(batch.column(2))
-            order = np.argsort(of, kind="stable")
-            of, first, last = of[order], first[order], last[order]
+            settled = batch.column(2).flatten().field("settled").to_numpy(zero_copy_only=False)
             for row, end, offsets, data in portions(batch.column(1)):
                 a, b = np.searchsorted(of, [row, end])
                 size = (last[a:b] - first[a:b] + 1).astype(np.int64)
@@ -119,7 +120,7 @@ def _windows(documents: DataFrame, spans: DataFrame, window: int) -> DataFrame:
                 start = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size) + np.repeat(first[a:b], size)
                 begin = offsets[doc - row] + start
                 yield pa.RecordBatch.from_arrays(
-                    [keys.take(pa.array(doc)), pa.array(start, pa.int32()), pa.array(signed(span_hash(prefix_hash(data), begin, begin + window)))],
+                    [keys.take(pa.array(doc)), pa.array(start, pa.int32(), mask=np.repeat(settled[a:b], size)), pa.array(signed(span_hash(prefix_hash(data), begin, begin + window)))],
                     ["key", "start", "hash"],
                 )
 
@@ -150,11 +151,11 @@ def repeated_spans(documents: DataFrame, window: int = 200, space: Workspace | N
     whole = open_.join(dictionary.where("n > 1").select("phrase"), "phrase").select("key", "first", "last")
     # A distinct phrase is looked at once, wherever it occurs.
     ends = dictionary.where("mixed").select("at.*", (F.col("n") > 1).alias("settled"))
-    windows = space.put(_windows(documents, ends.drop("settled"), window))
-    repeated = windows.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
-    single = windows.join(repeated, "hash").select("key", F.col("start").alias("first"), F.col("start").alias("last"))
+    windows = space.put(_windows(documents, ends, window))
+    repeated = space.put(windows.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"))
+    single = windows.where("start is not null").join(repeated, "hash").select("key", F.col("start").alias("first"), F.col("start").alias("last"))
     spans = space.put(_lists(whole.unionByName(single)))
-    space.drop(open_, dictionary, windows)
+    space.drop(open_, dictionary, windows, repeated)
     return spans
 
 
