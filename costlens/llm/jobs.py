@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlens.llm import decontamination, mixing, repeated_text, similarity_join, toxicity
+from costlens.llm import (
+    decontamination,
+    html_text,
+    importance,
+    language_id,
+    language_model,
+    mixing,
+    nearest,
+    repeated_text,
+    similarity_join,
+    toxicity,
+)
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -17,6 +28,42 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """query_id, rank, vec_id, score: the five nearest neighbours of every
+    fiftieth vector among all vectors."""
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    return nearest.nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score: how
+    probable each text is under a model of four fifths of the documents."""
+    held_out = _fold(5) == 1
+    scored = language_model.score_texts(_documents(spark, tables_dir), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def quality_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """doc_id, score, keep: half of the documents, sampled for reading like
+    those that are labelled good."""
+    good = spark.read.parquet(f"{tables_dir}/labels.parquet").where("quality = 1")
+    return importance.resample(_documents(spark, tables_dir), good)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """doc_id, held_out, lang_pred, score, reliable: each text's language, learnt
+    from three quarters of the documents."""
+    documents = _documents(spark, tables_dir)
+    held_out = _fold(4) == 2
+    found = language_id.identify(documents.select("doc_id", "text"), language_id.fit(documents.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language.name").alias("lang_pred"), "language.score", "language.reliable")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """page_id, url, text: what a reader sees of each page."""
+    return html_text.extract_text(spark.read.parquet(f"{tables_dir}/pages.parquet")).select("page_id", "url", "text")
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """doc_id, n_shingles, component_id: groups of documents whose five-word
     shingles have a Jaccard similarity of 0.8 or more."""
