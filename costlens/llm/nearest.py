@@ -85,9 +85,11 @@ def train(vectors: np.ndarray, parts: int, epochs: int = 60, seed: int = 3) -> P
     dims = vectors.shape[1] if vectors.ndim == 2 else 1
     if parts < 2:
         return Partitioner(np.zeros((dims, 1)), np.zeros((1, 1)))
-    likeness = vectors @ vectors.T
-    np.fill_diagonal(likeness, -2)
-    near = np.argpartition(-likeness, NEIGHBOURS, axis=1)[:, :NEIGHBOURS]
+    near = np.empty((len(vectors), NEIGHBOURS), int)
+    for a in range(0, len(vectors), 500):
+        distance = -(vectors[a : a + 500] @ vectors.T)
+        distance[np.arange(len(distance)), np.arange(a, a + len(distance))] = 2  # not its own neighbour
+        near[a : a + 500] = np.argpartition(distance, NEIGHBOURS, axis=1)[:, :NEIGHBOURS]
     part = _balanced_parts(near, parts, random)
     target = np.eye(parts)[part] * 0.5 + np.eye(parts)[part[near]].mean(1) * 0.5
     weights = [random.normal(0, (2 / dims) ** 0.5, (dims, HIDDEN)), random.normal(0, HIDDEN**-0.5, (HIDDEN, parts))]

@@ -28,7 +28,7 @@ from costlens.llm.tables import Workspace
 from costlens.llm.text import mix, portions, power, prefix_hash, signed, span_hash
 
 # Bytes of the string that a trigger is chosen by; less than a window.
-TRIGGER = 64
+TRIGGER = 96
 
 
 def _window_minimum(x: np.ndarray, width: int) -> np.ndarray:
@@ -153,9 +153,12 @@ def repeated_spans(documents: DataFrame, window: int = 200, space: Workspace | N
     ends = dictionary.where("mixed").select("at.*", (F.col("n") > 1).alias("settled"))
     windows = space.put(_windows(documents, ends, window))
     repeated = space.put(windows.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"))
-    single = windows.where("start is not null").join(repeated, "hash").select("key", F.col("start").alias("first"), F.col("start").alias("last"))
+    single = space.put(
+        windows.where("start is not null").join(repeated, "hash").select("key", F.col("start").alias("first"), F.col("start").alias("last"))
+    )
+    space.drop(windows, repeated)
     spans = space.put(_lists(whole.unionByName(single)))
-    space.drop(open_, dictionary, windows, repeated)
+    space.drop(open_, dictionary, single)
     return spans
 
 

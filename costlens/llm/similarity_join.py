@@ -224,6 +224,7 @@ def jaccard_components(documents: DataFrame, width: int = 5, percent: int = 80)
         groups.join(groups.groupBy("component").agg(F.min("first_id").alias("component_id")), "component")
         .select("signature", "component_id")
     )
+    space.keep_only(sets, named)
     return sets.join(named, "signature", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")
     )

@@ -41,3 +41,8 @@ class Workspace:
             _, path = self._paths.pop(id(table))
             where = self._spark._jvm.org.apache.hadoop.fs.Path(path)
             where.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(where, True)
+
+    def keep_only(self, *tables: DataFrame) -> None:
+        """Drop all tables of this run but these."""
+        kept = {id(t) for t in tables}
+        self.drop(*(t for i, (t, _) in list(self._paths.items()) if i not in kept))

@@ -75,15 +75,16 @@ def train(texts: pa.Array, toxic: np.ndarray, share_toxic: float = 0.5, epochs:
     if positives in (0.0, float(len(toxic))):
         return ToxicityModel(np.zeros(BUCKETS), 30.0 if positives else -30.0)
     # Distinct buckets of each document, with their share in its average.
-    buckets, shares = [], []
+    buckets, shares, rows = [], [], np.zeros(BUCKETS, np.int64)
     for row, _, offsets, data in portions(texts):
         found = list(_subwords(offsets, data))
         for i in range(len(offsets) - 1):
             bucket, n = np.unique(np.concatenate([b[at[i] : at[i + 1]] for b, at in found]), return_counts=True)
+            rows[bucket] += 1
             buckets.append(bucket.astype(np.int32))
             shares.append((SHARPNESS * n / max(1, n.sum())).astype(np.float32))
     # What only a few documents contain says who wrote them, not what class they are.
-    common = np.bincount(np.concatenate(buckets), minlength=BUCKETS) >= RARE
+    common = rows >= RARE
     for i, bucket in enumerate(buckets):
         buckets[i], shares[i] = bucket[common[bucket]], shares[i][common[bucket]]
     random = np.random.default_rng(seed)
