@@ -9,6 +9,7 @@ the right spelling, and so its vectors.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -46,6 +47,14 @@ def _subwords(offsets: np.ndarray, data: np.ndarray) -> Iterator[tuple[np.ndarra
         yield (span_hash(sums, start, start + n) >> np.uint64(47)).astype(np.int64), np.searchsorted(start, begin)
 
 
+def _bags(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct buckets of each text, and how often it has them."""
+    for _, _, offsets, data in portions(texts, 1 << 18):
+        found = list(_subwords(offsets, data))
+        for i in range(len(offsets) - 1):
+            yield np.unique(np.concatenate([b[at[i] : at[i + 1]] for b, at in found]), return_counts=True)
+
+
 @dataclass
 class ToxicityModel:
     """What is left of vectors and softmax for scoring: as both are linear,
@@ -74,19 +83,15 @@ def train(texts: pa.Array, toxic: np.ndarray, share_toxic: float = 0.5, epochs:
     positives = float(toxic.sum())
     if positives in (0.0, float(len(toxic))):
         return ToxicityModel(np.zeros(BUCKETS), 30.0 if positives else -30.0)
-    # Distinct buckets of each document, with their share in its average.
-    buckets, shares, rows = [], [], np.zeros(BUCKETS, np.int64)
-    for row, _, offsets, data in portions(texts):
-        found = list(_subwords(offsets, data))
-        for i in range(len(offsets) - 1):
-            bucket, n = np.unique(np.concatenate([b[at[i] : at[i + 1]] for b, at in found]), return_counts=True)
-            rows[bucket] += 1
-            buckets.append(bucket.astype(np.int32))
-            shares.append((SHARPNESS * n / max(1, n.sum())).astype(np.float32))
     # What only a few documents contain says who wrote them, not what class they are.
+    rows = np.zeros(BUCKETS, np.int64)
+    for bucket, _ in _bags(texts):
+        rows[bucket] += 1
     common = rows >= RARE
-    for i, bucket in enumerate(buckets):
-        buckets[i], shares[i] = bucket[common[bucket]], shares[i][common[bucket]]
+    bags = []
+    for bucket, n in _bags(texts):
+        used = common[bucket]
+        bags.append((bucket[used].astype(np.int32), np.minimum(n[used], 65535).astype(np.uint16), SHARPNESS / max(1, n.sum())))
     random = np.random.default_rng(seed)
     vectors = random.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
     softmax = random.normal(0, 1, DIMENSIONS + 1).astype(np.float32)  # toxic minus clean; the last is the bias
@@ -96,9 +101,9 @@ def train(texts: pa.Array, toxic: np.ndarray, share_toxic: float = 0.5, epochs:
     for epoch in range(epochs):
         order = random.permutation(len(toxic))
         for batch in np.array_split(order, max(1, len(order) // 512)):
-            size = [len(buckets[i]) for i in batch]
-            doc, bucket = np.repeat(np.arange(len(batch)), size), np.concatenate([buckets[i] for i in batch])
-            share = np.concatenate([shares[i] for i in batch])
+            doc = np.repeat(np.arange(len(batch)), [len(bags[i][0]) for i in batch])
+            bucket = np.concatenate([bags[i][0] for i in batch])
+            share = np.concatenate([bags[i][1] * np.float32(bags[i][2]) for i in batch])
             odds = np.bincount(doc, share * (vectors @ softmax[:-1])[bucket], len(batch)) + softmax[-1]
             error = (1 / (1 + np.exp(-np.clip(odds, -30, 30))) - toxic[batch]) * weight[batch] / len(batch)
             pull = np.bincount(bucket, share * error[doc], BUCKETS).astype(np.float32)
@@ -109,6 +114,9 @@ def train(texts: pa.Array, toxic: np.ndarray, share_toxic: float = 0.5, epochs:
                 mean += 0.1 * (slope - mean)
                 square += 0.01 * (slope * slope - square)
                 x -= fade * 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-7)
+    del bags
+    if hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)  # thousands of small arrays: hand their memory back
     weights = np.where(common, vectors @ softmax[:-1], 0).astype(np.float64) * SHARPNESS
     return ToxicityModel(weights, float(softmax[-1]) + float(np.log(share_toxic / (1 - share_toxic))))
 
