@@ -1,6 +1,6 @@
 """Money columns.
 
-Costs are summed as ``DECIMAL(18,6)`` so a total never depends on the order
+Costs are summed as ``DECIMAL(24,12)`` so a total never depends on the order
 partitions arrive in, and are cast to ``DOUBLE`` only at the end of a
 report. Report cells may come back as text with a decimal comma.
 """
@@ -14,7 +14,7 @@ from costlens.schemas import MONEY
 
 
 def money(c: str | Column) -> Column:
-    """A cost column as ``DECIMAL(18,6)``."""
+    """A cost column as ``DECIMAL(24,12)``."""
     col = F.col(c) if isinstance(c, str) else c
     return col.cast(MONEY)
 

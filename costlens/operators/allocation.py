@@ -49,57 +49,60 @@ def by_cost_desc(df: DataFrame, *keys: str) -> DataFrame:
 
 
 def cost_by_owner(lines: DataFrame, period: Period) -> DataFrame:
-    """owner, cost: spend per ``used_by`` value; lines without it are left out."""
+    """owner, currency, cost: spend per ``used_by`` value; lines without it are left out."""
     month = positive_cost(in_month(lines, period))
-    rows = month.select(F.explode(label_values(USED_BY)).alias("owner"), money("cost").alias("cost"))
-    out = rows.groupBy("owner").agg(as_amount(F.sum("cost")).alias("cost"))
-    return by_cost_desc(out, "owner")
+    rows = month.select(F.explode(label_values(USED_BY)).alias("owner"), "currency", money("cost").alias("cost"))
+    out = rows.groupBy("owner", "currency").agg(as_amount(F.sum("cost")).alias("cost"))
+    return by_cost_desc(out, "owner", "currency")
 
 
 def cost_by_env(lines: DataFrame, period: Period) -> DataFrame:
-    """env, owner, cost: spend per env value and ``used_by`` value (``?`` if none)."""
+    """env, owner, currency, cost: spend per env value and ``used_by`` value (``?`` if none)."""
     month = positive_cost(in_month(lines, period))
     rows = month.select(
         F.explode(label_values(ENV)).alias("env"),
         F.col("labels"),
+        "currency",
         money("cost").alias("cost"),
     ).select(
         "env",
         F.explode_outer(label_values(USED_BY)).alias("owner_label"),
+        "currency",
         "cost",
     )
     out = (
         rows.withColumn("owner", F.coalesce("owner_label", F.lit(UNKNOWN)))
-        .groupBy("env", "owner")
+        .groupBy("env", "owner", "currency")
         .agg(as_amount(F.sum("cost")).alias("cost"))
     )
-    return by_cost_desc(out, "env", "owner")
+    return by_cost_desc(out, "env", "owner", "currency")
 
 
 def cost_by_service(lines: DataFrame, period: Period) -> DataFrame:
-    """service, cost: spend per service, ``Invoice`` excluded."""
+    """service, currency, cost: spend per service, ``Invoice`` excluded."""
     month = without_invoice(positive_cost(in_month(lines, period)))
-    out = month.groupBy(F.col("service.description").alias("service")).agg(
+    out = month.groupBy(F.col("service.description").alias("service"), "currency").agg(
         as_amount(F.sum(money("cost"))).alias("cost")
     )
-    return by_cost_desc(out, "service")
+    return by_cost_desc(out, "service", "currency")
 
 
 def cost_by_labeled_service(lines: DataFrame, period: Period) -> DataFrame:
-    """service, cost: as :func:`cost_by_service` over lines carrying an env label,
+    """service, currency, cost: as :func:`cost_by_service` over lines carrying an env label,
     each counted once per env value."""
     month = without_invoice(positive_cost(in_month(lines, period)))
     rows = month.select(
         F.col("service.description").alias("service"),
         F.explode(label_values(ENV)).alias("env"),
+        "currency",
         money("cost").alias("cost"),
     )
-    out = rows.groupBy("service").agg(as_amount(F.sum("cost")).alias("cost"))
-    return by_cost_desc(out, "service")
+    out = rows.groupBy("service", "currency").agg(as_amount(F.sum("cost")).alias("cost"))
+    return by_cost_desc(out, "service", "currency")
 
 
 def label_coverage(lines: DataFrame, period: Period) -> DataFrame:
-    """service, cost, labeled_cost, diff: how much of each service's spend
+    """service, currency, cost, labeled_cost, diff: how much of each service's spend
     carries an env label.
 
     One scan and one aggregation: a line with ``n`` env values adds
@@ -110,21 +113,23 @@ def label_coverage(lines: DataFrame, period: Period) -> DataFrame:
     month = without_invoice(positive_cost(in_month(lines, period)))
     rows = month.select(
         F.col("service.description").alias("service"),
+        "currency",
         money("cost").alias("cost"),
         label_count(ENV).alias("n_env"),
     )
     labeled = F.when(F.col("n_env") > 0, F.col("cost") * F.col("n_env"))
-    out = rows.groupBy("service").agg(
+    out = rows.groupBy("service", "currency").agg(
         F.sum("cost").alias("cost"),
         F.sum(labeled).alias("labeled_cost"),
     )
     out = out.select(
         "service",
+        "currency",
         as_amount("cost").alias("cost"),
         as_amount("labeled_cost").alias("labeled_cost"),
         as_amount(F.col("cost") - F.coalesce(F.col("labeled_cost"), F.lit(0))).alias("diff"),
     )
-    return by_cost_desc(out, "service")
+    return by_cost_desc(out, "service", "currency")
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names) for the
@@ -143,28 +148,28 @@ month_lines AS (
 COST_BY_OWNER_SQL = (
     _MONTH_LINES_SQL
     + f""",
-owners AS (SELECT cost, unnest({label_values_sql('used_by')}) AS owner FROM month_lines)
-SELECT owner, CAST(sum(CAST(cost AS DECIMAL(18,6))) AS DOUBLE) AS cost
-FROM owners GROUP BY owner
+owners AS (SELECT currency, cost, unnest({label_values_sql('used_by')}) AS owner FROM month_lines)
+SELECT owner, currency, CAST(sum(CAST(cost AS DECIMAL(24,12))) AS DOUBLE) AS cost
+FROM owners GROUP BY owner, currency
 """
 )
 
 COST_BY_ENV_SQL = (
     _MONTH_LINES_SQL
     + f""",
-envs AS (SELECT labels, cost, unnest({label_values_sql('env')}) AS env FROM month_lines),
-pairs AS (SELECT env, cost, unnest({label_values_or_null_sql('used_by')}) AS owner FROM envs)
-SELECT env, coalesce(owner, '?') AS owner, CAST(sum(CAST(cost AS DECIMAL(18,6))) AS DOUBLE) AS cost
-FROM pairs GROUP BY 1, 2
+envs AS (SELECT labels, currency, cost, unnest({label_values_sql('env')}) AS env FROM month_lines),
+pairs AS (SELECT env, currency, cost, unnest({label_values_or_null_sql('used_by')}) AS owner FROM envs)
+SELECT env, coalesce(owner, '?') AS owner, currency, CAST(sum(CAST(cost AS DECIMAL(24,12))) AS DOUBLE) AS cost
+FROM pairs GROUP BY 1, 2, 3
 """
 )
 
 COST_BY_SERVICE_SQL = (
     _MONTH_LINES_SQL
     + """
-SELECT service.description AS service, CAST(sum(CAST(cost AS DECIMAL(18,6))) AS DOUBLE) AS cost
+SELECT service.description AS service, currency, CAST(sum(CAST(cost AS DECIMAL(24,12))) AS DOUBLE) AS cost
 FROM month_lines WHERE service.description <> 'Invoice'
-GROUP BY 1
+GROUP BY 1, 2
 """
 )
 
@@ -172,10 +177,10 @@ COST_BY_LABELED_SERVICE_SQL = (
     _MONTH_LINES_SQL
     + f""",
 envs AS (
-    SELECT service.description AS service, cost, unnest({label_values_sql('env')}) AS env
+    SELECT service.description AS service, currency, cost, unnest({label_values_sql('env')}) AS env
     FROM month_lines WHERE service.description <> 'Invoice'
 )
-SELECT service, CAST(sum(CAST(cost AS DECIMAL(18,6))) AS DOUBLE) AS cost FROM envs GROUP BY 1
+SELECT service, currency, CAST(sum(CAST(cost AS DECIMAL(24,12))) AS DOUBLE) AS cost FROM envs GROUP BY 1, 2
 """
 )
 
@@ -183,18 +188,18 @@ LABEL_COVERAGE_SQL = (
     _MONTH_LINES_SQL
     + f""",
 total AS (
-    SELECT service.description AS service, sum(CAST(cost AS DECIMAL(18,6))) AS cost
-    FROM month_lines WHERE service.description <> 'Invoice' GROUP BY 1
+    SELECT service.description AS service, currency, sum(CAST(cost AS DECIMAL(24,12))) AS cost
+    FROM month_lines WHERE service.description <> 'Invoice' GROUP BY 1, 2
 ),
 envs AS (
-    SELECT service.description AS service, cost, unnest({label_values_sql('env')}) AS env
+    SELECT service.description AS service, currency, cost, unnest({label_values_sql('env')}) AS env
     FROM month_lines WHERE service.description <> 'Invoice'
 ),
-labeled AS (SELECT service, sum(CAST(cost AS DECIMAL(18,6))) AS cost FROM envs GROUP BY 1)
-SELECT t.service,
+labeled AS (SELECT service, currency, sum(CAST(cost AS DECIMAL(24,12))) AS cost FROM envs GROUP BY 1, 2)
+SELECT t.service, t.currency,
        CAST(t.cost AS DOUBLE) AS cost,
        CAST(l.cost AS DOUBLE) AS labeled_cost,
        CAST(t.cost - coalesce(l.cost, 0) AS DOUBLE) AS diff
-FROM total t LEFT JOIN labeled l ON l.service IS NOT DISTINCT FROM t.service
+FROM total t LEFT JOIN labeled l ON l.service IS NOT DISTINCT FROM t.service AND l.currency IS NOT DISTINCT FROM t.currency
 """
 )

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costlens.functions.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
 from costlens.functions.labels import ENV, USED_BY, label_values, label_values_sql
 from costlens.operators.allocation import positive_cost
 
@@ -34,7 +33,6 @@ def new_environments(
     env_owners: DataFrame,
     registry: DataFrame,
     match: str = MATCH_EXACT,
-    max_registry_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """env, owner: environments the registry does not list, one owner each.
 
@@ -42,8 +40,7 @@ def new_environments(
     result does not depend on row order. ``match="exact"`` compares env
     values exactly. ``match="substring"`` treats an env as known when it
     occurs inside any registry cell, as a text search over a printed sheet
-    would; that needs a non-equi join and is offered only for a registry
-    proven small enough to broadcast.
+    would.
     """
     candidates = (
         env_owners.where(F.col("env").isNotNull() & (F.col("env") != ""))
@@ -56,11 +53,15 @@ def new_environments(
     if match == MATCH_SUBSTRING:
         cells = registry.select(
             F.explode(F.array(*[F.col(c).cast("string") for c in registry.columns])).alias("cell")
-        ).where(F.col("cell").isNotNull())
-        if not fits_broadcast(cells, max_registry_rows):
-            raise ValueError("substring matching needs a registry small enough to broadcast")
+        ).where(F.length("cell") > 0)
+        # An env inside a cell begins with a piece of the cell, so the two meet
+        # on pieces of up to three characters before the text is searched.
+        starts = F.sequence(F.lit(1), F.length("cell"))
+        pieces = cells.distinct().select("cell", F.explode(starts).alias("at")).select(
+            "cell", F.explode(F.array(*[F.substring("cell", F.col("at"), F.lit(n)) for n in (1, 2, 3)])).alias("piece")
+        ).distinct()
         return candidates.join(
-            F.broadcast(cells), F.col("cell").contains(F.col("env")), "left_anti"
+            pieces, (F.substring("env", 1, 3) == F.col("piece")) & F.col("cell").contains(F.col("env")), "left_anti"
         )
     raise ValueError(f"unknown match mode {match!r}")
 

@@ -10,7 +10,8 @@ registry row keyed ``*`` therefore owns all spend that has no env label.
 
 The retrospective reads partitions from the first day of the month two
 months before the report month, with no upper bound, so late lines still
-count in their usage month; months come from ``usage_end_time``.
+count in their usage month; months come from ``usage_end_time``. Amounts of
+different currencies are never added.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ SAAS_PURPOSE = "saas"
 # Columns of a three-month report, oldest month first.
 MONTH_COLUMNS = ["bpm", "pm", "cm"]
 
-RETRO_KEYS = ["usage_time", "env", "env_owner", "env_customer", "env_purpose", "sku", "category"]
+RETRO_KEYS = ["usage_time", "env", "env_owner", "env_customer", "env_purpose", "sku", "category", "currency"]
 
 
 def attributed_lines(
@@ -50,7 +51,7 @@ def attributed_lines(
     """Positive-cost lines from ``since`` on, one row per env value, attributed.
 
     Columns: usage_time, env, env_owner, env_customer, env_purpose, sku,
-    category, cost (DECIMAL). A line with the env label twice counts twice,
+    category, currency, cost (DECIMAL). A line with the env label twice counts twice,
     and a registry or SKU key listed twice multiplies cost, as plain join
     semantics say; ``registry_env_conflicts`` lists such registry keys.
     """
@@ -61,6 +62,7 @@ def attributed_lines(
         F.col("usage_end_time").alias("usage_time"),
         F.explode_outer(label_values(ENV)).alias("env_label"),
         F.col("sku.description").alias("sku"),
+        "currency",
         money("cost").alias("cost"),
     ).withColumn("env", F.coalesce(F.col("env_label"), F.lit(NO_ENV)))
     envs = registry.select(
@@ -81,6 +83,7 @@ def attributed_lines(
         F.coalesce("env_purpose", F.lit(UNKNOWN)).alias("env_purpose"),
         "sku",
         F.coalesce("category", F.lit(NO_CATEGORY)).alias("category"),
+        "currency",
         "cost",
     )
 
@@ -123,7 +126,7 @@ def monthly_pivot(
     months = list(months)
     names = list(names) if names is not None else months
     month = usage_month()
-    zero = F.lit(0).cast("decimal(18,6)")
+    zero = F.lit(0).cast("decimal(24,12)")
     cells = [
         as_amount(F.coalesce(F.sum(F.when(month == F.lit(m), F.col("cost"))), zero)).alias(n)
         for m, n in zip(months, names)
@@ -154,7 +157,8 @@ def retro_report(
     """
     attributed = attributed_lines(lines, registry, skus, period.lookback_start)
     kept = split_saas(exclude_tax(attributed), saas)
-    return monthly_pivot(kept, period.retro_months, dims, MONTH_COLUMNS).orderBy(*dims)
+    keys = [*dims, "currency"]
+    return monthly_pivot(kept, period.retro_months, keys, MONTH_COLUMNS).orderBy(*keys)
 
 
 # The three retrospective sections: name, SaaS or internal spend, dimensions.
@@ -181,11 +185,12 @@ def retro_sections(lines: DataFrame, registry: DataFrame, skus: DataFrame, perio
             "env_owner",
             "env_purpose",
             "env_customer",
+            "currency",
             month.alias("month"),
         )
         .agg(F.sum("cost").alias("cost"))
     )
-    zero = F.lit(0).cast("decimal(18,6)")
+    zero = F.lit(0).cast("decimal(24,12)")
     out = {}
     for name, saas, dims in SECTIONS:
         # The section flag goes inside the sums, and groups of the other
@@ -197,22 +202,22 @@ def retro_sections(lines: DataFrame, registry: DataFrame, skus: DataFrame, perio
             for m, n in zip(period.retro_months, MONTH_COLUMNS)
         ]
         rows = F.count(F.when(mine, F.lit(1))).alias("_rows")
-        out[name] = base.groupBy(*dims).agg(*cells, rows).where(F.col("_rows") > 0).drop("_rows")
+        out[name] = base.groupBy(*dims, "currency").agg(*cells, rows).where(F.col("_rows") > 0).drop("_rows")
     return out
 
 
 def retro_internal_by_owner(lines, registry, skus, period: Period) -> DataFrame:
-    """Internal (non-SaaS) spend per owner: env_owner, bpm, pm, cm."""
+    """Internal (non-SaaS) spend per owner: env_owner, currency, bpm, pm, cm."""
     return retro_report(lines, registry, skus, period, ["env_owner"], saas=False)
 
 
 def retro_internal_by_purpose(lines, registry, skus, period: Period) -> DataFrame:
-    """Internal spend per owner and purpose: env_owner, env_purpose, bpm, pm, cm."""
+    """Internal spend per owner and purpose: env_owner, env_purpose, currency, bpm, pm, cm."""
     return retro_report(lines, registry, skus, period, ["env_owner", "env_purpose"], saas=False)
 
 
 def retro_saas_by_customer(lines, registry, skus, period: Period) -> DataFrame:
-    """SaaS spend per owner and customer: env_owner, env_customer, bpm, pm, cm."""
+    """SaaS spend per owner and customer: env_owner, env_customer, currency, bpm, pm, cm."""
     return retro_report(lines, registry, skus, period, ["env_owner", "env_customer"], saas=True)
 
 
@@ -224,7 +229,7 @@ _ATTRIBUTED_SQL = (
     + LATEST_PERIOD_SQL
     + f""",
 lines AS (
-    SELECT b.usage_end_time, b.sku.description AS sku, CAST(b.cost AS DECIMAL(18,6)) AS cost,
+    SELECT b.usage_end_time, b.sku.description AS sku, b.currency, CAST(b.cost AS DECIMAL(24,12)) AS cost,
            unnest({label_values_or_null_sql('env')}) AS env_label
     FROM billing_lines b, period
     WHERE b.partition_date >= period.bpm_start AND b.cost > 0
@@ -238,6 +243,7 @@ attributed AS (
            coalesce(r.purpose, '?') AS env_purpose,
            l.sku,
            coalesce(c.category, 'UNKNOWN') AS category,
+           l.currency,
            l.cost
     FROM lines l
     LEFT JOIN env_registry r ON r.env = coalesce(l.env_label, '*')
@@ -248,16 +254,16 @@ attributed AS (
 RETRO_DATASET_SQL = (
     _ATTRIBUTED_SQL
     + """
-SELECT usage_time, env, env_owner, env_customer, env_purpose, sku, category,
+SELECT usage_time, env, env_owner, env_customer, env_purpose, sku, category, currency,
        CAST(sum(cost) AS DOUBLE) AS cost
 FROM attributed WHERE category <> 'Tax'
-GROUP BY 1, 2, 3, 4, 5, 6, 7
+GROUP BY 1, 2, 3, 4, 5, 6, 7, 8
 """
 )
 
 
 def _retro_pivot_sql(dims: list[str], saas: bool) -> str:
-    keys = ", ".join(dims)
+    keys = ", ".join([*dims, "currency"])
     purpose = "env_purpose = 'saas'" if saas else "env_purpose <> 'saas'"
     cells = ",\n       ".join(
         f"CAST(coalesce(sum(a.cost) FILTER (WHERE a.month = period.{m}), 0) AS DOUBLE) AS {m}"

@@ -27,21 +27,20 @@ def material_cost(df: DataFrame, threshold: float = MATERIAL_THRESHOLD) -> DataF
 
 
 def report_totals(df: DataFrame, dims: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Amounts rounded to 2 places (half even) plus a ``Total`` row.
+    """Amounts rounded to 2 places (half even) plus a ``Total`` row for each
+    currency.
 
-    Columns: dims, measures, is_total. The total row carries ``Total`` in
-    the first dimension, nulls in the others and the sum of the rounded
-    amounts (0 for an empty section), computed as one global aggregate.
+    Columns: dims, currency, measures, is_total. A total row carries ``Total``
+    in the first dimension, nulls in the others and the sum of the rounded
+    amounts; an empty section has none.
     """
     dims, measures = list(dims), list(measures)
-    rounded = df.select(
-        *[F.col(d) for d in dims],
-        *[F.bround(money(m), 2).alias(m) for m in measures],
-    )
-    body = rounded.select(*dims, *[as_amount(m).alias(m) for m in measures], F.lit(False).alias("is_total"))
-    total = rounded.agg(*[as_amount(F.coalesce(F.sum(m), F.lit(0))).alias(m) for m in measures]).select(
+    rounded = df.select(*dims, "currency", *[F.bround(money(m), 2).alias(m) for m in measures])
+    body = rounded.select(*dims, "currency", *[as_amount(m).alias(m) for m in measures], F.lit(False).alias("is_total"))
+    total = rounded.groupBy("currency").agg(*[as_amount(F.sum(m)).alias(m) for m in measures]).select(
         F.lit(TOTAL_LABEL).alias(dims[0]),
         *[F.lit(None).cast("string").alias(d) for d in dims[1:]],
+        "currency",
         *measures,
         F.lit(True).alias("is_total"),
     )
@@ -70,19 +69,18 @@ def share_text(share_pct: str = "share_pct"):
 
 
 def owner_cost_share(material: DataFrame) -> DataFrame:
-    """owner, cost, share_pct: each owner's part of the material spend.
+    """owner, currency, cost, share_pct: each owner's part of the material
+    spend in that currency.
 
-    The per-owner sums (one row per owner) are pinned with a reliable
-    checkpoint, so the grand total, a scalar subquery, reads them instead of
-    scanning the billing export a second time; no row is ever paired with
-    every other row.
+    The per-owner sums (one row per owner and currency) are pinned with a
+    reliable checkpoint, so the totals read them instead of scanning the
+    lines a second time.
     """
-    by_owner = pin(material.groupBy("owner").agg(F.sum(money("cost")).alias("cost")))
-    total = by_owner.agg(F.sum("cost").alias("total")).scalar()
-    return by_owner.select(
-        "owner",
-        as_amount("cost").alias("cost"),
-        F.round(F.try_divide((F.col("cost") * 100).cast("double"), total.cast("double")), 1).alias("share_pct"),
+    by_owner = pin(material.groupBy("owner", "currency").agg(F.sum(money("cost")).alias("cost")))
+    totals = by_owner.groupBy(F.col("currency").alias("of")).agg(F.sum("cost").alias("total"))
+    share = F.try_divide((F.col("cost") * 100).cast("double"), F.col("total").cast("double"))
+    return by_owner.join(totals, F.col("currency").eqNullSafe(F.col("of"))).select(
+        "owner", "currency", as_amount("cost").alias("cost"), F.round(share, 1).alias("share_pct")
     )
 
 
@@ -104,16 +102,16 @@ def cost_trend_series(
 
 def totals_sql(base_sql: str, dims: list[str], measures: list[str]) -> str:
     """Rows of ``base_sql`` rounded to cents (half even), then a Total row."""
-    rounded = ", ".join(f"round_even(CAST({m} AS DECIMAL(18,6)), 2) AS {m}" for m in measures)
-    body_cols = ", ".join(dims + [f"CAST({m} AS DOUBLE) AS {m}" for m in measures])
-    total_dims = ", ".join(["'Total' AS " + dims[0]] + [f"NULL::VARCHAR AS {d}" for d in dims[1:]])
+    rounded = ", ".join(f"round_even(CAST({m} AS DECIMAL(24,12)), 2) AS {m}" for m in measures)
+    body_cols = ", ".join(dims + ["currency"] + [f"CAST({m} AS DOUBLE) AS {m}" for m in measures])
+    total_dims = ", ".join(["'Total' AS " + dims[0]] + [f"NULL::VARCHAR AS {d}" for d in dims[1:]] + ["currency"])
     total_cols = ", ".join(f"CAST(coalesce(sum({m}), 0) AS DOUBLE) AS {m}" for m in measures)
     return f"""
 WITH base AS ({base_sql}),
-rounded AS (SELECT {", ".join(dims)}, {rounded} FROM base)
+rounded AS (SELECT {", ".join(dims)}, currency, {rounded} FROM base)
 SELECT {body_cols}, false AS is_total FROM rounded
 UNION ALL
-SELECT {total_dims}, {total_cols}, true AS is_total FROM rounded
+SELECT {total_dims}, {total_cols}, true AS is_total FROM rounded GROUP BY currency
 """
 
 
@@ -126,11 +124,11 @@ def owner_share_sql(material: str) -> str:
     """Each owner's percent share of the material rows' total."""
     return f"""
 WITH m AS ({material}),
-by_owner AS (SELECT owner, sum(CAST(cost AS DECIMAL(18,6))) AS cost FROM m GROUP BY owner),
-total AS (SELECT sum(cost) AS total FROM by_owner)
-SELECT owner, CAST(cost AS DOUBLE) AS cost,
+by_owner AS (SELECT owner, currency, sum(CAST(cost AS DECIMAL(24,12))) AS cost FROM m GROUP BY 1, 2),
+total AS (SELECT currency, sum(cost) AS total FROM by_owner GROUP BY 1)
+SELECT owner, b.currency, CAST(cost AS DOUBLE) AS cost,
        round(CAST(cost * 100 AS DOUBLE) / CAST(total AS DOUBLE), 1) AS share_pct
-FROM by_owner, total
+FROM by_owner b JOIN total t ON t.currency IS NOT DISTINCT FROM b.currency
 """
 
 
@@ -178,10 +176,10 @@ def _monthly_summary_sql() -> str:
             det = detail if detail else "NULL::VARCHAR"
             selects.append(
                 f"SELECT '{name}' AS section, s.env_owner AS name, {'s.' + det if detail else det} AS detail, "
-                f"period.{m} AS month, s.{m} AS amount, s.is_total FROM {name} s, period"
+                f"period.{m} AS month, s.currency, s.{m} AS amount, s.is_total FROM {name} s, period"
             )
     selects.append(
-        "SELECT 'env_owner', s.env, s.owner, period.cm, s.cost, s.is_total FROM env_owner s, period"
+        "SELECT 'env_owner', s.env, s.owner, period.cm, s.currency, s.cost, s.is_total FROM env_owner s, period"
     )
     return "WITH " + ",\n".join(ctes) + "\n" + "\nUNION ALL\n".join(selects)
 

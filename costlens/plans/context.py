@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,11 +27,24 @@ def tables(spark: SparkSession, tables_dir: str) -> TableSet:
 
 
 def latest_usage_period(lines: DataFrame) -> Period:
-    """The most recent calendar month in which any usage started."""
-    latest = lines.agg(F.date_format(F.max("usage_start_time"), "yyyy-MM").alias("m")).first()
-    if latest is None or latest["m"] is None:
-        raise ValueError("the billing export holds no usage to report on")
-    return Period.parse(latest["m"])
+    """The most recent calendar month in which any usage started.
+
+    Lines reach the export after their usage, so a partition holds no usage
+    later than itself. The search starts at the newest partition's month and
+    goes back a month at a time until that settles the answer; old
+    partitions are not read.
+    """
+    first = lines.agg(F.max("partition_date")).first()[0]
+    while first is not None:
+        first = first.replace(day=1)
+        latest = lines.where(F.col("partition_date") >= F.lit(first)).agg(F.max("usage_start_time")).select(F.date_format("max(usage_start_time)", "yyyy-MM")).first()[0]
+        earlier = lines.where(F.col("partition_date") < F.lit(first)).select("partition_date")
+        if latest is not None and (latest >= f"{first:%Y-%m}" or earlier.isEmpty()):
+            return Period.parse(latest)
+        if latest is None and earlier.isEmpty():
+            break
+        first -= timedelta(days=1)
+    raise ValueError("the billing lines hold no usage to report on")
 
 
 def report_period(spark: SparkSession, ts: TableSet, period: str | Period | None = None) -> Period:

@@ -173,28 +173,28 @@ def owner_cost_share(spark: SparkSession, tables_dir: str, period: str | Period
 
 
 def cost_trend_series(spark: SparkSession, tables_dir: str, period: str | Period | None = None) -> DataFrame:
-    """section, env_owner, detail, month, cost: the three retrospective
+    """section, env_owner, detail, month, currency, cost: the three retrospective
     sections as month-by-month series (``yyyy-MM``), zeros included."""
     _, p, args = _retro_sections(spark, tables_dir, period)
     sections = retro.retro_sections(*args)
     parts = []
     for name, _, dims in retro.SECTIONS:
-        series = summary.cost_trend_series(sections[name], dims, retro.MONTH_COLUMNS, p.retro_months)
+        series = summary.cost_trend_series(sections[name], [*dims, "currency"], retro.MONTH_COLUMNS, p.retro_months)
         detail = F.col(dims[1]) if len(dims) > 1 else F.lit(None).cast("string")
-        parts.append(series.select(F.lit(name).alias("section"), "env_owner", detail.alias("detail"), "month", "cost"))
+        parts.append(series.select(F.lit(name).alias("section"), "env_owner", detail.alias("detail"), "month", "currency", "cost"))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def read_back_env_report(spark: SparkSession, tables_dir: str, period: str | Period | None = None) -> DataFrame:
     """Publish the month's env/owner report as text cells with decimal-comma
     amounts, read the delivered cells back and rebuild the summary section
-    from them: env, owner, cost above the threshold, then the total row."""
+    from them: env, owner, currency, cost above the threshold, then the total row."""
     ts = tables(spark, tables_dir)
     p = report_period(spark, ts, period)
     env_report = allocation.cost_by_env(ts.line_items(), p)
     root = reports_dir(spark)
     path = reports.publish_report(env_report, root, f"env_owner_cost-{p.label}", amounts=["cost"])
-    delivered = reports.load_report_table(spark, path, ["env", "owner", "cost"], amounts=["cost"])
+    delivered = reports.load_report_table(spark, path, ["env", "owner", "currency", "cost"], amounts=["cost"])
     return summary.report_totals(summary.material_cost(delivered), ["env", "owner"], ["cost"])
 
 
@@ -251,7 +251,7 @@ def untagged_resource_spend(spark: SparkSession, tables_dir: str, period: str |
 
 
 def monthly_summary(spark: SparkSession, tables_dir: str, period: str | Period | None = None) -> DataFrame:
-    """section, name, detail, month, amount, is_total: the four summary
+    """section, name, detail, month, currency, amount, is_total: the four summary
     sections of the month in one table.
 
     SaaS by customer, internal by owner and internal by purpose give one row
@@ -267,7 +267,7 @@ def monthly_summary(spark: SparkSession, tables_dir: str, period: str | Period |
     parts = []
     for name, _, dims in retro.SECTIONS:
         totalled = summary.report_totals(sections[name], dims, retro.MONTH_COLUMNS)
-        series = summary.cost_trend_series(totalled, dims + ["is_total"], retro.MONTH_COLUMNS, p.retro_months)
+        series = summary.cost_trend_series(totalled, [*dims, "currency", "is_total"], retro.MONTH_COLUMNS, p.retro_months)
         detail = F.col(dims[1]) if len(dims) > 1 else F.lit(None).cast("string")
         parts.append(
             series.select(
@@ -275,6 +275,7 @@ def monthly_summary(spark: SparkSession, tables_dir: str, period: str | Period |
                 F.col("env_owner").alias("name"),
                 detail.alias("detail"),
                 "month",
+                "currency",
                 F.col("cost").alias("amount"),
                 "is_total",
             )
@@ -286,6 +287,7 @@ def monthly_summary(spark: SparkSession, tables_dir: str, period: str | Period |
             F.col("env").alias("name"),
             F.col("owner").alias("detail"),
             F.lit(p.cm).alias("month"),
+            "currency",
             F.col("cost").alias("amount"),
             "is_total",
         )

@@ -119,4 +119,4 @@ RESOURCE_EDGES = T.StructType(
     [T.StructField("src", T.StringType()), T.StructField("dst", T.StringType())]
 )
 
-MONEY = T.DecimalType(18, 6)
+MONEY = T.DecimalType(24, 12)

@@ -57,7 +57,9 @@ def read_findings_at(spark: SparkSession, kind: str, path: str) -> DataFrame | N
     """Findings of ``kind`` stored at ``path``; None when nothing is there."""
     try:
         return spark.read.schema(FINDINGS_SCHEMAS[kind]).json(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

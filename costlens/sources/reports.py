@@ -14,7 +14,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +24,7 @@ from costlens.sources.versions import latest_version, new_version, version_path
 _CSV_OPTIONS = {
     "header": "true",
     "sep": ";",
+    "escape": '"',
     "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -32,6 +33,20 @@ _CSV_OPTIONS = {
 }
 
 
+def _one_line(cell: Column) -> Column:
+    """Text with backslashes and line breaks escaped, so a row is one line."""
+    for plain, escaped in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        cell = F.replace(cell, F.lit(plain), F.lit(escaped))
+    return cell
+
+
+def _restored(cell: Column) -> Column:
+    """The text that ``_one_line`` escaped."""
+    parts = F.split(cell, r"\\\\", -1)  # at escaped backslashes
+    breaks = lambda x: F.replace(F.replace(x, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r"))
+    return F.array_join(F.transform(parts, breaks), "\\")
+
+
 def publish_report(
     df: DataFrame,
     root: str,
@@ -48,7 +63,7 @@ def publish_report(
     path = version_path(root, name, version or new_version())
     cells = df.select(
         *[
-            format_amount(c, decimal_comma).alias(c) if c in amounts else F.col(c).cast("string").alias(c)
+            format_amount(c, decimal_comma).alias(c) if c in amounts else _one_line(F.col(c).cast("string")).alias(c)
             for c in df.columns
         ]
     )
@@ -71,7 +86,7 @@ def load_report_table(
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     cells = spark.read.schema(schema).options(**_CSV_OPTIONS).csv(path)
     return cells.select(
-        *[as_amount(parse_amount(c)).alias(c) if c in amounts else F.col(c) for c in columns]
+        *[as_amount(parse_amount(c)).alias(c) if c in amounts else _restored(F.col(c)).alias(c) for c in columns]
     )
 
 

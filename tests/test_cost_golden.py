@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+
 from builders import line, lines_df, registry_df, skus_df
 
+from costlens import schemas
 from costlens.functions.period import Period
 from costlens.operators import allocation, registry, retro, summary
 
@@ -46,17 +48,17 @@ def rows(df):
 
 def test_retro_internal_by_owner(inputs):
     out = retro.retro_internal_by_owner(*inputs, MARCH)
-    assert out.columns == ["env_owner", "bpm", "pm", "cm"]
-    assert rows(out) == [("?", 0.0, 0.0, 80.0), ("web", 0.0, 46.0, 11.0)]
+    assert out.columns == ["env_owner", "currency", "bpm", "pm", "cm"]
+    assert rows(out) == [("?", "USD", 0.0, 0.0, 80.0), ("web", "USD", 0.0, 46.0, 11.0)]
 
 
 def test_retro_internal_by_purpose(inputs):
     out = retro.retro_internal_by_purpose(*inputs, MARCH)
-    assert rows(out) == [("?", "?", 0.0, 0.0, 80.0), ("web", "dev", 0.0, 46.0, 11.0)]
+    assert rows(out) == [("?", "?", "USD", 0.0, 0.0, 80.0), ("web", "dev", "USD", 0.0, 46.0, 11.0)]
 
 
 def test_retro_saas_by_customer(inputs):
-    assert rows(retro.retro_saas_by_customer(*inputs, MARCH)) == [("ops", "acme", 100.0, 0.0, 50.0)]
+    assert rows(retro.retro_saas_by_customer(*inputs, MARCH)) == [("ops", "acme", "USD", 100.0, 0.0, 50.0)]
 
 
 def test_retro_fact_and_dataset(inputs):
@@ -84,28 +86,28 @@ def test_retro_parts_add_up(inputs):
 
 
 def test_cost_by_owner(inputs):
-    assert rows(allocation.cost_by_owner(inputs[0], MARCH)) == [("ml", 50.0), ("ops", 20.0), ("web", 12.0)]
+    assert rows(allocation.cost_by_owner(inputs[0], MARCH)) == [("ml", "USD", 50.0), ("ops", "USD", 20.0), ("web", "USD", 12.0)]
 
 
 def test_cost_by_env(inputs):
     assert rows(allocation.cost_by_env(inputs[0], MARCH)) == [
-        ("prod", "?", 50.0),
-        ("dev", "ml", 30.0),
-        ("qa", "ml", 20.0),
-        ("dev2", "web", 10.0),
-        ("qa", "web", 2.0),
+        ("prod", "?", "USD", 50.0),
+        ("dev", "ml", "USD", 30.0),
+        ("qa", "ml", "USD", 20.0),
+        ("dev2", "web", "USD", 10.0),
+        ("qa", "web", "USD", 2.0),
     ]
 
 
 def test_cost_by_service(inputs):
-    assert rows(allocation.cost_by_service(inputs[0], MARCH)) == [("Compute", 115.0), ("Storage", 25.0)]
-    assert rows(allocation.cost_by_labeled_service(inputs[0], MARCH)) == [("Compute", 112.0)]
+    assert rows(allocation.cost_by_service(inputs[0], MARCH)) == [("Compute", "USD", 115.0), ("Storage", "USD", 25.0)]
+    assert rows(allocation.cost_by_labeled_service(inputs[0], MARCH)) == [("Compute", "USD", 112.0)]
 
 
 def test_label_coverage(inputs):
     assert rows(allocation.label_coverage(inputs[0], MARCH)) == [
-        ("Compute", 115.0, 112.0, 3.0),
-        ("Storage", 25.0, None, 25.0),
+        ("Compute", "USD", 115.0, 112.0, 3.0),
+        ("Storage", "USD", 25.0, None, 25.0),
     ]
 
 
@@ -114,8 +116,8 @@ def test_repeated_label_multiplies(spark):
         spark,
         [line("2024-03-02", "2024-03-02T10:00", "Compute", "cpu", [("env", "a"), ("env", "b"), ("used_by", None)], 10)],
     )
-    assert rows(allocation.label_coverage(one, MARCH)) == [("Compute", 10.0, 20.0, -10.0)]
-    assert rows(allocation.cost_by_owner(one, MARCH)) == [(None, 10.0)]
+    assert rows(allocation.label_coverage(one, MARCH)) == [("Compute", "USD", 10.0, 20.0, -10.0)]
+    assert rows(allocation.cost_by_owner(one, MARCH)) == [(None, "USD", 10.0)]
 
 
 def test_registry_sync(inputs):
@@ -143,21 +145,21 @@ def test_summary_sections(inputs):
 
 
 def test_totals_add_rounded_cells(spark):
-    df = spark.createDataFrame([("a", 1.005), ("b", 2.675), ("c", 0.004)], "k string, cost double")
+    df = spark.createDataFrame([("a", "EUR", 1.005), ("b", "EUR", 2.675), ("c", "EUR", 0.004)], "k string, currency string, cost double")
     out = summary.report_totals(df, ["k"], ["cost"]).collect()
     body = {r["k"]: r["cost"] for r in out if not r["is_total"]}
     assert body == {"a": 1.0, "b": 2.68, "c": 0.0}
     assert [r["cost"] for r in out if r["is_total"]] == [3.68]
 
 
-def test_empty_section_has_zero_total(spark):
-    df = spark.createDataFrame([], "k string, cost double")
+def test_empty_section_has_no_total(spark):
+    df = spark.createDataFrame([], "k string, currency string, cost double")
     out = summary.report_totals(df, ["k"], ["cost"]).collect()
-    assert [(r["k"], r["cost"], r["is_total"]) for r in out] == [("Total", 0.0, True)]
+    assert [(r["k"], r["cost"], r["is_total"]) for r in out] == []
 
 
 def test_display_text(spark):
-    df = spark.createDataFrame([("a", 1234.5), ("b", 0.125)], "k string, cost double")
+    df = spark.createDataFrame([("a", "EUR", 1234.5), ("b", "EUR", 0.125)], "k string, currency string, cost double")
     shown = summary.as_display_text(summary.report_totals(df, ["k"], ["cost"]), ["cost"]).collect()
     assert [(r["k"], r["cost"]) for r in shown] == [("a", "1,234.50"), ("b", "0.12"), ("Total", "1,234.6")]
     share = spark.createDataFrame([(12.5,)], "share_pct double").select(summary.share_text().alias("s")).first()
@@ -167,10 +169,10 @@ def test_display_text(spark):
 def test_purpose_section_rolls_up_to_owner_section(spark, sf001):
     from costlens.plans import cost_jobs
 
-    by_owner = {r["env_owner"]: r for r in cost_jobs.retro_internal_by_owner(spark, sf001, "2024-12").collect()}
+    by_owner = {(r["env_owner"], r["currency"]): r for r in cost_jobs.retro_internal_by_owner(spark, sf001, "2024-12").collect()}
     rolled = {}
     for r in cost_jobs.retro_internal_by_purpose(spark, sf001, "2024-12").collect():
-        acc = rolled.setdefault(r["env_owner"], [0.0, 0.0, 0.0])
+        acc = rolled.setdefault((r["env_owner"], r["currency"]), [0.0, 0.0, 0.0])
         for i, m in enumerate(retro.MONTH_COLUMNS):
             acc[i] += r[m]
     assert set(rolled) == set(by_owner)
@@ -192,3 +194,24 @@ def test_env_allocation_sums_to_labeled_spend(spark, sf001):
     pairs = F.col("cost") * label_count("env") * F.greatest(label_count("used_by"), F.lit(1))
     expected = month.agg(F.sum(pairs)).first()[0]
     assert by_env == pytest.approx(expected, rel=1e-9)
+
+
+def test_currencies_are_never_added(spark):
+    def charge(currency, cost):
+        row = line("2024-03-02", "2024-03-02T10:00", "Compute", "cpu", [("env", "prod"), ("used_by", "ops")], cost)
+        return tuple(currency if field.name == "currency" else value for field, value in zip(schemas.LINE_ITEMS, row))
+
+    lines = lines_df(spark, [charge("USD", 30), charge("EUR", 12), charge("EUR", 8), charge("EUR", -5)])
+    assert rows(allocation.cost_by_owner(lines, MARCH)) == [("ops", "USD", 30.0), ("ops", "EUR", 20.0)]
+    material = summary.material_cost(allocation.cost_by_env(lines, MARCH))
+    totals = summary.report_totals(material, ["env", "owner"], ["cost"]).where("is_total")
+    assert sorted((r["currency"], r["cost"]) for r in totals.collect()) == [("EUR", 20.0), ("USD", 30.0)]
+    assert {r["share_pct"] for r in summary.owner_cost_share(material).collect()} == {100.0}
+    owned = registry_df(spark, [("prod", "ops", None, "dev")])
+    out = retro.retro_internal_by_owner(lines, owned, skus_df(spark, []), MARCH)
+    assert rows(out) == [("ops", "EUR", 0.0, 0.0, 20.0), ("ops", "USD", 0.0, 0.0, 30.0)]
+
+
+def test_tiny_charges_count(spark):
+    tiny = lines_df(spark, [line("2024-03-02", "2024-03-02T10:00", "Compute", "cpu", None, 0.0000001)] * 1000)
+    assert rows(allocation.cost_by_service(tiny, MARCH)) == [("Compute", "USD", pytest.approx(0.0001))]

@@ -66,11 +66,11 @@ def test_trend_series_unpivots_the_pivot(spark, sf001):
     series = cost_jobs.cost_trend_series(spark, sf001)
     pivot = cost_jobs.retro_internal_by_owner(spark, sf001).collect()
     got = {
-        (r["env_owner"], r["month"]): r["cost"]
+        (r["env_owner"], r["currency"], r["month"]): r["cost"]
         for r in series.where("section = 'internal_by_owner'").collect()
     }
-    months = sorted({m for _, m in got})
+    months = sorted({m for *_, m in got})
     assert len(months) == 3
     for row in pivot:
         for col, month in zip(retro.MONTH_COLUMNS, months):
-            assert got[(row["env_owner"], month)] == pytest.approx(row[col])
+            assert got[(row["env_owner"], row["currency"], month)] == pytest.approx(row[col])

@@ -10,7 +10,7 @@ from costlens.plans import run
 def test_runner_writes_a_job_result(spark, sf0001):
     out = tempfile.mkdtemp(prefix="costlens-run-") + "/cost_by_env"
     run.main(["cost_by_env", sf0001, out, "--period", "2024-12"])
-    assert spark.read.parquet(out).columns == ["env", "owner", "cost"]
+    assert spark.read.parquet(out).columns == ["env", "owner", "currency", "cost"]
     assert {"unlabeled_digest", "resource_components", "label_coverage"} <= set(run.jobs())
 
 

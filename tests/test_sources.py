@@ -171,3 +171,11 @@ def test_sequence_versions_skip_unfinished_folders(spark):
     os.makedirs(versions.version_path(root, "t", "000000000002"))
     assert versions.next_sequence_version(spark, root, "t") == "000000000003"
     assert versions.latest_version(spark, root, "t").endswith("v=000000000001")
+
+
+def test_published_text_survives_a_round_trip(spark, scratch_dir):
+    texts = ["two\nlines\r\nmore", "\\N", "back\\slash\\", 'a "quoted"; cell', "\\n is not a break", "", None, "plain"]
+    df = spark.createDataFrame(list(enumerate(texts)), "n int, notes string")
+    path = reports.publish_report(df, scratch_dir, "odd-cells")
+    back = {int(r["n"]): r["notes"] for r in reports.load_report_table(spark, path, ["n", "notes"]).collect()}
+    assert back == dict(enumerate(texts))
