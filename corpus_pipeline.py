@@ -22,32 +22,55 @@ from costlens.llm.toxicity import fit, score_documents
 REJECT_AT = 0.7
 
 
+def _free(name: str, docs: DataFrame) -> str:
+    """``name``, lengthened until no column of the documents has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def _by_row(docs: DataFrame) -> tuple[str, DataFrame, DataFrame]:
+    """The documents with a row number made of id and text, its name, and the
+    table (doc_id, text) that uses the row number for the id. Documents
+    without an id, or with the id of another text, are thus told apart."""
+    row = _free("row", docs)
+    keyed = docs.withColumn(row, F.xxhash64("doc_id", "text"))
+    return row, keyed, keyed.select(F.col(row).alias("doc_id"), "text")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the classifier, fitted on ``labels``, doesn't reject."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return score_documents(docs, fit(docs, labels)).where(F.col("toxicity") < REJECT_AT).drop("toxicity")
+    score = _free("toxicity", docs)
+    return score_documents(docs, fit(docs, labels), score).where(F.col(score) < REJECT_AT).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that of the smallest id, of each group of near copies.
-    Documents without an id stay."""
-    groups = jaccard_components(docs)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near copies. A repeated row is a copy;
+    documents without words are only copies of rows with the same id."""
+    row, keyed, texts = _by_row(docs)
+    copies = jaccard_components(texts).where("doc_id != component_id").select(F.col("doc_id").alias(row))
+    return keyed.join(copies, row, "left_anti").dropDuplicates([row]).select(docs.columns)
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without strings of 200 bytes that occur anywhere else."""
-    kept = remove_repeated(docs, as_text=True).where(F.size("removed") > 0)
-    kept = kept.select("doc_id", F.col("kept").alias("_kept")).distinct()
-    text = F.coalesce("_kept", "text")
-    changed = {"text": text} | ({"n_chars": F.when(F.col("_kept").isNull(), F.col("n_chars")).otherwise(F.length("_kept").cast("long"))} if "n_chars" in docs.columns else {})
-    return docs.join(kept, "doc_id", "left").withColumns(changed).select(docs.columns)
+    row, keyed, texts = _by_row(docs)
+    kept = _free("kept", docs)
+    cut = remove_repeated(texts, as_text=True).where(F.size("removed") > 0)
+    cut = cut.select(F.col("doc_id").alias(row), F.col("kept").alias(kept)).dropDuplicates([row])
+    changed = {"text": F.coalesce(kept, "text")}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.when(F.col(kept).isNull(), F.col("n_chars")).otherwise(F.length(kept).cast("long"))
+    return keyed.join(cut, row, "left").withColumns(changed).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that contain no passage of ``benchmark``."""
-    leaks = benchmark_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    row, keyed, texts = _by_row(docs)
+    leaks = benchmark_leaks(texts, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return keyed.join(leaks.select(F.col("doc_id").alias(row)).distinct(), row, "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -134,15 +134,16 @@ def repeated_spans(documents: DataFrame, window: int = 200, space: Workspace | N
     anywhere else too. ``key`` names each text."""
     space = space or Workspace(documents.sparkSession, "repeated-text")
     parse = space.put(phrases(documents, window))
-    # Triggers that occur again; mixed: in phrases that differ.
-    again = (
+    # Triggers that occur again; mixed: in phrases that differ. Written out, as
+    # Spark splits a frequent trigger only where no aggregate feeds the join.
+    again = space.put(
         parse.groupBy("trigger")
         .agg(F.count(F.lit(1)).alias("n"), (F.min("phrase") != F.max("phrase")).alias("mixed"))
         .where("n > 1")
         .select("trigger", "mixed")
     )
     open_ = space.put(parse.join(again, "trigger").drop("trigger"))
-    space.drop(parse)
+    space.drop(parse, again)
     dictionary = space.put(
         open_.groupBy("phrase").agg(
             F.count(F.lit(1)).alias("n"), F.first("mixed").alias("mixed"), F.min(F.struct("key", "first", "last")).alias("at")

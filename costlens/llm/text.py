@@ -29,7 +29,7 @@ _powers: dict[str, np.ndarray] = {}
 def power(n: int, inverse: bool = False) -> np.ndarray:
     """Powers 0 to n - 1 of the hash base (or of its inverse), modulo 2^64."""
     name = "inverse" if inverse else "base"
-    if len(_powers.get(name, ())) < n:
+    if name not in _powers or len(_powers[name]) < n:
         steps = np.full(max(n, PORTION_BYTES + 1), _BASE_INVERSE if inverse else _BASE)
         steps[0] = 1
         _powers[name] = np.multiply.accumulate(steps)

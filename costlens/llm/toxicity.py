@@ -136,17 +136,20 @@ def fit(documents: DataFrame, labels: DataFrame, rows_per_class: int = 3000) ->
     text = found.column("text").combine_chunks() if len(found) else pa.array([], pa.string())
     counts = dict(labels.where("toxic in (0, 1)").groupBy("toxic").count().collect())
     share = counts.get(1, 0) / max(1, sum(counts.values()))
-    return train(text, found.column("toxic").to_numpy().astype(np.float64), min(max(share, 1e-3), 1 - 1e-3))
+    model = train(text, found.column("toxic").to_numpy().astype(np.float64), min(max(share, 1e-3), 1 - 1e-3))
+    del found, text
+    pa.default_memory_pool().release_unused()
+    return model
 
 
-def score_documents(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The documents with a column ``toxicity``: the probability that the text
-    is toxic. Null and empty texts get the model's bias. A column of that
-    name is replaced."""
+def score_documents(documents: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:
+    """The documents with a column ``name``: the probability that the text is
+    toxic. Null and empty texts get the model's bias. A column of that name
+    is replaced."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
     def toxicity(text: pa.Array) -> pa.Array:
         return pa.array(shared.value.score(text))
 
-    return documents.withColumn("toxicity", toxicity("text"))
+    return documents.withColumn(name, toxicity("text"))

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 from math import log10
 
+import corpus_pipeline
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -159,3 +160,37 @@ def test_visible_text():
     page = "<p>One<p>Two &amp; <b>three</b><ol><li>a<li>b</ol><table><tr><td>k<td>value<tr><td>long key<td>2</table><div hidden>no</div>end"
     assert html_text.visible_text(page) == "One\n\nTwo & three\n\n1. a\n2. b\n\nk         value\nlong key  2\n\nend"
     assert html_text.visible_text(None) == html_text.visible_text("<script>x</script>") == ""
+
+
+def test_pipeline_stages_on_odd_rows(spark, texts, tmp_path):
+    passage = " ".join(prose(21, 40))
+    rows = [
+        (1, texts[1]), (1, texts[1]), (2, texts[2]),  # a repeated row and a near copy
+        (3, texts[1]), (3, " ".join(prose(22, 60))),  # one id, a copy and a text of its own
+        (None, " ".join(prose(23, 60))), (None, None), (4, ""), (5, passage),
+        (6, texts[10]), (6, texts[11]),  # one id, two texts that share a passage
+    ]
+    # Columns named like those that the stages add for themselves.
+    docs = spark.createDataFrame([(*r, "s", 1, 2.0, "k") for r in rows], "doc_id long, text string, source string, row int, toxicity double, kept string")
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([(1, 0)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    stage = dict(corpus_pipeline.STAGES)
+    run = lambda name, df: stage[name](spark, df, str(tmp_path))
+    listed = lambda df: Counter((r["doc_id"], r["text"]) for r in df.collect())
+
+    clean = run("toxicity", docs)
+    assert clean.columns == docs.columns and listed(clean) == Counter(rows)
+    single = run("near duplicates", clean)
+    assert single.columns == docs.columns
+    copies = {(1, texts[1]), (2, texts[2]), (3, texts[1])}
+    left = listed(single)
+    assert sum(left[c] for c in copies) == 1
+    assert {r: n for r, n in left.items() if r not in copies} == {r: 1 for r in rows if r not in copies}
+    cut = run("repeated text", single)
+    shared = " ".join(prose(2, 60))
+    assert cut.columns == docs.columns and cut.count() == single.count()
+    assert not any(shared in (r["text"] or "") for r in cut.collect())
+    assert listed(cut)[(3, rows[4][1])] == 1
+    safe = run("benchmark leaks", cut)
+    assert listed(cut) - listed(safe) == Counter([(5, passage)])
+    assert run("mix", safe).count() == safe.count()
