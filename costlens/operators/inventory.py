@@ -121,21 +121,18 @@ def dangling_edges(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``missing`` is ``src``, ``dst`` or ``both``; ``copies`` counts repeats.
     Edges are first reduced to distinct pairs with their copy count, so the
-    two existence joins see each pair once.
+    two existence joins see each pair once. The joins meet the node scan
+    itself, not an aggregate of it, so a hub's partition can be split.
     """
     counted = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("copies"))
-    ids = nodes.select("node_id").distinct()
-    flagged = counted.join(
-        ids.select(F.col("node_id").alias("src"), F.lit(True).alias("src_found")), "src", "left"
-    ).join(ids.select(F.col("node_id").alias("dst"), F.lit(True).alias("dst_found")), "dst", "left")
-    src_missing = F.col("src_found").isNull()
-    dst_missing = F.col("dst_found").isNull()
-    return flagged.where(src_missing | dst_missing).select(
-        "src",
-        "dst",
-        F.when(src_missing & dst_missing, "both").when(src_missing, "src").otherwise("dst").alias("missing"),
-        "copies",
-    )
+
+    def without(end: str) -> DataFrame:
+        absent = counted.join(nodes.select(F.col("node_id").alias(end)), end, "left_anti")
+        return absent.select("src", "dst", "copies", F.lit(end).alias("end"))
+
+    ends = without("src").unionByName(without("dst")).groupBy("src", "dst", "copies")
+    missing = F.when(F.count(F.lit(1)) == 2, "both").otherwise(F.max("end"))
+    return ends.agg(missing.alias("missing")).select("src", "dst", "missing", "copies")
 
 
 def inventory_summary(nodes: DataFrame, edges: DataFrame) -> DataFrame:

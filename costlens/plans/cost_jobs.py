@@ -124,10 +124,20 @@ def flat_export(
     tables_dir: str,
     lo: str | None = None,
     hi: str | None = None,
+    first_partition: str | None = None,
+    last_partition: str | None = None,
 ) -> DataFrame:
-    """Flat 20-column export of lines exported in ``(lo, hi]`` (open bounds: all)."""
-    ts = tables(spark, tables_dir)
-    return export.flat_export(ts.line_items(), lo, hi)
+    """Flat 20-column export of lines exported in ``(lo, hi]`` (open bounds: all).
+
+    ``first_partition`` and ``last_partition`` (``yyyy-MM-dd``, both included)
+    keep the scan to those partitions of the export.
+    """
+    lines = tables(spark, tables_dir).line_items()
+    if first_partition:
+        lines = lines.where(F.col("partition_date") >= F.lit(first_partition).cast("date"))
+    if last_partition:
+        lines = lines.where(F.col("partition_date") <= F.lit(last_partition).cast("date"))
+    return export.flat_export(lines, lo, hi)
 
 
 def _retro_sections(spark, tables_dir, period):

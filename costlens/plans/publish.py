@@ -11,7 +11,7 @@ failed half way is never mixed with an earlier one.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from costlens.functions.period import Period
 from costlens.operators import allocation, registry, retro
@@ -76,6 +76,12 @@ def publish_monthly_reports(
     return paths
 
 
+def monthly_reports(spark: SparkSession, tables_dir: str, period: str | Period | None = None) -> DataFrame:
+    """Publish the month's report set and return its manifest: report, path."""
+    paths = publish_monthly_reports(spark, tables_dir, period)
+    return spark.createDataFrame(sorted(paths.items()), "report string, path string")
+
+
 def read_monthly_manifest(spark: SparkSession, root: str, period: str | Period) -> dict[str, str] | None:
     """Report name -> path of the newest complete monthly set, or None."""
     label = period.label if isinstance(period, Period) else Period.parse(period).label

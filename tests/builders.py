@@ -19,6 +19,7 @@ def line(
     labels,
     cost: float,
     export_time: str | None = None,
+    currency: str = "USD",
 ):
     """One billing line; unspecified fields get plain values."""
     end = ts(usage_end)
@@ -34,7 +35,7 @@ def line(
         ("projects/project-1/x",),
         ts(export_time) if export_time else end,
         float(cost),
-        "USD",
+        currency,
         (1.0, "hour"),
         (end.strftime("%Y%m"),),
         None,

@@ -9,6 +9,7 @@ from builders import line, lines_df, registry_df, skus_df
 from costlens import schemas
 from costlens.functions.period import Period
 from costlens.operators import allocation, registry, retro, summary
+from costlens.plans import cost_jobs
 
 MARCH = Period(2024, 3)
 
@@ -144,6 +145,20 @@ def test_summary_sections(inputs):
     assert shares == {"?": 50.0, "ml": 50.0}
 
 
+def test_monthly_summary_and_report_read_back(spark, inputs, tmp_path):
+    for name, df in zip(("billing_lines", "env_registry", "sku_categories"), inputs):
+        df.write.parquet(f"{tmp_path}/{name}.parquet")
+    totals = {(r["section"], r["month"], r["currency"]): r["amount"] for r in cost_jobs.monthly_summary(spark, str(tmp_path), "2024-03").where("is_total").collect()}
+    months = ("2024-01", "2024-02", "2024-03")
+    want = {"saas_by_customer": (100.0, 0.0, 50.0), "internal_by_owner": (0.0, 46.0, 91.0), "internal_by_purpose": (0.0, 46.0, 91.0)}
+    assert totals == {(s, m, "USD"): a for s, amounts in want.items() for m, a in zip(months, amounts)} | {("env_owner", "2024-03", "USD"): 100.0}
+    back = cost_jobs.read_back_env_report(spark, str(tmp_path), "2024-03")
+    assert sorted(rows(back.where("not is_total").select("env", "owner", "currency", "cost"))) == [
+        ("dev", "ml", "USD", 30.0), ("prod", "?", "USD", 50.0), ("qa", "ml", "USD", 20.0),
+    ]
+    assert rows(back.where("is_total").select("env", "currency", "cost")) == [("Total", "USD", 100.0)]
+
+
 def test_totals_add_rounded_cells(spark):
     df = spark.createDataFrame([("a", "EUR", 1.005), ("b", "EUR", 2.675), ("c", "EUR", 0.004)], "k string, currency string, cost double")
     out = summary.report_totals(df, ["k"], ["cost"]).collect()
@@ -167,8 +182,6 @@ def test_display_text(spark):
 
 
 def test_purpose_section_rolls_up_to_owner_section(spark, sf001):
-    from costlens.plans import cost_jobs
-
     by_owner = {(r["env_owner"], r["currency"]): r for r in cost_jobs.retro_internal_by_owner(spark, sf001, "2024-12").collect()}
     rolled = {}
     for r in cost_jobs.retro_internal_by_purpose(spark, sf001, "2024-12").collect():
