@@ -166,7 +166,8 @@ def jaccard_components(documents: DataFrame, width: int = 5, percent: int = 80)
     needed = F.ceil(F.col("n") * percent / 100)
     first = F.size("keys") - needed + 1
     prefix = space.put(
-        ordered.where(first > 0).select("signature", "n", F.explode(F.slice("keys", F.lit(1), first.cast("int"))).alias("key"))
+        ordered.where(first > 0).select("signature", "n", F.size("keys").alias("size"), F.posexplode(F.slice("keys", F.lit(1), first.cast("int"))).alias("at", "key"))
+        .select("signature", "n", "key", (F.col("size") - F.col("at")).alias("left"))
     )
     cuts = ordered.select(F.explode("keys").alias("key")).approxQuantile("key", [i / FRAGMENTS for i in range(1, FRAGMENTS)], 0.01)
     edges = [-1, *sorted({int(c) for c in cuts}), 2**63 - 1]
@@ -196,7 +197,7 @@ def jaccard_components(documents: DataFrame, width: int = 5, percent: int = 80)
     # largest component meet those of other components.
     member = space.put(
         prefix.join(hubs.select("key"), "key").join(joined, "signature", "left")
-        .select("key", "signature", "n", F.coalesce("component", "signature").alias("component"))
+        .select("key", "signature", "n", "left", F.coalesce("component", "signature").alias("component"))
     )
     largest = (
         member.groupBy("key", "component").agg(F.count(F.lit(1)).alias("members"))
@@ -205,10 +206,13 @@ def jaccard_components(documents: DataFrame, width: int = 5, percent: int = 80)
     )
     outside = member.join(largest, "key").where("component != largest")
     x, y = outside.alias("x"), member.alias("y")
+    # At the first key that two sets share, all they share is still to come.
+    most = F.least("x.left", "y.left")
+    enough = most * 100 >= (F.col("x.n") + F.col("y.n") - most) * percent
     rest = (
         x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component"))
                & ((F.col("y.component") == F.col("x.largest")) | (F.col("x.signature") < F.col("y.signature")))
-               & alike(F.col("x.n"), F.col("y.n")))
+               & enough)
         .select(F.least("x.signature", "y.signature").alias("a"), F.greatest("x.signature", "y.signature").alias("b"))
         .distinct()
     )
