@@ -14,6 +14,9 @@ Three things keep a corpus with large groups of copies affordable:
   Only pairs that those links leave in different components follow. Every
   pair above the threshold ends up in one component, and no group is
   expanded into all its pairs.
+- Each set carries a parity sketch. Two sketches differ in no more bits than
+  the sets differ in shingles, so most pairs below the threshold are ruled
+  out while they are matched, before their shingles are read.
 """
 
 from __future__ import annotations
@@ -31,6 +34,9 @@ from costlens.operators.components import component_of
 
 # Fragments that the global shingle order is cut into.
 FRAGMENTS = 4
+# 64-bit words of a parity sketch: 1024 bits tell sets of up to about a
+# thousand shingles apart; larger ones are more often left to the full count.
+SKETCH_WORDS = 16
 
 
 def _sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -48,9 +54,16 @@ def _sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
                 yield words[:0]
 
 
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """One bit per bucket of shingle hashes: whether it holds an odd number."""
+    buckets = (shingles % np.uint64(64 * SKETCH_WORDS)).astype(np.int64)
+    odd = np.bincount(buckets, minlength=64 * SKETCH_WORDS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def shingle_sets(documents: DataFrame, width: int = 5, part: float = 1.0) -> DataFrame:
-    """doc_id, n_shingles, signature, shingles: each text's set of distinct
-    ``width``-word shingles as 64-bit hashes.
+    """doc_id, n_shingles, signature, parity, shingles: each text's set of
+    distinct ``width``-word shingles as 64-bit hashes, and its parity sketch.
 
     A text with fewer words is one shingle; one without words has none and a
     null signature. Equal sets have equal signatures. ``part`` keeps only the
@@ -60,21 +73,25 @@ def shingle_sets(documents: DataFrame, width: int = 5, part: float = 1.0) -> Dat
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, signs, kept = [], [], []
+            sizes, signs, parity, kept = [], [], [], []
             for s in _sets(batch.column(1), width):
                 sizes.append(len(s))
                 signs.append(int(signed(mix(s ^ np.uint64(len(s)))).sum()) if len(s) else None)
+                parity.append(_parity(s))
                 kept.append(s[: np.searchsorted(s, below, "right")])
             ends = np.cumsum([0, *map(len, kept)])
+            sketches = np.concatenate(parity) if parity else np.zeros(0, np.int64)
+            sketch_ends = np.arange(len(parity) + 1) * SKETCH_WORDS
             values = signed(np.concatenate(kept)) if kept else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(signs, pa.int64()),
+                 pa.ListArray.from_arrays(pa.array(sketch_ends, pa.int32()), pa.array(sketches)),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))],
-                ["doc_id", "n_shingles", "signature", "shingles"],
+                ["doc_id", "n_shingles", "signature", "parity", "shingles"],
             )
 
     docs = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, signature long, shingles array<long>")
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, signature long, parity array<long>, shingles array<long>")
 
 
 def _candidates_of(classes: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
@@ -101,13 +118,13 @@ def _candidates_of(classes: DataFrame, documents: DataFrame, width: int, percent
 
 
 def _in_global_order(candidates: DataFrame, documents: DataFrame, width: int, space: Workspace) -> DataFrame:
-    """signature, n, keys: each candidate's shingles that others have too, in
-    the global order. A key holds the shingle's frequency in its upper 16
+    """signature, n, parity, keys: each candidate's shingles that others have
+    too, in the global order. A key holds the shingle's frequency in its upper 16
     bits and 47 bits of its hash below them."""
     texts = documents.select("doc_id", "text").join(
         candidates.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi"
     )
-    sets = space.put(shingle_sets(texts, width).select("signature", "shingles"))
+    sets = space.put(shingle_sets(texts, width).select("signature", "parity", "shingles"))
     shingle = sets.select("signature", F.explode("shingles").alias("shingle"))
     shared = shingle.groupBy("shingle").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
     key = F.shiftleft(F.least("df", F.lit(32767)), 47).bitwiseOR(F.shiftrightunsigned("shingle", 17))
@@ -116,6 +133,7 @@ def _in_global_order(candidates: DataFrame, documents: DataFrame, width: int, sp
         .groupBy("signature")
         .agg(F.array_sort(F.array_distinct(F.collect_list(key))).alias("keys"))
         .join(candidates.select("signature", "n"), "signature")
+        .join(sets.select("signature", "parity"), "signature")
     )
 
 
@@ -124,6 +142,13 @@ def _between(keys: str, low: int, high: int) -> Column:
     return F.filter(keys, lambda k: (k > low) & (k <= high))
 
 
+def _may_be_similar(x: str, y: str, percent: int) -> Column:
+    """False only for rows ``x`` and ``y`` whose parity sketches differ in more
+    bits than sets above the threshold differ in shingles."""
+    bits = [F.bit_count(F.col(f"{x}.parity")[i].bitwiseXOR(F.col(f"{y}.parity")[i])) for i in range(SKETCH_WORDS)]
+    return sum(bits[1:], bits[0]) * (100 + percent) <= (F.col(f"{x}.n") + F.col(f"{y}.n")) * (100 - percent)
+
+
 def _verified(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar: overlaps are counted in each
     fragment of the global order and summed per pair."""
@@ -152,7 +177,7 @@ def jaccard_components(documents: DataFrame, width: int = 5, percent: int = 80)
     """
     space = Workspace(documents.sparkSession, "similarity-join")
     docs = documents.where("doc_id is not null")
-    sets = space.put(shingle_sets(documents, width, part=0).drop("shingles"))
+    sets = space.put(shingle_sets(documents, width, part=0).drop("parity", "shingles"))
     classes = space.put(
         sets.where("signature is not null and doc_id is not null")
         .groupBy("signature")
@@ -197,7 +222,8 @@ def jaccard_components(documents: DataFrame, width: int = 5, percent: int = 80)
     # largest component meet those of other components.
     member = space.put(
         prefix.join(hubs.select("key"), "key").join(joined, "signature", "left")
-        .select("key", "signature", "n", "left", F.coalesce("component", "signature").alias("component"))
+        .join(ordered.select("signature", "parity"), "signature")
+        .select("key", "signature", "n", "left", "parity", F.coalesce("component", "signature").alias("component"))
     )
     largest = (
         member.groupBy("key", "component").agg(F.count(F.lit(1)).alias("members"))
@@ -212,7 +238,7 @@ def jaccard_components(documents: DataFrame, width: int = 5, percent: int = 80)
     rest = (
         x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component"))
                & ((F.col("y.component") == F.col("x.largest")) | (F.col("x.signature") < F.col("y.signature")))
-               & enough)
+               & enough & _may_be_similar("x", "y", percent))
         .select(F.least("x.signature", "y.signature").alias("a"), F.greatest("x.signature", "y.signature").alias("b"))
         .distinct()
     )

@@ -56,7 +56,8 @@ def words(text: str | None) -> list[bytes]:
     return re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
 
 
-def test_jaccard_components(docs, texts):
+def brute_force_groups(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]:
+    """Shingle count and smallest linked id of each text, from all pairs."""
     sets = {i: {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if (w := words(t)) else set() for i, t in texts.items()}
     component = {i: i for i in texts}
     for a in sorted(sets):
@@ -64,9 +65,28 @@ def test_jaccard_components(docs, texts):
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                 low, high = sorted((component[a], component[b]))
                 component = {i: low if c == high else c for i, c in component.items()}
-    found = {r[0]: (r[1], r[2]) for r in similarity_join.jaccard_components(docs).collect()}
-    assert found == {i: (len(sets[i]), component[i]) for i in texts}
-    assert component[2] == component[3] == 1 and component[8] == 7
+    return {i: (len(sets[i]), component[i]) for i in texts}
+
+
+def test_jaccard_components(docs, texts):
+    expected = brute_force_groups(texts)
+    assert {r[0]: (r[1], r[2]) for r in similarity_join.jaccard_components(docs).collect()} == expected
+    assert expected[2][1] == expected[3][1] == 1 and expected[8][1] == 7
+
+
+def test_jaccard_components_of_a_group_around_the_threshold(spark):
+    """Edited copies of one text (made up), of which only some pairs link."""
+    r, base = random.Random(8), prose(9, 150)
+    edited = {}
+    for i in range(120):
+        copy = base.copy()
+        for at in r.sample(range(150), r.randint(0, 9)):
+            copy[at] = r.choice(base)
+        edited[i] = " ".join(copy)
+    expected = brute_force_groups(edited)
+    table = spark.createDataFrame(list(edited.items()), "doc_id long, text string").repartition(3)
+    assert {r[0]: (r[1], r[2]) for r in similarity_join.jaccard_components(table).collect()} == expected
+    assert 10 < len({c for _, c in expected.values()}) < 110
 
 
 def test_remove_repeated(docs, texts):
