@@ -10,7 +10,9 @@ Three things keep a corpus with large groups of copies affordable:
 - A document with a partner shares most of its shingles. Counting the
   documents of a third of all shingle hashes is enough to set aside those
   that have too many shingles of their own; only the rest is compared.
-- Within a group of near copies, each class is first compared with one hub.
+- Within a group of near copies, each class is first compared with one hub:
+  the class whose shingles are the most frequent, as the least edited copy is
+  similar to more of the others than any edited one.
   Only pairs that those links leave in different components follow. Every
   pair above the threshold ends up in one component, and no group is
   expanded into all its pairs.
@@ -118,9 +120,10 @@ def _candidates_of(classes: DataFrame, documents: DataFrame, width: int, percent
 
 
 def _in_global_order(candidates: DataFrame, documents: DataFrame, width: int, space: Workspace) -> DataFrame:
-    """signature, n, parity, keys: each candidate's shingles that others have
+    """signature, n, parity, centrality, keys: each candidate's shingles that others have
     too, in the global order. A key holds the shingle's frequency in its upper 16
-    bits and 47 bits of its hash below them."""
+    bits and 47 bits of its hash below them. Centrality is the mean frequency of
+    the set's shingles."""
     texts = documents.select("doc_id", "text").join(
         candidates.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi"
     )
@@ -131,8 +134,9 @@ def _in_global_order(candidates: DataFrame, documents: DataFrame, width: int, sp
     return (
         shingle.join(shared, "shingle")
         .groupBy("signature")
-        .agg(F.array_sort(F.array_distinct(F.collect_list(key))).alias("keys"))
+        .agg(F.array_sort(F.array_distinct(F.collect_list(key))).alias("keys"), F.sum("df").alias("frequency"))
         .join(candidates.select("signature", "n"), "signature")
+        .withColumn("centrality", F.col("frequency") / F.col("n"))
         .join(sets.select("signature", "parity"), "signature")
     )
 
@@ -191,8 +195,8 @@ def jaccard_components(documents: DataFrame, width: int = 5, percent: int = 80)
     needed = F.ceil(F.col("n") * percent / 100)
     first = F.size("keys") - needed + 1
     prefix = space.put(
-        ordered.where(first > 0).select("signature", "n", F.size("keys").alias("size"), F.posexplode(F.slice("keys", F.lit(1), first.cast("int"))).alias("at", "key"))
-        .select("signature", "n", "key", (F.col("size") - F.col("at")).alias("left"))
+        ordered.where(first > 0).select("signature", "n", "centrality", F.size("keys").alias("size"), F.posexplode(F.slice("keys", F.lit(1), first.cast("int"))).alias("at", "key"))
+        .select("signature", "n", "centrality", "key", (F.col("size") - F.col("at")).alias("left"))
     )
     cuts = ordered.select(F.explode("keys").alias("key")).approxQuantile("key", [i / FRAGMENTS for i in range(1, FRAGMENTS)], 0.01)
     edges = [-1, *sorted({int(c) for c in cuts}), 2**63 - 1]
@@ -207,7 +211,7 @@ def jaccard_components(documents: DataFrame, width: int = 5, percent: int = 80)
         ).alias("piece"),
     ).select("signature", "n", "piece.*")
 
-    hubs = prefix.groupBy("key").agg(F.min(F.struct("signature", "n")).alias("hub"), F.count(F.lit(1)).alias("members")).where("members > 1")
+    hubs = prefix.groupBy("key").agg(F.max(F.struct("centrality", "signature", "n")).alias("hub"), F.count(F.lit(1)).alias("members")).where("members > 1")
     alike = lambda n, m: F.least(n, m) * 100 >= F.greatest(n, m) * percent
     stars = (
         prefix.join(hubs, "key")
