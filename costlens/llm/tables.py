@@ -30,11 +30,15 @@ class Workspace:
         df.write.parquet(path)
         table = self._spark.read.schema(df.schema).parquet(path)
         self._paths[id(table)] = (table, path)
-        # Spark deletes the shuffle files of finished steps when its driver
-        # collects garbage, which a driver with little to do puts off.
+        self.release()
+        return table
+
+    def release(self) -> None:
+        """Have the shuffle files of finished steps deleted. Spark does so when
+        its driver collects garbage, which a driver with little to do puts off;
+        those of the latest job stay until another one has run."""
         gc.collect()
         self._spark._jvm.System.gc()
-        return table
 
     def drop(self, *tables: DataFrame) -> None:
         for table in tables:

@@ -112,6 +112,39 @@ def test_language_model(docs, texts):
             assert r["score"] > r["base_score"]
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 24, 1 << 10])
+def test_language_model_remembers_two_words(docs, texts, monkeypatch, block_bytes):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", block_bytes)
+    runs = lambda t, n: [tuple(t[i : i + n]) for i in range(len(t) - n + 1)]
+    tokens = {i: ["start", *words(t), None] for i, t in texts.items()}
+    seen = {n: Counter(g for i, t in tokens.items() if i != 2 for g in runs(t, n)) for n in (1, 2, 3)}
+    arcs = {n: Counter(g[:-1] for g in seen[n]) for n in (2, 3)}
+    once, twice = ({n: sum(c == k for c in seen[n].values()) for n in (2, 3)} for k in (1, 2))
+    less = {n: (once[n] + 0.5) / (once[n] + 2 * twice[n] + 1) for n in (2, 3)}
+    total, types = sum(seen[1].values()) - seen[1]["start",], len(seen[1]) - 1
+
+    def chance(run):
+        if len(run) == 1:
+            return (seen[1][run] + 0.5) / (total + 0.5 * (types + 1))
+        n, state = len(run), run[:-1]
+        if not seen[n - 1][state]:
+            return chance(run[1:])
+        return (max(seen[n][run] - less[n], 0) + less[n] * arcs[n][state] * chance(run[1:])) / seen[n - 1][state]
+
+    for r in language_model.score_texts(docs, F.col("doc_id") != 2).collect():
+        own = tokens[r["doc_id"]]
+        assert r["score"] == pytest.approx(sum(log10(chance(tuple(own[max(0, i - 2) : i + 1]))) for i in range(1, len(own))))
+
+
+def test_language_model_trusts_what_it_saw_often(spark):
+    last_word = []
+    for copies in (2, 50):
+        rows = [(i, f"red green {w}") for i, w in enumerate(["blue"] * copies + prose(31, 5))]
+        scores = {r["doc_id"]: r["score"] for r in language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.lit(True)).collect()}
+        last_word.append(scores[0])
+    assert last_word[1] > last_word[0] and last_word[1] > log10(0.8)
+
+
 def test_mix_sources(docs, texts):
     rows = mixing.taken_words(docs).toPandas()
     assert len(rows) == len(texts) and (rows["taken"] <= 3 * rows["size"]).all()
