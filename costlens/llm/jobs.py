@@ -13,10 +13,12 @@ from costlens.llm import (
     language_model,
     mixing,
     nearest,
+    packing,
     repeated_text,
     similarity_join,
     toxicity,
 )
+from costlens.llm.tokens import tokenizer_file
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,3 +107,10 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def training_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset: all
+    documents as sequences of 2048 tokens and smaller powers of two."""
+    packed = packing.pack_documents(_documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.json"))
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
