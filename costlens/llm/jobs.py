@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens.llm import (
+    alignment,
     decontamination,
     html_text,
     importance,
@@ -18,6 +19,7 @@ from costlens.llm import (
     similarity_join,
     toxicity,
 )
+from costlens.llm.tables import Workspace
 from costlens.llm.tokens import tokenizer_file
 
 
@@ -114,3 +116,22 @@ def training_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents as sequences of 2048 tokens and smaller powers of two."""
     packed = packing.pack_documents(_documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.json"))
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups_sha256: how
+    the tokens of a byte-level and of a piece tokenizer match in each text."""
+    space = Workspace(spark, "token-alignment")
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    aligned = alignment.align_documents(_documents(spark, tables_dir), *files, space=space)
+    size = lambda column: F.size(column).cast("long")
+    groups = alignment.groups_text("a", "b", "a_sizes", "b_sizes")
+    # Written out, as the counts of the whole corpus are needed before the rest.
+    stored = space.put(
+        aligned.select(
+            "doc_id", size("a").alias("n_a"), size("b").alias("n_b"), size("a_sizes").alias("n_groups"), size("links").alias("n_links"), "links",
+            F.when(F.size("a_sizes") > 0, F.sha2(groups, 256)).otherwise("").alias("groups_sha256"),
+        )
+    )
+    weighed = alignment.weigh_links(stored, alignment.count_pairs(stored))
+    return weighed.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "weight.n_best", "weight.count_sum", "groups_sha256")

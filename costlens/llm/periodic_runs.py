@@ -33,7 +33,7 @@ _SHIFT = np.array([
 ])
 
 # Pairs of places compared at once.
-GRID_POINTS = 1 << 20
+GRID_POINTS = 1 << 18
 
 RUNS = "doc_id long, n_words long, runs array<struct<start:long,length:long,period:long>>, collapsed string"
 
