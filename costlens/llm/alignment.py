@@ -13,19 +13,19 @@ from __future__ import annotations
 import pickle
 import re
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costlens.llm.tables import Workspace
 from costlens.llm.text import portions
 from costlens.llm.tokens import ByteTokens, PieceTokens, byte_tokens, piece_tokens
 
-ALIGNED = "doc_id long, a array<int>, b array<int>, a_sizes array<int>, b_sizes array<int>, links array<struct<a:int,b:int>>"
+ALIGNED = "doc_id long, n_a long, n_b long, groups string, links array<struct<a:int,b:int>>"
 # Characters of a part of a long text, and fragments that one step joins.
 PART = 1 << 16
 FAN = 16
@@ -144,21 +144,37 @@ def parts(text: str, border: re.Pattern, size: int) -> list[tuple[str, int]]:
     return out
 
 
+@lru_cache(maxsize=None)
+def _marked(ids: int) -> list[str]:
+    """Every id with a comma, with a bar and with a semicolon after it."""
+    return [f"{i}{mark}" for i in range(ids) for mark in ",|;"]
+
+
+def written(groups: Groups) -> str:
+    """The groups as text, like ``5,6|7;8|9,10``: a bar stands before the ids
+    of b and a semicolon between groups."""
+    code = np.empty(len(groups.a) + len(groups.b), np.int64)
+    a_ends, b_ends = np.cumsum(groups.a_sizes), np.cumsum(groups.b_sizes)
+    sides = (groups.a, groups.a_sizes, a_ends, b_ends - groups.b_sizes, 1), (groups.b, groups.b_sizes, b_ends, a_ends, 2)
+    for ids, sizes, ends, others, mark in sides:
+        marks = np.zeros(len(ids), np.int64)
+        marks[ends - 1] = mark
+        code[np.arange(len(ids)) + np.repeat(others, sizes)] = ids.astype(np.int64) * 3 + marks
+    texts = _marked(1 << int(code.max(initial=0) // 3).bit_length())
+    return "".join(map(texts.__getitem__, code.tolist()))[:-1]
+
+
 def _table(doc_id: pa.Array, found: list[Fragment]) -> pa.RecordBatch:
     """Rows of ALIGNED from the fragments of whole texts."""
     none = np.zeros(0, np.int32)
     groups = [_as_groups(f) if f.valid else Groups(none, none, none, none) for f in found]
-
-    def lists(arrays: list[np.ndarray]) -> tuple[pa.Array, np.ndarray]:
-        offsets = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
-        return pa.array(offsets), np.concatenate([none, *arrays]).astype(np.int32)
-
-    columns = [lists(list(x)) for x in zip(*groups)]
-    (_, a), (_, b), (offsets, a_sizes), (_, b_sizes) = columns
-    links = pa.StructArray.from_arrays([pa.array(ids[np.cumsum(sizes) - 1]) for ids, sizes in ((a, a_sizes), (b, b_sizes))], ["a", "b"])
+    a, b = (np.concatenate([none, *(ids[np.cumsum(sizes) - 1] for ids, sizes in side)]) for side in ([(g.a, g.a_sizes) for g in groups], [(g.b, g.b_sizes) for g in groups]))
+    links = pa.StructArray.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+    offsets = pa.array(np.cumsum([0, *(len(g.a_sizes) for g in groups)]), pa.int32())
+    sizes = (pa.array([len(x) for x in ids], pa.int64()) for ids in ([g.a for g in groups], [g.b for g in groups]))
     return pa.RecordBatch.from_arrays(
-        [doc_id, *(pa.ListArray.from_arrays(o, pa.array(x)) for o, x in columns), pa.ListArray.from_arrays(offsets, links)],
-        ["doc_id", "a", "b", "a_sizes", "b_sizes", "links"],
+        [doc_id, *sizes, pa.array([written(g) for g in groups], pa.string()), pa.ListArray.from_arrays(offsets, links)],
+        ["doc_id", "n_a", "n_b", "groups", "links"],
     )
 
 
@@ -204,13 +220,13 @@ def _align_long(documents: DataFrame, byte_path: str, piece_path: str, size: int
 
 
 def align_documents(documents: DataFrame, byte_path: str, piece_path: str, part: int = PART, space: Workspace | None = None) -> DataFrame:
-    """doc_id, a, b, a_sizes, b_sizes, links: the tokens of each text in groups.
+    """doc_id, n_a, n_b, groups, links: the tokens of each text in groups.
 
     ``byte_path`` and ``piece_path`` are the files of a byte-level BPE (a) and
-    of a sentencepiece model (b); both read the text after a space. ``a`` and
-    ``b`` hold the ids in order, ``a_sizes`` and ``b_sizes`` how many of them
-    each group has, and ``links`` the two tokens that end together, which are
-    the last of each group.
+    of a sentencepiece model (b); both read the text after a space. ``n_a`` and
+    ``n_b`` count their tokens, ``groups`` lists the ids as ``written`` does,
+    and ``links`` holds the two tokens that end together, which are the last
+    of each group.
 
     One row returns per input row, in no order, also where doc_id is null or
     repeated. Null and empty texts have no tokens; nor has a text that one of
@@ -231,32 +247,6 @@ def align_documents(documents: DataFrame, byte_path: str, piece_path: str, part:
     return documents.where(~is_long).mapInArrow(whole, ALIGNED).unionByName(_align_long(documents.where(is_long), byte_path, piece_path, part, space))
 
 
-def groups_text(a: str, b: str, a_sizes: str, b_sizes: str) -> Column:
-    """The groups as text: ids with commas, a bar before those of b, and a
-    semicolon between groups, like ``5,6|7;8|9,10``."""
-    marks: list[str] = []
-
-    @F.arrow_udf("string")
-    def written(a: pa.Array, b: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array) -> pa.Array:
-        if not marks:
-            marks.extend(f"{i}{mark}" for i in range(1 << 16) for mark in ",|;")
-        out = []
-        for row in range(len(a)):
-            ids = [np.asarray(x[row].values) for x in (a, b)]
-            sizes = [np.asarray(x[row].values).astype(np.int64) for x in (a_sizes, b_sizes)]
-            code = np.empty(len(ids[0]) + len(ids[1]), np.int64)
-            ends = [np.cumsum(n) for n in sizes]
-            before = [ends[1] - sizes[1], ends[0]]  # tokens of the other side that come first
-            for k in (0, 1):
-                mark = np.zeros(len(ids[k]), np.int64)
-                mark[ends[k] - 1] = k + 1
-                code[np.arange(len(ids[k])) + np.repeat(before[k], sizes[k])] = ids[k] * 3 + mark
-            out.append("".join(map(marks.__getitem__, code.tolist()))[:-1])
-        return pa.array(out, pa.string())
-
-    return written(a, b, a_sizes, b_sizes)
-
-
 def count_pairs(links: DataFrame) -> DataFrame:
     """a, b, n, best: how often each pair of tokens is linked in a table with a
     column ``links``, and whether no other pair with that b is more frequent.

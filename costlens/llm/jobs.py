@@ -124,14 +124,9 @@ def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     space = Workspace(spark, "token-alignment")
     files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
     aligned = alignment.align_documents(_documents(spark, tables_dir), *files, space=space)
-    size = lambda column: F.size(column).cast("long")
-    groups = alignment.groups_text("a", "b", "a_sizes", "b_sizes")
+    n_groups = F.size("links").cast("long")
+    digest = F.when(n_groups > 0, F.sha2("groups", 256)).otherwise("")
     # Written out, as the counts of the whole corpus are needed before the rest.
-    stored = space.put(
-        aligned.select(
-            "doc_id", size("a").alias("n_a"), size("b").alias("n_b"), size("a_sizes").alias("n_groups"), size("links").alias("n_links"), "links",
-            F.when(F.size("a_sizes") > 0, F.sha2(groups, 256)).otherwise("").alias("groups_sha256"),
-        )
-    )
+    stored = space.put(aligned.select("doc_id", "n_a", "n_b", n_groups.alias("n_groups"), "links", digest.alias("groups_sha256")))
     weighed = alignment.weigh_links(stored, alignment.count_pairs(stored))
-    return weighed.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "weight.n_best", "weight.count_sum", "groups_sha256")
+    return weighed.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "weight.n_best", "weight.count_sum", "groups_sha256")

@@ -52,7 +52,7 @@ def made_up_texts() -> list[str | None]:
     return [None, "", " ", "a", " a ", "a▁b", "\n", "no_space" * 100, *texts, "one two  three\n" * 3000, "日本" * 3000 + " x y  z " * 100]
 
 
-def as_lists(groups: alignment.Groups | dict) -> list[tuple[list[int], list[int]]]:
+def as_lists(groups: alignment.Groups) -> list[tuple[list[int], list[int]]]:
     a, b, a_sizes, b_sizes = (list(x) for x in groups)
     assert (len(a), len(b)) == (sum(a_sizes), sum(b_sizes))
     a, b = iter(a), iter(b)
@@ -87,15 +87,14 @@ def test_aligned_documents_and_counts(spark, files):
     expected = {i: plain_groups(files, t) for i, t, _ in rows}
     counts = Counter((a[-1], b[-1]) for groups in expected.values() for a, b in groups)
     most = {b: max(n for (_, other), n in counts.items() if other == b) for _, b in counts}
-    text = alignment.groups_text("a", "b", "a_sizes", "b_sizes").alias("text")
-    found = alignment.weigh_links(aligned.select("*", text), alignment.count_pairs(aligned)).collect()
+    found = alignment.weigh_links(aligned, alignment.count_pairs(aligned)).collect()
     assert len(found) == len(rows)
     for r in found:
         groups = expected[r["doc_id"]]
-        assert as_lists((r["a"], r["b"], r["a_sizes"], r["b_sizes"])) == groups
+        assert (r["n_a"], r["n_b"]) == tuple(sum(len(g[side]) for g in groups) for side in (0, 1))
         links = [(a[-1], b[-1]) for a, b in groups]
         assert [tuple(x) for x in r["links"]] == links
-        assert r["text"] == ";".join("|".join(",".join(map(str, x)) for x in g) for g in groups)
+        assert r["groups"] == ";".join("|".join(",".join(map(str, x)) for x in g) for g in groups)
         assert r["weight"]["count_sum"] == sum(counts[x] for x in links)
         assert r["weight"]["n_best"] == sum(counts[x] == most[x[1]] for x in links)
 
