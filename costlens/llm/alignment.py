@@ -117,8 +117,8 @@ def _tokens(tokenizer: ByteTokens | PieceTokens, text: str, start: int) -> tuple
     if not text:
         return Tokens(np.zeros(0, np.int32), np.zeros(0, np.int64)), True
     ids = tokenizer.encode(text if isinstance(tokenizer, ByteTokens) else text[1:]).astype(np.int32)
-    found = [tokenizer.token[i] for i in ids.tolist()]
-    return Tokens(ids, start + np.cumsum([len(t) for t in found], dtype=np.int64)), b"".join(found) == text.encode()
+    same = b"".join(map(tokenizer.token.__getitem__, ids.tolist())) == text.encode()
+    return Tokens(ids, start + np.cumsum(tokenizer.length[ids])), same
 
 
 def part_fragment(byte_path: str, piece_path: str, a: str, a_start: int, b: str, b_start: int) -> Fragment:
@@ -270,8 +270,7 @@ def weigh_links(links: DataFrame, counts: DataFrame, name: str = "weight") -> Da
     order = np.argsort(key)
     shared = links.sparkSession.sparkContext.broadcast((key[order], table.column("n").to_numpy()[order], table.column("best").to_numpy()[order]))
 
-    @F.arrow_udf("struct<n_best:long,count_sum:long>")
-    def weight(column: pa.Array) -> pa.Array:
+    def weights(column: pa.ListArray) -> pa.Array:
         keys, n, best = shared.value
         pairs = column.flatten()
         at = np.searchsorted(keys, pairs.field("a").to_numpy().astype(np.int64) << 32 | pairs.field("b").to_numpy())
@@ -279,4 +278,8 @@ def weigh_links(links: DataFrame, counts: DataFrame, name: str = "weight") -> Da
         sums = [np.append(0, np.cumsum(x[at], dtype=np.int64)) for x in (best, n)]
         return pa.StructArray.from_arrays([pa.array(s[offsets[1:]] - s[offsets[:-1]]) for s in sums], ["n_best", "count_sum"])
 
+    @F.arrow_udf("struct<n_best:long,count_sum:long>")
+    def weight(column: pa.Array) -> pa.Array:
+        return pa.concat_arrays([weights(column.slice(i, 256)) for i in range(0, max(1, len(column)), 256)])
+
     return links.withColumn(name, weight("links"))

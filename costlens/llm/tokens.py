@@ -35,7 +35,7 @@ def _byte_alphabet() -> dict[str, int]:
 
 class ByteTokens:
     """Byte-level BPE from a ``tokenizers`` JSON file. ``token`` lists the
-    bytes of each id."""
+    bytes of each id, ``length`` their number."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
@@ -51,6 +51,7 @@ class ByteTokens:
         self.token = [b""] * (max(vocabulary.values()) + 1)
         for token, i in ranks.items():
             self.token[i] = token
+        self.length = np.array([len(t) for t in self.token])
         self._encoding = tiktoken.Encoding(path, pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
 
         self._path = path
@@ -70,6 +71,7 @@ class PieceTokens:
     def __init__(self, path: str):
         self._model = sentencepiece.SentencePieceProcessor(model_file=path)
         self.token = [self._bytes(i) for i in range(self._model.vocab_size())]
+        self.length = np.array([len(t) for t in self.token])
 
     def _bytes(self, i: int) -> bytes:
         piece = self._model.id_to_piece(i)
