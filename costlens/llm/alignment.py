@@ -200,23 +200,25 @@ def _align_long(documents: DataFrame, byte_path: str, piece_path: str, size: int
                 found = part_fragment(byte_path, piece_path, *(batch.column(c)[i].as_py() for c in ("a", "a_start", "b", "b_start")))
                 yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(i, 1) for c in ("row", "doc_id", "part")), pa.array([pickle.dumps(found)], pa.binary())], ["row", "doc_id", "part", "fragment"])
 
-    def join_neighbours(table: pa.Table) -> pa.Table:
+    def join_neighbours(table: pa.Table) -> tuple[pa.Table, Fragment]:
         table = table.sort_by("part")
-        found = reduce(join, (pickle.loads(f.as_py()) for f in table.column("fragment")))
-        return table.slice(0, 1).select(["row", "doc_id"]).append_column("part", pa.array([table.column("part")[0].as_py() // FAN], pa.int32())).append_column("fragment", pa.array([pickle.dumps(found)], pa.binary()))
+        return table.slice(0, 1), reduce(join, (pickle.loads(f.as_py()) for f in table.column("fragment")))
+
+    def one_level(table: pa.Table) -> pa.Table:
+        first, found = join_neighbours(table)
+        number = first.column("part")[0].as_py() // FAN
+        return first.select(["row", "doc_id"]).append_column("part", pa.array([number], pa.int32())).append_column("fragment", pa.array([pickle.dumps(found)], pa.binary()))
+
+    def last_level(table: pa.Table) -> pa.Table:
+        first, found = join_neighbours(table)
+        return pa.Table.from_batches([_table(first.column("doc_id").combine_chunks(), [found])])
 
     schema = "row long, doc_id long, part int, fragment binary"
     fragments = pieces.repartition("row", "part").mapInArrow(tokenise, schema)
-    while count > 1:
-        fragments = fragments.groupBy("row", F.floor(F.col("part") / FAN)).applyInArrow(join_neighbours, schema)
+    while count > FAN:
+        fragments = fragments.groupBy("row", F.floor(F.col("part") / FAN)).applyInArrow(one_level, schema)
         count = -(-count // FAN)
-
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(len(batch)):
-                yield _table(batch.column("doc_id").slice(i, 1), [pickle.loads(batch.column("fragment")[i].as_py())])
-
-    return fragments.mapInArrow(finish, ALIGNED)
+    return fragments.groupBy("row").applyInArrow(last_level, ALIGNED)
 
 
 def align_documents(documents: DataFrame, byte_path: str, piece_path: str, part: int = PART, space: Workspace | None = None) -> DataFrame:
@@ -261,25 +263,12 @@ def count_pairs(links: DataFrame) -> DataFrame:
     return counts.join(most, "b").select("a", "b", "n", (F.col("n") == F.col("most")).alias("best"))
 
 
-def weigh_links(links: DataFrame, counts: DataFrame, name: str = "weight") -> DataFrame:
-    """The table with a column ``name``: n_best, the links whose pair is the
-    best of its b, and count_sum, the sum of how often each link's pair
-    occurs. ``counts`` comes from ``count_pairs`` over the same links."""
-    table = counts.toArrow()
-    key = table.column("a").to_numpy().astype(np.int64) << 32 | table.column("b").to_numpy()
-    order = np.argsort(key)
-    shared = links.sparkSession.sparkContext.broadcast((key[order], table.column("n").to_numpy()[order], table.column("best").to_numpy()[order]))
-
-    def weights(column: pa.ListArray) -> pa.Array:
-        keys, n, best = shared.value
-        pairs = column.flatten()
-        at = np.searchsorted(keys, pairs.field("a").to_numpy().astype(np.int64) << 32 | pairs.field("b").to_numpy())
-        offsets = np.cumsum(np.append(0, column.value_lengths().to_numpy()))
-        sums = [np.append(0, np.cumsum(x[at], dtype=np.int64)) for x in (best, n)]
-        return pa.StructArray.from_arrays([pa.array(s[offsets[1:]] - s[offsets[:-1]]) for s in sums], ["n_best", "count_sum"])
-
-    @F.arrow_udf("struct<n_best:long,count_sum:long>")
-    def weight(column: pa.Array) -> pa.Array:
-        return pa.concat_arrays([weights(column.slice(i, 256)) for i in range(0, max(1, len(column)), 256)])
-
-    return links.withColumn(name, weight("links"))
+def weigh_links(links: DataFrame, counts: DataFrame, key: str) -> DataFrame:
+    """key, n_best, count_sum of each row of a table with a column ``links``:
+    how many links have the best pair of their b, and the sum of how often
+    each link's pair occurs. ``key`` names a column without repeats; rows
+    without links are left out. ``counts`` comes from ``count_pairs`` over the
+    same links, which bounds what is broadcast here."""
+    pairs = links.select(key, F.explode("links").alias("link")).select(key, "link.a", "link.b")
+    weights = F.sum(F.col("best").cast("long")).alias("n_best"), F.sum("n").alias("count_sum")
+    return pairs.join(F.broadcast(counts), ["a", "b"]).groupBy(key).agg(*weights)

@@ -127,6 +127,8 @@ def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     n_groups = F.size("links").cast("long")
     digest = F.when(n_groups > 0, F.sha2("groups", 256)).otherwise("")
     # Written out, as the counts of the whole corpus are needed before the rest.
-    stored = space.put(aligned.select("doc_id", "n_a", "n_b", n_groups.alias("n_groups"), "links", digest.alias("groups_sha256")))
-    weighed = alignment.weigh_links(stored, alignment.count_pairs(stored))
-    return weighed.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "weight.n_best", "weight.count_sum", "groups_sha256")
+    columns = F.monotonically_increasing_id().alias("row"), "doc_id", "n_a", "n_b", n_groups.alias("n_groups"), "links", digest.alias("groups_sha256")
+    stored = space.put(aligned.select(*columns))
+    weights = alignment.weigh_links(stored, alignment.count_pairs(stored), "row")
+    weighed = stored.drop("links").join(weights, "row", "left").fillna(0, ["n_best", "count_sum"])
+    return weighed.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256")

@@ -12,6 +12,7 @@ from itertools import islice
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from costlens.llm import alignment, jobs
 from costlens.llm.tokens import byte_tokens, piece_tokens, tokenizer_file
@@ -87,7 +88,9 @@ def test_aligned_documents_and_counts(spark, files):
     expected = {i: plain_groups(files, t) for i, t, _ in rows}
     counts = Counter((a[-1], b[-1]) for groups in expected.values() for a, b in groups)
     most = {b: max(n for (_, other), n in counts.items() if other == b) for _, b in counts}
-    found = alignment.weigh_links(aligned, alignment.count_pairs(aligned)).collect()
+    keyed = aligned.withColumn("key", F.xxhash64("doc_id", "groups")).dropDuplicates(["doc_id"])
+    weights = {r["key"]: r for r in alignment.weigh_links(keyed, alignment.count_pairs(aligned), "key").collect()}
+    found = keyed.collect()
     assert len(found) == len(rows)
     for r in found:
         groups = expected[r["doc_id"]]
@@ -95,8 +98,9 @@ def test_aligned_documents_and_counts(spark, files):
         links = [(a[-1], b[-1]) for a, b in groups]
         assert [tuple(x) for x in r["links"]] == links
         assert r["groups"] == ";".join("|".join(",".join(map(str, x)) for x in g) for g in groups)
-        assert r["weight"]["count_sum"] == sum(counts[x] for x in links)
-        assert r["weight"]["n_best"] == sum(counts[x] == most[x[1]] for x in links)
+        if links:
+            assert weights[r["key"]]["count_sum"] == sum(counts[x] for x in links)
+            assert weights[r["key"]]["n_best"] == sum(counts[x] == most[x[1]] for x in links)
 
 
 def test_job_over_a_table(spark, files):
@@ -104,13 +108,21 @@ def test_job_over_a_table(spark, files):
     found = jobs.aligned_tokens(spark, tables).collect()
     texts = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{tables}/documents.parquet").collect()}
     assert len(found) == len(texts)
+    expected = {i: plain_groups(files, t) for i, t in texts.items()}
+    counts = Counter((a[-1], b[-1]) for groups in expected.values() for a, b in groups)
+    most = {b: 0 for _, b in counts}
+    for (_, b), n in counts.items():
+        most[b] = max(most[b], n)
     for r in found:
-        groups = plain_groups(files, texts[r["doc_id"]])
+        groups = expected[r["doc_id"]]
         written = ";".join("|".join(",".join(map(str, x)) for x in g) for g in groups)
         assert (r["n_a"], r["n_b"], r["n_groups"]) == (sum(len(a) for a, _ in groups), sum(len(b) for _, b in groups), len(groups))
+        links = [(a[-1], b[-1]) for a, b in groups]
+        assert r["n_best"] == sum(counts[x] == most[x[1]] for x in links) and r["count_sum"] == sum(counts[x] for x in links)
         assert r["groups_sha256"] == (hashlib.sha256(written.encode()).hexdigest() if groups else "")
 
 
 def test_empty_table(spark, files):
     aligned = alignment.align_documents(spark.createDataFrame([], SCHEMA), *files)
-    assert alignment.weigh_links(aligned, alignment.count_pairs(aligned)).collect() == []
+    assert aligned.collect() == []
+    assert alignment.weigh_links(aligned, alignment.count_pairs(aligned), "doc_id").collect() == []
