@@ -76,9 +76,9 @@ class ToxicityModel:
         return out
 
 
-def train(texts: pa.Array, toxic: np.ndarray, share_toxic: float = 0.5, epochs: int = 30, rate: float = 0.5, seed: int = 7) -> ToxicityModel:
-    """Fit vectors and softmax on labelled texts with Adam, classes weighed
-    alike; ``share_toxic`` then sets the bias to how common the class is.
+def train(texts: pa.Array, toxic: np.ndarray, epochs: int = 30, rate: float = 0.5, seed: int = 7) -> ToxicityModel:
+    """Fit vectors and softmax on labelled texts with Adam. Both classes weigh
+    alike however rare one is, so that a score of one half lies between them.
     With no text of one class, every score is the other class."""
     positives = float(toxic.sum())
     if positives in (0.0, float(len(toxic))):
@@ -118,7 +118,7 @@ def train(texts: pa.Array, toxic: np.ndarray, share_toxic: float = 0.5, epochs:
     if hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
         libc.malloc_trim(0)  # thousands of small arrays: hand their memory back
     weights = np.where(common, vectors @ softmax[:-1], 0).astype(np.float64) * SHARPNESS
-    return ToxicityModel(weights, float(softmax[-1]) + float(np.log(share_toxic / (1 - share_toxic))))
+    return ToxicityModel(weights, float(softmax[-1]))
 
 
 def fit(documents: DataFrame, labels: DataFrame, rows_per_class: int = 3000) -> ToxicityModel:
@@ -134,9 +134,7 @@ def fit(documents: DataFrame, labels: DataFrame, rows_per_class: int = 3000) ->
     found = documents.select("doc_id", "text").join(F.broadcast(pick), "doc_id").select("doc_id", "text", "toxic").toArrow()
     found = found.sort_by([("doc_id", "ascending"), ("toxic", "ascending"), ("text", "ascending")]).combine_chunks()
     text = found.column("text").combine_chunks() if len(found) else pa.array([], pa.string())
-    counts = dict(labels.where("toxic in (0, 1)").groupBy("toxic").count().collect())
-    share = counts.get(1, 0) / max(1, sum(counts.values()))
-    model = train(text, found.column("toxic").to_numpy().astype(np.float64), min(max(share, 1e-3), 1 - 1e-3))
+    model = train(text, found.column("toxic").to_numpy().astype(np.float64))
     del found, text
     pa.default_memory_pool().release_unused()
     return model
