@@ -17,9 +17,8 @@ from costlens.llm.similarity_join import jaccard_components
 from costlens.llm.tables import Workspace
 from costlens.llm.toxicity import fit, score_documents
 
-# Documents at least this likely to be toxic are dropped: above one half, as a
-# clean document lost can't be won back.
-REJECT_AT = 0.7
+# Documents at least this likely to be toxic are dropped.
+REJECT_AT = 0.5
 
 
 def _free(name: str, docs: DataFrame) -> str:
