@@ -36,7 +36,8 @@ def parse_amount(c: str | Column) -> Column:
 
 
 def format_amount(c: str | Column, decimal_comma: bool = True) -> Column:
-    """Amount to text cell, with a decimal comma when asked (no grouping)."""
+    """Amount to text cell, with a decimal comma when asked (no grouping).
+    All decimals are kept but for zeros at the end."""
     col = F.col(c) if isinstance(c, str) else c
-    text = col.cast(MONEY).cast("string")
+    text = F.regexp_replace(col.cast(MONEY).cast("string"), r"\.?0*$", "")
     return F.regexp_replace(text, r"\.", ",") if decimal_comma else text

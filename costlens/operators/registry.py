@@ -20,12 +20,13 @@ MATCH_EXACT = "exact"
 MATCH_SUBSTRING = "substring"
 
 
-def distinct_env_owners(lines: DataFrame) -> DataFrame:
+def distinct_env_owners(lines: DataFrame, *within: str) -> DataFrame:
     """env, owner: every pairing of an env value with a ``used_by`` value on
-    one positive-cost line, over all history. Both labels are required."""
+    one positive-cost line, over all history. Both labels are required.
+    Columns ``within`` are kept, and pairs are distinct for each of their values."""
     pairs = positive_cost(lines).select(
-        F.explode(label_values(ENV)).alias("env"), F.col("labels")
-    ).select("env", F.explode(label_values(USED_BY)).alias("owner"))
+        *within, F.explode(label_values(ENV)).alias("env"), F.col("labels")
+    ).select(*within, "env", F.explode(label_values(USED_BY)).alias("owner"))
     return pairs.distinct()
 
 

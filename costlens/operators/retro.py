@@ -41,30 +41,38 @@ MONTH_COLUMNS = ["bpm", "pm", "cm"]
 RETRO_KEYS = ["usage_time", "env", "env_owner", "env_customer", "env_purpose", "sku", "category", "currency"]
 
 
-def attributed_lines(
-    lines: DataFrame,
-    registry: DataFrame,
-    skus: DataFrame,
-    since: date | None,
-    max_lookup_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """Positive-cost lines from ``since`` on, one row per env value, attributed.
-
-    Columns: usage_time, env, env_owner, env_customer, env_purpose, sku,
-    category, currency, cost (DECIMAL). A line with the env label twice counts twice,
-    and a registry or SKU key listed twice multiplies cost, as plain join
-    semantics say; ``registry_env_conflicts`` lists such registry keys.
-    """
+def env_costs(lines: DataFrame, since: date | None = None) -> DataFrame:
+    """partition_date, usage_time, env, sku, currency, cost (DECIMAL): positive-cost
+    lines from partition ``since`` on, one row per env value. A line with the
+    env label twice counts twice."""
     kept = lines.where(F.col("cost") > 0)
     if since is not None:
         kept = kept.where(F.col("partition_date") >= F.lit(since))
-    flat = kept.select(
+    return kept.select(
+        "partition_date",
         F.col("usage_end_time").alias("usage_time"),
         F.explode_outer(label_values(ENV)).alias("env_label"),
         F.col("sku.description").alias("sku"),
         "currency",
         money("cost").alias("cost"),
-    ).withColumn("env", F.coalesce(F.col("env_label"), F.lit(NO_ENV)))
+    ).withColumn("env", F.coalesce(F.col("env_label"), F.lit(NO_ENV))).drop("env_label")
+
+
+def daily_env_costs(lines: DataFrame) -> DataFrame:
+    """``env_costs`` summed within each partition date. Neither registry nor
+    categories go into the sums, so both may change later."""
+    keys = ["partition_date", "usage_time", "env", "sku", "currency"]
+    return env_costs(lines).groupBy(*keys).agg(F.sum("cost").alias("cost"))
+
+
+def attribute(
+    costs: DataFrame, registry: DataFrame, skus: DataFrame, max_lookup_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
+    """``env_costs``, or sums of them, with owner, customer, purpose and category.
+
+    A registry or SKU key listed twice multiplies cost, as plain join
+    semantics say; ``registry_env_conflicts`` lists such registry keys.
+    """
     envs = registry.select(
         "env",
         F.col("owner").alias("env_owner"),
@@ -72,7 +80,7 @@ def attributed_lines(
         F.col("purpose").alias("env_purpose"),
     ).where(F.col("env").isNotNull())
     cats = skus.select("sku", "category").where(F.col("sku").isNotNull())
-    joined = flat.join(lookup(envs, max_lookup_rows), "env", "left").join(
+    joined = costs.join(lookup(envs, max_lookup_rows), "env", "left").join(
         lookup(cats, max_lookup_rows), "sku", "left"
     )
     return joined.select(
@@ -88,6 +96,21 @@ def attributed_lines(
     )
 
 
+def attributed_lines(
+    lines: DataFrame,
+    registry: DataFrame,
+    skus: DataFrame,
+    since: date | None,
+    max_lookup_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Positive-cost lines from ``since`` on, one row per env value, attributed.
+
+    Columns: usage_time, env, env_owner, env_customer, env_purpose, sku,
+    category, currency, cost (DECIMAL).
+    """
+    return attribute(env_costs(lines, since), registry, skus, max_lookup_rows)
+
+
 def retro_fact(attributed: DataFrame) -> DataFrame:
     """Attributed cost summed per usage timestamp and attribution keys."""
     return attributed.groupBy(*RETRO_KEYS).agg(as_amount(F.sum("cost")).alias("cost"))
@@ -136,8 +159,12 @@ def monthly_pivot(
 
 def retro_dataset(lines: DataFrame, registry: DataFrame, skus: DataFrame, period: Period) -> DataFrame:
     """The retrospective fact for ``period`` without tax."""
-    fact = retro_fact(attributed_lines(lines, registry, skus, period.lookback_start))
-    return exclude_tax(fact)
+    return retro_facts_of(env_costs(lines, period.lookback_start), registry, skus)
+
+
+def retro_facts_of(costs: DataFrame, registry: DataFrame, skus: DataFrame) -> DataFrame:
+    """The retrospective fact without tax, from ``env_costs`` or sums of them."""
+    return exclude_tax(retro_fact(attribute(costs, registry, skus)))
 
 
 def retro_report(

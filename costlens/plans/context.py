@@ -26,24 +26,23 @@ def tables(spark: SparkSession, tables_dir: str) -> TableSet:
     return TableSet(spark, tables_dir)
 
 
-def latest_usage_period(lines: DataFrame) -> Period:
+def latest_usage_period(lines: DataFrame, days: int = 183) -> Period:
     """The most recent calendar month in which any usage started.
 
-    Lines reach the export after their usage, so a partition holds no usage
-    later than itself. The search starts at the newest partition's month and
-    goes back a month at a time until that settles the answer; old
-    partitions are not read.
+    Lines reach the export after their usage, so partitions before a day hold
+    no usage from that day on. The last ``days`` days of partitions nearly
+    always hold the answer; where they don't, twice as many are read.
     """
-    first = lines.agg(F.max("partition_date")).first()[0]
-    while first is not None:
-        first = first.replace(day=1)
-        latest = lines.where(F.col("partition_date") >= F.lit(first)).agg(F.max("usage_start_time")).select(F.date_format("max(usage_start_time)", "yyyy-MM")).first()[0]
-        earlier = lines.where(F.col("partition_date") < F.lit(first)).select("partition_date")
-        if latest is not None and (latest >= f"{first:%Y-%m}" or earlier.isEmpty()):
-            return Period.parse(latest)
-        if latest is None and earlier.isEmpty():
+    newest = lines.agg(F.max("partition_date")).first()[0]
+    while newest is not None:
+        first = newest - timedelta(days=days) if days < newest.toordinal() else None
+        recent = lines if first is None else lines.where(F.col("partition_date") >= F.lit(first))
+        latest = recent.agg(F.date_format(F.max("usage_start_time"), "yyyy-MM-dd")).first()[0]
+        if latest is not None and (first is None or latest >= first.isoformat()):
+            return Period.parse(latest[:7])
+        if first is None:
             break
-        first -= timedelta(days=1)
+        days *= 2
     raise ValueError("the billing lines hold no usage to report on")
 
 

@@ -17,6 +17,7 @@ from costlens.operators import allocation, export, history, registry, retro, sum
 from costlens.plans.context import report_period, tables
 from costlens.session import shared_dir
 from costlens.sources import reports
+from costlens.sources.by_date import by_date
 from costlens.sources.tables import BILLING_LINES, ENV_REGISTRY, SKU_CATEGORIES, input_fingerprint
 
 # Session setting naming where reports are published.
@@ -94,23 +95,27 @@ def label_coverage(spark: SparkSession, tables_dir: str, period: str | Period |
 
 
 def distinct_env_owners(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every (env, used_by) pairing seen on a positive-cost line, all history."""
-    ts = tables(spark, tables_dir)
-    return registry.distinct_env_owners(ts.line_items())
+    """Every (env, used_by) pairing seen on a positive-cost line, all history.
+
+    Pairs are stored by partition date, so a run reads only the lines of dates
+    that changed since the one before.
+    """
+    lines = tables(spark, tables_dir).line_items()
+    pairs = by_date(
+        spark, lines, reports_dir(spark), f"env-owners-{_source_key(tables_dir)}",
+        lambda dated: registry.distinct_env_owners(dated, "partition_date"),
+    )
+    return pairs.select("env", "owner").distinct()
 
 
 def new_environments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Environments seen in billing that the registry does not list, with an owner."""
-    ts = tables(spark, tables_dir)
-    return registry.new_environments(registry.distinct_env_owners(ts.line_items()), ts.env_registry())
+    """Environments seen in the export that the registry does not list, with an owner."""
+    return registry.new_environments(distinct_env_owners(spark, tables_dir), tables(spark, tables_dir).env_registry())
 
 
 def sync_env_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The registry followed by the environments it was missing."""
-    ts = tables(spark, tables_dir)
-    reg = ts.env_registry()
-    new = registry.new_environments(registry.distinct_env_owners(ts.line_items()), reg)
-    return registry.append_registry(reg, new)
+    return registry.append_registry(tables(spark, tables_dir).env_registry(), new_environments(spark, tables_dir))
 
 
 def registry_env_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -213,25 +218,28 @@ def retro_snapshot(
 ) -> DataFrame:
     """The retrospective dataset, stored once per month and input state
     (sorted by usage time, so readers of a time range skip most row groups)
-    and reused while the billing export is unchanged.
+    and reused while its inputs are unchanged.
 
     The snapshot key holds the month, the table folder and a fingerprint of
-    the billing, registry and SKU files, so a file added by a later export
-    (late lines included) or an edited registry builds a new snapshot
-    instead of serving a stale one.
+    the export, registry and SKU files, so a file added later (late lines
+    included) or an edited registry gives a new snapshot instead of a stale
+    one. A new snapshot is merged from sums kept per partition date: of the
+    lines, only dates with changed files are read again, and an edited
+    registry or category costs no reading of lines at all.
     """
     ts = tables(spark, tables_dir)
     p = report_period(spark, ts, period)
+    root, source = reports_dir(spark), _source_key(tables_dir)
+    lines, reg, skus = ts.line_items(), ts.env_registry(), ts.sku_categories()
     state = input_fingerprint(spark, [ts.path(t) for t in (BILLING_LINES, ENV_REGISTRY, SKU_CATEGORIES)])
-    return reports.read_through(
-        spark,
-        reports_dir(spark),
-        f"retro-{p.label}-{_source_key(tables_dir)}-{state}",
-        lambda: retro.retro_dataset(ts.line_items(), ts.env_registry(), ts.sku_categories(), p).orderBy(
-            "usage_time"
-        ),
-        refresh=refresh,
-    )
+
+    def merged() -> DataFrame:
+        recent = lines.where(F.col("partition_date") >= F.lit(p.lookback_start))
+        costs = by_date(spark, recent, root, f"env-costs-{source}", retro.daily_env_costs)
+        return retro.retro_facts_of(costs, reg, skus).orderBy("usage_time")
+
+    schema = retro.retro_dataset(lines, reg, skus, p).schema
+    return reports.read_through(spark, root, f"retro-{p.label}-{source}-{state}", merged, refresh, schema)
 
 
 def monthly_cost_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -312,9 +320,8 @@ def new_environments_text_match(spark: SparkSession, tables_dir: str) -> DataFra
     """As new_environments, but an environment counts as listed when its name
     occurs inside any registry cell, the way a text search over the printed
     registry finds it (so ``dev`` is hidden by ``dev2``)."""
-    ts = tables(spark, tables_dir)
     return registry.new_environments(
-        registry.distinct_env_owners(ts.line_items()), ts.env_registry(), match=registry.MATCH_SUBSTRING
+        distinct_env_owners(spark, tables_dir), tables(spark, tables_dir).env_registry(), match=registry.MATCH_SUBSTRING
     )
 
 

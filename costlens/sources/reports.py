@@ -96,16 +96,19 @@ def read_through(
     name: str,
     build: Callable[[], DataFrame],
     refresh: bool = False,
+    schema: T.StructType | None = None,
 ) -> DataFrame:
     """Reuse the newest finished snapshot of ``name``, or build and store one.
 
     Snapshots are keyed by ``name`` and by the schema of what ``build``
-    returns, so a snapshot of another shape is never served. ``refresh``
+    returns, so a snapshot of another shape is never served. ``build`` is not
+    called for a stored snapshot if that ``schema`` is given. ``refresh``
     always builds a new snapshot; older ones are kept.
     """
-    frame = build()
-    key = f"{name}-{hashlib.sha1(frame.schema.json().encode('utf-8')).hexdigest()[:10]}"
+    frame = None if schema else build()
+    schema = schema or frame.schema
+    key = f"{name}-{hashlib.sha1(schema.json().encode('utf-8')).hexdigest()[:10]}"
     current = None if refresh else latest_version(spark, root, key)
     if current is None:
-        current = publish_table(frame, root, key)
-    return spark.read.schema(frame.schema).parquet(current)
+        current = publish_table(frame or build(), root, key)
+    return spark.read.schema(schema).parquet(current)

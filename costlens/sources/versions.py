@@ -10,6 +10,7 @@ nothing a run did not make itself is ever deleted.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
@@ -38,23 +39,27 @@ def finished(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
-    """Path of the newest finished version of ``name``, or None if none exists.
-
-    Only the version folders of one table are listed, never its data files.
-    """
+def _newest_first(spark: SparkSession, root: str, name: str) -> Iterator[str]:
+    """Finished versions of ``name``. Only the version folders of one table are
+    listed, never its data files."""
     base = f"{root.rstrip('/')}/{name}"
     fs, hpath = _fs(spark, base)
-    if not fs.exists(hpath):
-        return None
-    names = sorted(
-        (st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()),
-        reverse=True,
-    )
-    for folder in names:
-        if folder.startswith("v=") and finished(spark, f"{base}/{folder}"):
-            return f"{base}/{folder}"
-    return None
+    if fs.exists(hpath):
+        folders = (st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
+        for folder in sorted(folders, reverse=True):
+            if folder.startswith("v=") and finished(spark, f"{base}/{folder}"):
+                yield folder[2:]
+
+
+def finished_versions(spark: SparkSession, root: str, name: str) -> list[str]:
+    """All finished versions of ``name``, the newest first."""
+    return list(_newest_first(spark, root, name))
+
+
+def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
+    """Path of the newest finished version of ``name``, or None if none exists."""
+    newest = next(_newest_first(spark, root, name), None)
+    return newest and version_path(root, name, newest)
 
 
 def next_sequence_version(spark: SparkSession, root: str, name: str) -> str:

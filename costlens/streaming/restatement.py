@@ -44,7 +44,7 @@ def restate_months(
     registry_path: str,
     skus_path: str,
 ) -> DataFrame:
-    """month, env_owner, cost for the given usage months, from the whole export."""
+    """month, env_owner, currency, cost for the given usage months, from the whole export."""
     earliest = min(date.fromisoformat(f"{m}-01") for m in months)
     lines = scan_line_items(spark, lines_path).where(F.col("partition_date") >= F.lit(earliest))
     attributed = attributed_lines(

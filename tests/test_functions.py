@@ -9,15 +9,15 @@ from costlens.functions.tags import env_tag, env_tag_missing, env_tag_usable, ha
 
 
 def test_amount_text_round_trip(spark):
-    df = spark.createDataFrame([(12.5,), (-0.000001,), (None,), (1234567.125,)], "v double")
+    df = spark.createDataFrame([(12.5,), (-0.000001,), (None,), (1234567.125,), (100.0,), (0.0,)], "v double")
     out = df.select(
         format_amount("v").alias("comma"),
         format_amount("v", decimal_comma=False).alias("dot"),
         parse_amount(format_amount("v")).cast("double").alias("back"),
     ).collect()
-    assert [r["comma"] for r in out] == ["12,500000", "-0,000001", None, "1234567,125000"]
-    assert [r["dot"] for r in out] == ["12.500000", "-0.000001", None, "1234567.125000"]
-    assert [r["back"] for r in out] == [12.5, -0.000001, None, 1234567.125]
+    assert [r["comma"] for r in out] == ["12,5", "-0,000001", None, "1234567,125", "100", "0"]
+    assert [r["dot"] for r in out] == ["12.5", "-0.000001", None, "1234567.125", "100", "0"]
+    assert [r["back"] for r in out] == [12.5, -0.000001, None, 1234567.125, 100.0, 0.0]
 
 
 def test_env_tag_predicates(spark):

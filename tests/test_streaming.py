@@ -66,8 +66,8 @@ def test_late_lines_restate_only_their_month(spark):
     start_history_restatement(spark, source, reg, skus, root, ckpt).awaitTermination()
     feb = latest_version(spark, root, history_name("2024-02"))
     mar = latest_version(spark, root, history_name("2024-03"))
-    assert [tuple(r) for r in spark.read.parquet(feb).collect()] == [("2024-02", "team-a", 5.0)]
-    assert [tuple(r) for r in spark.read.parquet(mar).collect()] == [("2024-03", "ops", 7.0)]
+    assert [tuple(r) for r in spark.read.parquet(feb).collect()] == [("2024-02", "team-a", "USD", 5.0)]
+    assert [tuple(r) for r in spark.read.parquet(mar).collect()] == [("2024-03", "ops", "USD", 7.0)]
 
     # A February line ingested in April: only February is restated.
     lines_df(spark, [line("2024-04-02", "2024-02-20T01:00", "Compute", "cpu", [("env", "a")], 1)]).write.mode(
@@ -76,5 +76,5 @@ def test_late_lines_restate_only_their_month(spark):
     start_history_restatement(spark, source, reg, skus, root, ckpt).awaitTermination()
     feb2 = latest_version(spark, root, history_name("2024-02"))
     assert feb2 != feb
-    assert [tuple(r) for r in spark.read.parquet(feb2).collect()] == [("2024-02", "team-a", 6.0)]
+    assert [tuple(r) for r in spark.read.parquet(feb2).collect()] == [("2024-02", "team-a", "USD", 6.0)]
     assert latest_version(spark, root, history_name("2024-03")) == mar
