@@ -20,14 +20,18 @@ MATCH_EXACT = "exact"
 MATCH_SUBSTRING = "substring"
 
 
-def distinct_env_owners(lines: DataFrame, *within: str) -> DataFrame:
+def env_owner_pairs(lines: DataFrame, *keep: str) -> DataFrame:
     """env, owner: every pairing of an env value with a ``used_by`` value on
-    one positive-cost line, over all history. Both labels are required.
-    Columns ``within`` are kept, and pairs are distinct for each of their values."""
-    pairs = positive_cost(lines).select(
-        *within, F.explode(label_values(ENV)).alias("env"), F.col("labels")
-    ).select(*within, "env", F.explode(label_values(USED_BY)).alias("owner"))
-    return pairs.distinct()
+    one positive-cost line, repeats included. Both labels are required.
+    Columns ``keep`` come first."""
+    return positive_cost(lines).select(
+        *keep, F.explode(label_values(ENV)).alias("env"), F.col("labels")
+    ).select(*keep, "env", F.explode(label_values(USED_BY)).alias("owner"))
+
+
+def distinct_env_owners(lines: DataFrame, *within: str) -> DataFrame:
+    """``env_owner_pairs`` without repeats, for each value of ``within``."""
+    return env_owner_pairs(lines, *within).distinct()
 
 
 def new_environments(

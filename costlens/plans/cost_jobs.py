@@ -19,6 +19,7 @@ from costlens.session import shared_dir
 from costlens.sources import reports
 from costlens.sources.by_date import by_date
 from costlens.sources.tables import BILLING_LINES, ENV_REGISTRY, SKU_CATEGORIES, input_fingerprint
+from costlens.streaming import totals
 
 # Session setting naming where reports are published.
 REPORTS_CONF = "spark.costlens.reports.dir"
@@ -249,6 +250,16 @@ def monthly_cost_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.monthly_cost_history(attributed)
 
 
+def streamed_cost_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As monthly_cost_history, from running totals: a run reads only the files
+    that arrived since the one before."""
+    ts = tables(spark, tables_dir)
+    root = f"{reports_dir(spark)}/streams/{_source_key(tables_dir)}"
+    totals.start_month_totals(spark, ts.path(BILLING_LINES), root, f"{root}/checkpoint").awaitTermination()
+    attributed = retro.attribute(totals.read_month_costs(spark, root), ts.env_registry(), ts.sku_categories())
+    return history.monthly_cost_history(attributed)
+
+
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spend by usage month and ingestion month, to size restatements."""
     ts = tables(spark, tables_dir)

@@ -14,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from costlens.functions.period import Period
-from costlens.operators import allocation, registry, retro
+from costlens.operators import allocation, retro
 from costlens.plans.context import report_period, run_together, tables
-from costlens.plans.cost_jobs import reports_dir
+from costlens.plans.cost_jobs import reports_dir, sync_env_registry
 from costlens.sources.reports import publish_report, publish_table
 from costlens.sources.versions import latest_version, new_version
 
@@ -54,9 +54,7 @@ def publish_monthly_reports(
         "retro_internal_by_owner": sections["internal_by_owner"].orderBy("env_owner"),
         "retro_internal_by_purpose": sections["internal_by_purpose"].orderBy("env_owner", "env_purpose"),
         "retro_saas_by_customer": sections["saas_by_customer"].orderBy("env_owner", "env_customer"),
-        "env_registry": registry.append_registry(
-            reg, registry.new_environments(registry.distinct_env_owners(lines), reg)
-        ),
+        "env_registry": sync_env_registry(spark, tables_dir),
     }
     version = new_version()
     root = reports_dir(spark)

@@ -9,12 +9,16 @@ suits a scheduled job.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from costlens import schemas
 from costlens.operators.export import flatten_line_items
-from costlens.operators.registry import append_registry, distinct_env_owners, new_environments
+from costlens.operators.registry import append_registry, env_owner_pairs, new_environments
+from costlens.session import pin
 from costlens.sources.tables import scan_env_registry
 from costlens.sources.versions import latest_version, next_sequence_version, version_path
 
@@ -46,6 +50,22 @@ def start_incremental_export(
     )
 
 
+def _distinct_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each Arrow batch without its repeated rows."""
+    for batch in batches:
+        yield from pa.Table.from_batches([batch]).group_by(batch.schema.names).aggregate([]).to_batches()
+
+
+def unseen_env_owners(lines: DataFrame) -> DataFrame:
+    """env, owner: of a stream of lines, the pairs that no earlier line had.
+
+    The stream's state remembers every pair. Repeats are thinned out before
+    the shuffle, so an environment with most of the lines is no hot key.
+    """
+    pairs = env_owner_pairs(lines)
+    return pairs.mapInArrow(_distinct_in_batch, pairs.schema).dropDuplicates(["env", "owner"])
+
+
 def start_registry_sync(
     spark: SparkSession,
     source_path: str,
@@ -53,33 +73,37 @@ def start_registry_sync(
     registry_root: str,
     checkpoint_path: str,
 ) -> StreamingQuery:
-    """Keep a versioned registry up to date from newly arrived billing files.
-
-    Each micro-batch finds the environments its lines reveal that the
-    current registry lacks and, when there are any, publishes a new
-    registry version under ``{registry_root}/env_registry``, numbered in
-    sequence so the newest never depends on a clock. The base
-    registry at ``registry_path`` is read until the first version exists.
-    The merge only inserts, so a replayed batch finds nothing new; a write
-    cut short leaves a version without ``_SUCCESS``, which readers skip, and
-    the retry writes a fresh one.
+    """Keep a versioned registry up to date from newly arrived files.
+
+    A micro-batch passes on only pairs of environment and owner that the stream
+    hasn't seen before; without any, no registry is read. Otherwise the
+    environments that the current registry lacks are added and published as a
+    new version under ``{registry_root}/env_registry``, numbered in sequence so
+    the newest never depends on a clock. The base registry at
+    ``registry_path`` is read until the first version exists. The merge only
+    inserts, so a replayed batch finds nothing new; a write cut short leaves a
+    version without ``_SUCCESS``, which readers skip, and the retry writes a
+    fresh one.
     """
 
-    def sync(batch: DataFrame, batch_id: int) -> None:
+    def sync(unseen: DataFrame, batch_id: int) -> None:
+        unseen = pin(unseen)
+        if unseen.isEmpty():
+            return
         current = latest_version(spark, registry_root, "env_registry")
         registry = (
             spark.read.schema(schemas.ENV_REGISTRY).parquet(current)
             if current
             else scan_env_registry(spark, registry_path)
         )
-        new = new_environments(distinct_env_owners(batch), registry)
+        new = new_environments(unseen, registry)
         if new.isEmpty():
             return
         target = version_path(registry_root, "env_registry", next_sequence_version(spark, registry_root, "env_registry"))
         append_registry(registry, new).write.mode("errorifexists").parquet(target)
 
     return (
-        line_item_stream(spark, source_path)
+        unseen_env_owners(line_item_stream(spark, source_path))
         .writeStream.foreachBatch(sync)
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
