@@ -33,6 +33,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is one file rather than a folder (or nothing yet)."""
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
+
+
 def finished(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` holds a finished write (its ``_SUCCESS`` marker)."""
     fs, hpath = _fs(spark, f"{path.rstrip('/')}/_SUCCESS")

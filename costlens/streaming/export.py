@@ -20,11 +20,14 @@ from costlens.operators.export import flatten_line_items
 from costlens.operators.registry import append_registry, env_owner_pairs, new_environments
 from costlens.session import pin
 from costlens.sources.tables import scan_env_registry
-from costlens.sources.versions import latest_version, next_sequence_version, version_path
+from costlens.sources.versions import is_file, latest_version, next_sequence_version, version_path
 
 
 def line_item_stream(spark: SparkSession, source_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Billing files arriving under ``source_path`` as a stream, declared schema."""
+    """Files arriving under ``source_path`` as a stream, declared schema. The
+    path may also name a single file."""
+    if is_file(spark, source_path):
+        source_path = f"{source_path[:-1]}[{source_path[-1]}]"  # a stream takes a single file only by a pattern
     reader = spark.readStream.schema(schemas.LINE_ITEMS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
