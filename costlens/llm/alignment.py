@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlens.llm.tables import Workspace
@@ -117,7 +117,8 @@ def _tokens(tokenizer: ByteTokens | PieceTokens, text: str, start: int) -> tuple
     if not text:
         return Tokens(np.zeros(0, np.int32), np.zeros(0, np.int64)), True
     ids = tokenizer.encode(text if isinstance(tokenizer, ByteTokens) else text[1:]).astype(np.int32)
-    same = b"".join(map(tokenizer.token.__getitem__, ids.tolist())) == text.encode()
+    # Byte-level tokens always hold the bytes of the text.
+    same = isinstance(tokenizer, ByteTokens) or b"".join(map(tokenizer.token.__getitem__, ids.tolist())) == text.encode()
     return Tokens(ids, start + np.cumsum(tokenizer.length[ids])), same
 
 
@@ -259,8 +260,7 @@ def count_pairs(links: DataFrame) -> DataFrame:
     large the table is.
     """
     counts = links.select(F.explode("links").alias("link")).groupBy("link.a", "link.b").agg(F.count(F.lit(1)).alias("n"))
-    most = counts.groupBy("b").agg(F.max("n").alias("most"))
-    return counts.join(most, "b").select("a", "b", "n", (F.col("n") == F.col("most")).alias("best"))
+    return counts.withColumn("best", F.col("n") == F.max("n").over(Window.partitionBy("b")))
 
 
 def weigh_links(links: DataFrame, counts: DataFrame, key: str) -> DataFrame:
