@@ -5,6 +5,8 @@ breadth-first step (or one star contraction), and the Spark driver only decides
 whether another round is needed. Every round's result is written as a
 reliable checkpoint in ``spark.checkpoint.dir``, so the plan of round ``k``
 does not grow with ``k`` and a lost executor recomputes at most one round.
+Edges that every round follows are stored in buckets by their source, so a
+round shuffles only the nodes it starts from.
 
 Only edges whose two ends are inventory nodes take part, and repeated edges
 count once.
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from costlens.functions.tags import FORWARDING_RULE, env_tag, env_tag_usable, has_kind
 from costlens.operators.components import component_of
 from costlens.operators.inventory import present_edges
-from costlens.session import pin
+from costlens.session import pin, pin_by
 
 
 def _pin(df: DataFrame) -> DataFrame:
@@ -52,7 +54,7 @@ def resource_reachability(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ``k - 1`` by one edge and keeps the pairs never reached before. A rule
     reaches itself only through a cycle.
     """
-    hop = _pin(present_edges(nodes, edges))
+    hop = pin_by(present_edges(nodes, edges), "src")
     rules = nodes.where(has_kind(FORWARDING_RULE)).select(F.col("node_id").alias("rule_id"))
 
     def step(frontier: DataFrame, key: str) -> DataFrame:
@@ -102,7 +104,7 @@ def env_tag_propagation(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     env among them is the smallest env carried by the nodes of round
     ``k - 1`` that point to it, so one value per node is enough to carry.
     """
-    hop = _pin(present_edges(nodes, edges))
+    hop = pin_by(present_edges(nodes, edges), "src")
     tagged = nodes.where(env_tag_usable()).select("node_id", env_tag().alias("env"))
     frontier = _pin(tagged)
     visited = [frontier.select("node_id")]

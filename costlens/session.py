@@ -65,3 +65,18 @@ def pin(df: DataFrame) -> DataFrame:
     are read again instead of recomputed."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def pin_by(df: DataFrame, key: str) -> DataFrame:
+    """Write ``df`` in the shared folder dealt into buckets by ``key``, and read
+    it back: joins on ``key`` then move only their other side.
+
+    The buckets are known to the session's catalog under a name of their own.
+    """
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"costlens_buckets_{uuid.uuid4().hex}"
+    # Dealt first, so that each task writes one bucket.
+    dealt = df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    dealt.option("path", f"{shared_dir(spark)}/costlens-tables/{name}").saveAsTable(name)
+    return spark.table(name)

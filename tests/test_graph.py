@@ -161,3 +161,19 @@ def test_deep_chain_crosses_visited_merges(spark):
     assert reach == {("c00", ids[i], i) for i in range(1, n)}
     env = {tuple(x) for x in graph.env_tag_propagation(*frames).collect()}
     assert env == {(ids[i], "prod", i) for i in range(1, n)}
+
+
+def test_a_step_along_stored_edges_moves_no_edges(spark):
+    from costlens.session import pin_by
+
+    hop = pin_by(edges_df(spark, [("a", "b"), ("b", "c"), ("a", "c")]), "src")
+    frontier = spark.createDataFrame([("a",)], "node_id string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        step = frontier.join(hop, frontier["node_id"] == hop["src"])
+        plan = step._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1 and "Exchange hashpartitioning(node_id" in plan
+        assert sorted(r["dst"] for r in step.collect()) == ["b", "c"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
