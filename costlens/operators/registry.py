@@ -10,11 +10,13 @@ reported separately.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from costlens.functions.joins import lookup
 from costlens.functions.labels import ENV, USED_BY, label_values, label_values_sql
 from costlens.operators.allocation import positive_cost
+from costlens.session import pin
 
 MATCH_EXACT = "exact"
 MATCH_SUBSTRING = "substring"
@@ -58,19 +60,41 @@ def new_environments(
     if match == MATCH_SUBSTRING:
         cells = registry.select(
             F.explode(F.array(*[F.col(c).cast("string") for c in registry.columns])).alias("cell")
-        ).where(F.length("cell") > 0)
-        # An env inside a cell begins with a piece of the cell, so the two meet
-        # on pieces of up to three characters before the text is searched.
-        starts = F.sequence(F.lit(1), F.length("cell"))
-        pieces = cells.distinct().select("cell", F.explode(starts).alias("at")).select(
-            "cell", F.explode(F.array(*[F.substring("cell", F.col("at"), F.lit(n)) for n in (1, 2, 3)])).alias("piece")
-        ).distinct()
-        return candidates.join(
-            pieces, (F.substring("env", 1, 3) == F.col("piece")) & F.col("cell").contains(F.col("env")), "left_anti"
         )
+        return candidates.join(contained_in(candidates.select("env"), cells.distinct()), "env", "left_anti")
     raise ValueError(f"unknown match mode {match!r}")
 
 
+def _pieces(text: str, *sizes: int) -> Column:
+    """The distinct runs of ``sizes`` characters of a text that isn't empty."""
+    def of(size: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(text) - size + 1, F.lit(1)))
+        return F.transform(starts, lambda at: F.substr(F.col(text), at, F.lit(size)))
+
+    return F.array_distinct(F.flatten(F.array(*map(of, sizes))))
+
+
+def contained_in(names: DataFrame, cells: DataFrame) -> DataFrame:
+    """env: the names of column ``env`` that occur inside any ``cell``.
+
+    Names and cells meet on pieces of three characters, each name only on the
+    one of its pieces that the fewest cells have. A name with a piece that no
+    cell has is in none. Names that all begin alike thus don't meet on their
+    beginning. Both columns must hold distinct values.
+    """
+    index = cells.where(F.length("cell") > 0).select("cell", F.explode(_pieces("cell", 1, 2, 3)).alias("piece"))
+    # Written out, so that a piece of many names can be split in the join.
+    frequency = pin(index.groupBy("piece").agg(F.count(F.lit(1)).alias("n")))
+    pieces = names.where(F.length("env") > 0).select("env", F.explode(_pieces("env", 3)).alias("piece"))
+    rarest = (
+        pieces.join(lookup(frequency), "piece", "left")
+        .groupBy("env")
+        .agg(F.min_by("piece", "n").alias("piece"), F.bool_and(F.col("n").isNotNull()).alias("possible"))
+        .where("possible")
+    )
+    return rarest.join(index, "piece").where(F.col("cell").contains(F.col("env"))).select("env").distinct()
+
+
 def append_registry(registry: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Registry rows unchanged, followed by the new ones (other columns null)."""
     return registry.unionByName(new_rows, allowMissingColumns=True)

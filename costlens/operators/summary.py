@@ -26,25 +26,27 @@ def material_cost(df: DataFrame, threshold: float = MATERIAL_THRESHOLD) -> DataF
     return df.where(F.col("cost") > F.lit(threshold))
 
 
-def report_totals(df: DataFrame, dims: Sequence[str], measures: Sequence[str]) -> DataFrame:
+def report_totals(
+    df: DataFrame, dims: Sequence[str], measures: Sequence[str], highest_first: bool = False
+) -> DataFrame:
     """Amounts rounded to 2 places (half even) plus a ``Total`` row for each
     currency.
 
+    ``df`` has one row for each value of dims and currency.
     Columns: dims, currency, measures, is_total. A total row carries ``Total``
     in the first dimension, nulls in the others and the sum of the rounded
-    amounts; an empty section has none.
+    amounts; an empty section has none. Totals come last, other rows by their
+    dimensions or, with ``highest_first``, by their first amount.
     """
     dims, measures = list(dims), list(measures)
     rounded = df.select(*dims, "currency", *[F.bround(money(m), 2).alias(m) for m in measures])
-    body = rounded.select(*dims, "currency", *[as_amount(m).alias(m) for m in measures], F.lit(False).alias("is_total"))
-    total = rounded.groupBy("currency").agg(*[as_amount(F.sum(m)).alias(m) for m in measures]).select(
-        F.lit(TOTAL_LABEL).alias(dims[0]),
-        *[F.lit(None).cast("string").alias(d) for d in dims[1:]],
-        "currency",
-        *measures,
-        F.lit(True).alias("is_total"),
-    )
-    return body.unionByName(total)
+    sums = [as_amount(F.sum(m)).alias(m) for m in measures]
+    # The rows and their totals come from one pass over the section.
+    both = rounded.groupingSets([[*dims, "currency"], ["currency"]], *dims, "currency")
+    rows = both.agg(*sums, (F.grouping(dims[0]) == 1).alias("is_total"))
+    label = F.when(F.col("is_total"), F.lit(TOTAL_LABEL)).otherwise(F.col(dims[0]))
+    order = [F.col(measures[0]).desc()] * highest_first + [F.col(c) for c in (*dims, "currency")]
+    return rows.withColumn(dims[0], label).select(*dims, "currency", *measures, "is_total").orderBy("is_total", *order)
 
 
 def as_display_text(section: DataFrame, measures: Sequence[str]) -> DataFrame:

@@ -18,7 +18,8 @@ from costlens.plans.context import report_period, tables
 from costlens.session import shared_dir
 from costlens.sources import reports
 from costlens.sources.by_date import by_date
-from costlens.sources.tables import BILLING_LINES, ENV_REGISTRY, SKU_CATEGORIES, input_fingerprint
+from costlens.sources.tables import BILLING_LINES, ENV_REGISTRY, SKU_CATEGORIES, input_fingerprint, write_flat_export
+from costlens.sources.versions import new_version, version_path
 from costlens.streaming import totals
 
 # Session setting naming where reports are published.
@@ -146,6 +147,35 @@ def flat_export(
     return export.flat_export(lines, lo, hi)
 
 
+def flat_export_files(spark: SparkSession, tables_dir: str, lo: str | None = None, hi: str | None = None) -> DataFrame:
+    """Write the flat export as Parquet in folders by invoice month, as a new
+    version under the reports folder, and return what was written."""
+    flat = flat_export(spark, tables_dir, lo, hi)
+    path = version_path(reports_dir(spark), f"flat-export-{_source_key(tables_dir)}", new_version())
+    write_flat_export(flat, path, partition_by="invoice_month")
+    return spark.read.schema(flat.schema).parquet(path).select(flat.columns)
+
+
+def dated_line_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nested export laid out in folders by partition date and sorted by
+    usage time in them, so a monthly report reads that month's folders alone.
+
+    Written once per state of the export. Lines are dealt out by date and time
+    together: a date with most of the lines is written by several tasks.
+    """
+    ts = tables(spark, tables_dir)
+    lines, order = ts.line_items(), ["partition_date", "usage_start_time"]
+    state = input_fingerprint(spark, ts.path(BILLING_LINES))
+    return reports.read_through(
+        spark,
+        reports_dir(spark),
+        f"line-items-{_source_key(tables_dir)}-{state}",
+        lambda: lines.repartitionByRange(*order).sortWithinPartitions(*order),
+        schema=lines.schema,
+        partition_by=["partition_date"],
+    )
+
+
 def _retro_sections(spark, tables_dir, period):
     ts = tables(spark, tables_dir)
     p = report_period(spark, ts, period)
@@ -178,7 +208,7 @@ def summary_env_owner(spark: SparkSession, tables_dir: str, period: str | Period
     ts = tables(spark, tables_dir)
     p = report_period(spark, ts, period)
     material = summary.material_cost(allocation.cost_by_env(ts.line_items(), p))
-    return summary.report_totals(material, ["env", "owner"], ["cost"])
+    return summary.report_totals(material, ["env", "owner"], ["cost"], highest_first=True)
 
 
 def owner_cost_share(spark: SparkSession, tables_dir: str, period: str | Period | None = None) -> DataFrame:
@@ -211,7 +241,7 @@ def read_back_env_report(spark: SparkSession, tables_dir: str, period: str | Per
     root = reports_dir(spark)
     path = reports.publish_report(env_report, root, f"env_owner_cost-{p.label}", amounts=["cost"])
     delivered = reports.load_report_table(spark, path, ["env", "owner", "currency", "cost"], amounts=["cost"])
-    return summary.report_totals(summary.material_cost(delivered), ["env", "owner"], ["cost"])
+    return summary.report_totals(summary.material_cost(delivered), ["env", "owner"], ["cost"], highest_first=True)
 
 
 def retro_snapshot(
@@ -309,7 +339,7 @@ def monthly_summary(spark: SparkSession, tables_dir: str, period: str | Period |
                 "is_total",
             )
         )
-    env = summary.report_totals(summary.material_cost(allocation.cost_by_env(lines, p)), ["env", "owner"], ["cost"])
+    env = summary.report_totals(summary.material_cost(allocation.cost_by_env(lines, p)), ["env", "owner"], ["cost"], highest_first=True)
     parts.append(
         env.select(
             F.lit("env_owner").alias("section"),
@@ -327,6 +357,19 @@ def monthly_summary(spark: SparkSession, tables_dir: str, period: str | Period |
     return out
 
 
+def monthly_summary_text(spark: SparkSession, tables_dir: str, period: str | Period | None = None) -> DataFrame:
+    """The monthly summary as a reader sees it: amounts with thousands
+    separators, totals with one decimal."""
+    return summary.as_display_text(monthly_summary(spark, tables_dir, period), ["amount"])
+
+
+def owner_share_text(spark: SparkSession, tables_dir: str, period: str | Period | None = None) -> DataFrame:
+    """owner, currency, cost, share: as owner_cost_share, with amounts and
+    percentages as text."""
+    shares = owner_cost_share(spark, tables_dir, period)
+    return shares.select("owner", "currency", F.format_number("cost", 2).alias("cost"), summary.share_text().alias("share"))
+
+
 def new_environments_text_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As new_environments, but an environment counts as listed when its name
     occurs inside any registry cell, the way a text search over the printed

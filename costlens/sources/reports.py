@@ -71,10 +71,13 @@ def publish_report(
     return path
 
 
-def publish_table(df: DataFrame, root: str, name: str, version: str | None = None) -> str:
-    """Write ``df`` as Parquet under a new version of ``name``; returns its path."""
+def publish_table(
+    df: DataFrame, root: str, name: str, version: str | None = None, partition_by: Sequence[str] = ()
+) -> str:
+    """Write ``df`` as Parquet under a new version of ``name``, in folders by the
+    columns ``partition_by``; returns its path."""
     path = version_path(root, name, version or new_version())
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").parquet(path, partitionBy=list(partition_by) or None)
     return path
 
 
@@ -97,6 +100,7 @@ def read_through(
     build: Callable[[], DataFrame],
     refresh: bool = False,
     schema: T.StructType | None = None,
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Reuse the newest finished snapshot of ``name``, or build and store one.
 
@@ -110,5 +114,5 @@ def read_through(
     key = f"{name}-{hashlib.sha1(schema.json().encode('utf-8')).hexdigest()[:10]}"
     current = None if refresh else latest_version(spark, root, key)
     if current is None:
-        current = publish_table(frame or build(), root, key)
-    return spark.read.schema(schema).parquet(current)
+        current = publish_table(frame or build(), root, key, partition_by=partition_by)
+    return spark.read.schema(schema).parquet(current).select(schema.names)
