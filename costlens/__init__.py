@@ -1,6 +1,6 @@
 """costlens: cloud cost analytics on Spark.
 
-From a nested billing export and a cloud resource inventory, costlens
+From a nested cost export and a cloud resource inventory, costlens
 attributes spend to owners, environments, customers and services, builds
 month-by-month retrospectives with totals and shares, measures unlabeled
 spend, keeps an environment ownership registry up to date, produces flat

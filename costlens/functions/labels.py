@@ -1,4 +1,4 @@
-"""Label lookups on the repeated ``labels`` record of a billing line.
+"""Label lookups on the repeated ``labels`` record of a cost line.
 
 A line carries ``labels`` as ``array<struct<key, value>>``. A key may be
 repeated with different values, a value may be null, and the whole array

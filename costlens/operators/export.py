@@ -1,4 +1,4 @@
-"""Flat export of the nested billing lines for a range of export times.
+"""Flat export of the nested cost lines for a range of export times.
 
 The range is half open, ``lo < export_time <= hi``, so consecutive ranges
 neither overlap nor leave a gap, and a scheduled export never ships a line

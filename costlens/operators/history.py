@@ -1,4 +1,4 @@
-"""Whole-history views of the billing export.
+"""Whole-history views of the cost export.
 
 These read every partition: month-by-month spend per owner, how much spend
 arrives after its usage month (and so restates reports already sent), how

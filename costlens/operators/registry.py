@@ -1,7 +1,7 @@
 """The environment ownership registry.
 
 The registry maps an ``env`` label value to its owner, customer and
-purpose. A sync adds environments seen in billing (with the owner from
+purpose. A sync adds environments seen in the export (with the owner from
 their ``used_by`` label) that the registry does not list yet; existing rows
 are never changed. A registry that lists an environment twice multiplies
 that environment's cost in every attributed report, so conflicts are

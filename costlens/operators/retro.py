@@ -1,7 +1,7 @@
 """Cost retrospectives: spend attributed to environments, owners, purposes
 and customers, month by month.
 
-A billing line is attributed through its ``env`` label to the environment
+A cost line is attributed through its ``env`` label to the environment
 registry (owner, customer, purpose) and through its SKU description to a
 cost category. Unattributed values become sentinels that stay visible in
 the reports: ``*`` for a line without an env label, ``?`` for an unknown
@@ -197,7 +197,7 @@ SECTIONS = [
 
 
 def retro_sections(lines: DataFrame, registry: DataFrame, skus: DataFrame, period: Period) -> dict[str, DataFrame]:
-    """All three retrospective pivots from one pass over the billing export.
+    """All three retrospective pivots from one pass over the cost export.
 
     Spend is first summed per SaaS flag, owner, purpose, customer and month
     (one scan, one shuffle); each section re-aggregates that small table, so

@@ -43,7 +43,7 @@ def latest_usage_period(lines: DataFrame, days: int = 183) -> Period:
         if first is None:
             break
         days *= 2
-    raise ValueError("the billing lines hold no usage to report on")
+    raise ValueError("the cost lines hold no usage to report on")
 
 
 def report_period(spark: SparkSession, ts: TableSet, period: str | Period | None = None) -> Period:

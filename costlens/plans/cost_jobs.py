@@ -18,7 +18,7 @@ from costlens.plans.context import report_period, tables
 from costlens.session import shared_dir
 from costlens.sources import reports
 from costlens.sources.by_date import by_date
-from costlens.sources.tables import BILLING_LINES, ENV_REGISTRY, SKU_CATEGORIES, input_fingerprint, write_flat_export
+from costlens.sources.tables import COST_LINES, ENV_REGISTRY, SKU_CATEGORIES, input_fingerprint, write_flat_export
 from costlens.sources.versions import new_version, version_path
 from costlens.streaming import totals
 
@@ -165,7 +165,7 @@ def dated_line_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     ts = tables(spark, tables_dir)
     lines, order = ts.line_items(), ["partition_date", "usage_start_time"]
-    state = input_fingerprint(spark, ts.path(BILLING_LINES))
+    state = input_fingerprint(spark, ts.path(COST_LINES))
     return reports.read_through(
         spark,
         reports_dir(spark),
@@ -262,7 +262,7 @@ def retro_snapshot(
     p = report_period(spark, ts, period)
     root, source = reports_dir(spark), _source_key(tables_dir)
     lines, reg, skus = ts.line_items(), ts.env_registry(), ts.sku_categories()
-    state = input_fingerprint(spark, [ts.path(t) for t in (BILLING_LINES, ENV_REGISTRY, SKU_CATEGORIES)])
+    state = input_fingerprint(spark, [ts.path(t) for t in (COST_LINES, ENV_REGISTRY, SKU_CATEGORIES)])
 
     def merged() -> DataFrame:
         recent = lines.where(F.col("partition_date") >= F.lit(p.lookback_start))
@@ -285,7 +285,7 @@ def streamed_cost_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     that arrived since the one before."""
     ts = tables(spark, tables_dir)
     root = f"{reports_dir(spark)}/streams/{_source_key(tables_dir)}"
-    totals.start_month_totals(spark, ts.path(BILLING_LINES), root, f"{root}/checkpoint").awaitTermination()
+    totals.start_month_totals(spark, ts.path(COST_LINES), root, f"{root}/checkpoint").awaitTermination()
     attributed = retro.attribute(totals.read_month_costs(spark, root), ts.env_registry(), ts.sku_categories())
     return history.monthly_cost_history(attributed)
 
@@ -317,7 +317,7 @@ def monthly_summary(spark: SparkSession, tables_dir: str, period: str | Period |
     per group, month and amount (``yyyy-MM``); the env/owner section gives
     the material rows of the report month. Each section ends with its total
     of rounded cells. The three retrospective sections share one
-    aggregation of the billing export.
+    aggregation of the cost export.
     """
     ts = tables(spark, tables_dir)
     p = report_period(spark, ts, period)

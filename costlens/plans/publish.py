@@ -40,7 +40,7 @@ def publish_monthly_reports(
 ) -> dict[str, str]:
     """Publish every monthly report; returns report name -> published path.
 
-    The three retrospectives share one aggregation of the billing export;
+    The three retrospectives share one aggregation of the cost export;
     the reports are written concurrently.
     """
     ts = tables(spark, tables_dir)

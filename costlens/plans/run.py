@@ -1,7 +1,7 @@
 """Run one job and write its result as Parquet to a new folder.
 
     spark-submit --py-files costlens.zip costlens/plans/run.py \\
-        cost_by_env /data/billing /data/out/cost_by_env-2024-12 --period 2024-12
+        cost_by_env /data/costs /data/out/cost_by_env-2024-12 --period 2024-12
 
 The job name is any public job of :mod:`costlens.plans.cost_jobs`,
 :mod:`costlens.plans.inventory_jobs` or :mod:`costlens.plans.publish`. Monthly

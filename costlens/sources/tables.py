@@ -1,6 +1,6 @@
 """Scans of the input tables with declared schemas.
 
-The billing export is read as Parquet. When it is laid out in
+The cost export is read as Parquet. When it is laid out in
 ``partition_date=...`` folders, a date filter prunes whole partitions;
 otherwise the filter is still pushed into the Parquet scan and skips row
 groups by their statistics.
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from costlens import schemas
 
-BILLING_LINES = "billing_lines"
+COST_LINES = "billing_lines"
 ENV_REGISTRY = "env_registry"
 SKU_CATEGORIES = "sku_categories"
 RESOURCES = "resources"
@@ -24,7 +24,7 @@ RESOURCE_EDGES = "resource_edges"
 
 
 def scan_line_items(spark: SparkSession, path: str) -> DataFrame:
-    """The nested billing export, one row per usage charge."""
+    """The nested cost export, one row per usage charge."""
     return spark.read.schema(schemas.LINE_ITEMS).parquet(path)
 
 
@@ -105,7 +105,7 @@ class TableSet:
         return f"{self.root.rstrip('/')}/{name}{self.suffix}"
 
     def line_items(self) -> DataFrame:
-        return scan_line_items(self.spark, self.path(BILLING_LINES))
+        return scan_line_items(self.spark, self.path(COST_LINES))
 
     def env_registry(self) -> DataFrame:
         return scan_env_registry(self.spark, self.path(ENV_REGISTRY))

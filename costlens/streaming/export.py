@@ -1,6 +1,6 @@
 """Incremental flat export and registry sync.
 
-New billing files are picked up by a file stream whose checkpoint records
+New export files are picked up by a file stream whose checkpoint records
 which files were processed, so a rerun exports only lines that arrived
 since the last one and a restarted run never ships a line twice. Both
 queries run with ``availableNow``: process what is there, then stop, which
@@ -41,7 +41,7 @@ def start_incremental_export(
     checkpoint_path: str,
     used_by_from_env: bool = False,
 ) -> StreamingQuery:
-    """Append the flat export of newly arrived billing files to ``sink_path``."""
+    """Append the flat export of newly arrived export files to ``sink_path``."""
     flat = flatten_line_items(line_item_stream(spark, source_path), used_by_from_env)
     return (
         flat.writeStream.format("parquet")

@@ -1,7 +1,7 @@
-"""Restate monthly history when late billing lines arrive.
+"""Restate monthly history when late cost lines arrive.
 
 Lines can reach the export weeks after their usage month, changing months
-that were already reported. This stream watches the billing folder; for
+that were already reported. This stream watches the export folder; for
 each micro-batch it finds the usage months the new lines belong to and
 recomputes the attributed monthly history of only those months from the
 whole export (reading partitions from the earliest affected month on, since

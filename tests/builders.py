@@ -21,7 +21,7 @@ def line(
     export_time: str | None = None,
     currency: str = "USD",
 ):
-    """One billing line; unspecified fields get plain values."""
+    """One cost line; unspecified fields get plain values."""
     end = ts(usage_end)
     return (
         "000000-000000-000000",

@@ -1,5 +1,5 @@
 """Physical plans: filters reach the scan, lookups are broadcast, each report
-scans the billing export once and no Python runs per row."""
+scans the cost export once and no Python runs per row."""
 
 from __future__ import annotations
 
@@ -67,8 +67,8 @@ def test_audit_plans_stay_in_the_jvm(spark, sf001):
     assert "ReadSchema: struct<node_id:string,kinds:array<string>,reported:struct<id:string,tags:map<string,string>,ip_address:string>>" in plan
 
 
-def billing_scans_executed(df) -> int:
-    """Billing scans in the final adaptive plan (reused exchanges not counted)."""
+def line_scans_executed(df) -> int:
+    """Scans of the cost export in the final adaptive plan (reused exchanges not counted)."""
     import re
 
     df.collect()
@@ -99,9 +99,9 @@ SCANS = {"monthly_summary": 2}
 
 
 @pytest.mark.parametrize("name,job,monthly", _jobs(), ids=[j[0] for j in _jobs()])
-def test_each_job_scans_billing_once_without_python(spark, sf001, name, job, monthly):
+def test_each_job_scans_the_lines_once_without_python(spark, sf001, name, job, monthly):
     df = job(spark, sf001, "2024-12") if monthly else job(spark, sf001)
-    assert billing_scans_executed(df) <= SCANS.get(name, 1), name
+    assert line_scans_executed(df) <= SCANS.get(name, 1), name
     assert no_python(plan_of(df)), name
 
 

@@ -1,4 +1,4 @@
-"""Incremental export, registry sync and restatement over arriving billing
+"""Incremental export, registry sync and restatement over arriving export
 files; the lines are made up for the test."""
 
 from __future__ import annotations
