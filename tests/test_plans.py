@@ -95,7 +95,7 @@ def _jobs():
 
 # The one-table summary joins the retrospective (partitions from the lookback
 # start on) with the month's allocation (one month of partitions).
-SCANS = {"monthly_summary": 2}
+SCANS = {"monthly_summary": 2, "monthly_summary_text": 2}
 
 
 @pytest.mark.parametrize("name,job,monthly", _jobs(), ids=[j[0] for j in _jobs()])
