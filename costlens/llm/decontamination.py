@@ -12,11 +12,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costlens.functions.joins import lookup
+from costlens.functions.joins import fits_broadcast, lookup
 
-# Word places that each seed hashes. With these three, any 14 words of which
-# three were replaced still share a seed.
-SEEDS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5), (0, 1, 2, 3, 5))
+# Seeds: the least and most words of the items that each finds, and the word
+# places that it hashes. However the words that may differ are spread over an
+# item, one seed is left whole. Short items need shorter seeds, those under
+# five words all of their words.
+SEEDS = (
+    *((n, n, tuple(range(n))) for n in range(1, 5)),
+    *((5, 10, places) for places in ((0, 1, 2, 3), (0, 1, 2, 4), (0, 1, 3, 4), (0, 2, 3, 4))),
+    *((11, 2**31 - 1, places) for places in ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5), (0, 1, 2, 3, 5))),
+)
 
 _SPACES = r"[\x20\x09-\x0D]+"
 
@@ -27,17 +33,20 @@ def _words(text: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _seeds(words: DataFrame) -> DataFrame:
-    """The rows once per word place and seed that fits there, with its hash."""
-    at = words.select("*", F.posexplode("words").alias("place", "word"))
+def _seeds(texts: DataFrame, used: list[int], own: bool = False) -> DataFrame:
+    """The rows once per word place and seed that fits there, with its hash.
+    ``own`` keeps each text to the seeds for its number of words."""
+    at = texts.select("*", F.posexplode("words").alias("place", "word"))
+    size = F.size("words")
     hashes = F.array(*(
         F.when(
-            F.col("place") + mask[-1] < F.size("words"),
-            F.xxhash64(F.lit(i), *(F.get("words", F.col("place") + o) for o in mask)),
+            (F.col("place") + places[-1] < size) & (size.between(least, most) if own else F.lit(True)),
+            F.xxhash64(F.lit(i), *(F.get("words", F.col("place") + o) for o in places)),
         )
-        for i, mask in enumerate(SEEDS)
+        for i, (least, most, places) in enumerate(SEEDS)
+        if i in used
     ))
-    return at.select(*words.columns, "place", F.explode(hashes).alias("seed")).where("seed is not null")
+    return at.select(*texts.columns, "place", F.explode(hashes).alias("seed")).where("seed is not null")
 
 
 def _equal(word: Column, place: Column) -> Column:
@@ -46,27 +55,40 @@ def _equal(word: Column, place: Column) -> Column:
     return F.when((at >= 0) & (F.get("words", F.greatest(at, F.lit(0))) == word), 1).otherwise(0)
 
 
-def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, stretch: int = 13, percent: int = 80) -> DataFrame:
+def benchmark_leaks(
+    documents: DataFrame, benchmark: DataFrame, stretch: int = 13, percent: int = 80, broadcast_seeds: int = 500_000
+) -> DataFrame:
     """doc_id, item_id, first_word, matched: benchmark items that documents
     contain, with the document's first word of the passage (from 0) and the
     number of equal words.
 
     A document contains an item when some ``stretch`` words in a row of the
     item (the whole item, if shorter) stand in the document with at least
-    ``percent`` percent of them equal at their place. Items of fewer words
-    than a seed are not looked for. Null and blank texts match nothing; rows
-    without an id are left out. Other columns are not read.
+    ``percent`` percent of them equal at their place. All such passages are
+    found with the given ``stretch`` and ``percent`` or stricter ones. An item
+    of one or two words is in every document that has them.
+
+    Null and blank texts match nothing; rows without an id are left out. Rows
+    with the same id count as one document or item, with its best passage; of
+    equal ones, the first. Other columns are not read. Benchmarks of more than
+    ``broadcast_seeds`` hashes are not copied to all executors: hashes are
+    shuffled then, and only documents with a hit meet their words again.
     """
     docs = documents.where("doc_id is not null").select("doc_id", _words(F.col("text")).alias("words"))
     items = benchmark.where("item_id is not null").select("item_id", _words(F.col("text")).alias("item"))
-    seeds = _seeds(items.withColumnRenamed("item", "words")).select("seed", "item_id", F.col("place").alias("item_place")).distinct()
-    hit = _seeds(docs).join(lookup(seeds), "seed").select(
-        "doc_id",
-        "item_id",
-        # Where the item's first word would stand in the document.
-        (F.col("place") - F.col("item_place")).alias("first_word"),
-        "words",
-    )
+    # Documents are hashed only by the seeds that some item needs.
+    sizes = [r[0] for r in items.select(F.least(F.size("item"), F.lit(11))).distinct().collect()]
+    used = [i for i, (least, most, _) in enumerate(SEEDS) if any(least <= n <= most for n in sizes)]
+    if not used:
+        return docs.where("false").select("doc_id", F.lit(0).cast(items.schema["item_id"].dataType).alias("item_id"), F.lit(0).alias("first_word"), F.lit(0).alias("matched"))
+    seeds = _seeds(items.withColumnRenamed("item", "words"), used, own=True).select("seed", "item_id", F.col("place").alias("item_place")).distinct()
+    # Where the item's first word would stand in the document.
+    first_word = (F.col("place") - F.col("item_place")).alias("first_word")
+    if fits_broadcast(seeds, broadcast_seeds):
+        hit = _seeds(docs, used).join(F.broadcast(seeds), "seed").select("doc_id", "item_id", first_word, "words")
+    else:
+        places = _seeds(docs, used).select("doc_id", "place", "seed")
+        hit = places.join(seeds, "seed").select("doc_id", "item_id", first_word).distinct().join(docs, "doc_id")
     side_by_side = hit.join(lookup(items), "item_id").select(
         "doc_id", "item_id", "first_word", F.transform("item", _equal).alias("equal")
     )

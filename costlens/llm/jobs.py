@@ -75,8 +75,9 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """doc_id, source, size, source_size, target, taken: the words that a mix
-    of sources weighted 1, 2, 3 in turn takes of each document."""
+    """doc_id, source, size, source_size, target, taken, first_slot: the words
+    that a mix of sources weighted 1, 2, 3 in turn takes of each document, and
+    where in its schedule the document comes first."""
     return mixing.taken_words(_documents(spark, tables_dir))
 
 

@@ -145,11 +145,12 @@ def mix_sources(
 
 
 def taken_words(documents: DataFrame, **options) -> DataFrame:
-    """doc_id, source, size, source_size, target, taken: how many words of each
-    document the mix takes, repeats counted. One row per input row; options
-    as for ``mix_sources``."""
+    """doc_id, source, size, source_size, target, taken, first_slot: how many
+    words of each document the mix takes, repeats counted, and where in the
+    schedule it comes first (null where nothing is taken). One row per input
+    row; options as for ``mix_sources``."""
     placed, mix = mix_sources(documents, **options)
     key = ["number", "begin", "doc_id"]
-    taken = mix.groupBy(*key).agg(F.sum("words").alias("taken"))
+    taken = mix.groupBy(*key).agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot"))
     found = placed.join(taken.withColumnRenamed("doc_id", "id"), (placed["number"] == taken["number"]) & (placed["begin"] == taken["begin"]) & placed["doc_id"].eqNullSafe(F.col("id")) & (placed["size"] > 0), "left")
-    return found.select(placed["doc_id"], "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+    return found.select(placed["doc_id"], "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "first_slot")

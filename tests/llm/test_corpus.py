@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from itertools import combinations, product
 from math import log10
 
 import corpus_pipeline
@@ -163,6 +164,56 @@ def test_benchmark_leaks(spark, docs, texts):
     assert [tuple(r) for r in found.collect()] == [(12, 1, 500, 27)]
 
 
+def test_mix_holds_every_source_in_its_share_from_the_start(spark):
+    rows = [(i, "abc"[i % 3], "word " * 100) for i in range(300)]
+    documents = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    _, mix = mixing.mix_sources(documents, block=20)
+    slots = mix.select("slot", "number").distinct().toPandas().sort_values("slot")["number"].to_numpy()
+    assert len(slots) == 1500
+    for number, share in enumerate((1 / 6, 2 / 6, 3 / 6)):
+        off = np.cumsum(slots == number) - share * np.arange(1, 1501)
+        assert abs(off).max() < 4
+    taken = mixing.taken_words(documents, block=20)
+    first = mix.groupBy("doc_id").agg(F.min("slot").alias("first"))
+    assert taken.join(first, "doc_id", "left").where("not first_slot <=> first").count() == 0
+    assert taken.where("taken > 0").count() == first.count()
+
+
+@pytest.mark.parametrize("broadcast_seeds", [0, 500_000])
+def test_benchmark_leaks_of_all_lengths(spark, broadcast_seeds):
+    # Made-up words, so few that passages also match by chance.
+    r = random.Random(3)
+    texts = {i: r.choices("abcdefghijkl", k=r.choice([0, 3, 40, 200])) for i in range(40)}
+    items = {n: r.choices("abcdefghijkl", k=n) for n in range(1, 20)}
+    for i, item in items.items():
+        copy = list(item)
+        width = min(i, 13)
+        for at in r.sample(range(width), width - -(-width * 80 // 100)):
+            copy[at] = "other"
+        texts[i][5:5] = copy
+    expected = {}
+    for (d, text), (i, item) in product(texts.items(), items.items()):
+        for first in range(1 - len(item), len(text)):
+            equal = [0 <= first + k < len(text) and text[first + k] == word for k, word in enumerate(item)]
+            width = min(len(item), 13)
+            if any(sum(equal[k : k + width]) * 100 >= width * 80 for k in range(len(item) - width + 1)):
+                expected[d, i] = max(expected.get((d, i), (0, 0)), (sum(equal), -first))
+    rows = [(d, " ".join(text), "x") for d, text in texts.items()] + [(None, "a b c", "x"), (0, None, "x")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, item_id string")
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in items.items()] * 2 + [(None, "a"), (90, None), (91, " ")], "item_id int, text string")
+    found = decontamination.benchmark_leaks(documents, benchmark, broadcast_seeds=broadcast_seeds).collect()
+    assert {(d, i): (n, -first) for d, i, first, n in found} == expected and len(found) == len(expected)
+    assert decontamination.benchmark_leaks(documents, benchmark.where("false")).count() == 0
+    assert decontamination.benchmark_leaks(documents.where("false"), benchmark).count() == 0
+
+
+def test_seeds_survive_every_allowed_replacement():
+    for n in range(1, 14):
+        masks = [places for least, most, places in decontamination.SEEDS if least <= n <= most]
+        for lost in combinations(range(n), n - -(-n * 80 // 100)):
+            assert any(not {at + o for o in places} & set(lost) for places in masks for at in range(n - places[-1])), (n, lost)
+
+
 def test_nearest_vectors(spark):
     x = np.random.default_rng(1).normal(size=(300, 8))
     x[7] = x[3]
