@@ -19,6 +19,8 @@ from costlens.llm.toxicity import fit, score_documents
 
 # Documents at least this likely to be toxic are dropped.
 REJECT_AT = 0.5
+# Equal words that tell a benchmark passage from an everyday phrase.
+LEAKED_WORDS = 3
 
 
 def _free(name: str, docs: DataFrame) -> str:
@@ -66,9 +68,11 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that contain no passage of ``benchmark``."""
+    """The documents that contain no passage of ``benchmark``. Items of one or
+    two words are no passages: clean documents have them too."""
     row, keyed, texts = _by_row(docs)
     leaks = benchmark_leaks(texts, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    leaks = leaks.where(F.col("matched") >= LEAKED_WORDS)
     return keyed.join(leaks.select(F.col("doc_id").alias(row)).distinct(), row, "left_anti").select(docs.columns)
 
 
