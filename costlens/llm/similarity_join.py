@@ -39,6 +39,9 @@ FRAGMENTS = 4
 # 64-bit words of a parity sketch: 1024 bits tell sets of up to about a
 # thousand shingles apart; larger ones are more often left to the full count.
 SKETCH_WORDS = 16
+# Bits of the filter that keeps most texts out of the shuffle: 8 MB, whatever
+# the size of the corpus.
+FILTER_BITS = 1 << 26
 
 
 def _sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -119,14 +122,30 @@ def _candidates_of(classes: DataFrame, documents: DataFrame, width: int, percent
     )
 
 
+def _possibly(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose doc_id may be among ``ids``: all that are, and a few
+    others (more, the more ids there are). Their hashes are looked up in a
+    bitmap of fixed size, so no text is shuffled for it."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    part, bit = F.shiftright(place, 15), place.bitwiseAND(32767)
+    bitmap = ids.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright("bit", 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (
+        documents.withColumns({"part": part, "bit": bit})
+        .join(F.broadcast(bitmap), "part")
+        .where(byte.bitwiseAND(F.expr("shiftleft(1, cast(bit % 8 as int))")) != 0)
+        .select(documents.columns)
+    )
+
+
 def _in_global_order(candidates: DataFrame, documents: DataFrame, width: int, space: Workspace) -> DataFrame:
     """signature, n, parity, centrality, keys: each candidate's shingles that others have
     too, in the global order. A key holds the shingle's frequency in its upper 16
     bits and 47 bits of its hash below them. Centrality is the mean frequency of
     the set's shingles."""
-    texts = documents.select("doc_id", "text").join(
-        candidates.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi"
-    )
+    ids = candidates.select(F.col("first_id").alias("doc_id")).distinct()
+    # No semi-join: Spark would move it, and the shuffle of texts, before the filter.
+    texts = _possibly(documents.select(F.col("doc_id").cast("long"), "text"), ids).join(ids, "doc_id")
     sets = space.put(shingle_sets(texts, width).select("signature", "parity", "shingles"))
     shingle = sets.select("signature", F.explode("shingles").alias("shingle"))
     shared = shingle.groupBy("shingle").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
@@ -155,12 +174,14 @@ def _may_be_similar(x: str, y: str, percent: int) -> Column:
 
 def _verified(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar: overlaps are counted in each
-    fragment of the global order and summed per pair."""
+    fragment of the global order and summed per pair. Both sides are met by
+    class and fragment, so the fragments are shuffled once for the two."""
     left = fragments.select(F.col("signature").alias("a"), "fragment", F.col("n").alias("n_a"), F.col("keys").alias("keys_a"))
     right = fragments.select(F.col("signature").alias("b"), "fragment", F.col("n").alias("n_b"), F.col("keys").alias("keys_b"))
     overlap = F.sum(F.size(F.array_intersect("keys_a", "keys_b")))
     return (
-        pairs.join(left, "a")
+        pairs.withColumn("fragment", F.explode(F.array(*map(F.lit, range(FRAGMENTS)))))
+        .join(left, ["a", "fragment"])
         .join(right, ["b", "fragment"])
         .groupBy("a", "b")
         .agg(overlap.alias("both"), F.first("n_a").alias("n_a"), F.first("n_b").alias("n_b"))
