@@ -207,6 +207,13 @@ def test_benchmark_leaks_of_all_lengths(spark, broadcast_seeds):
     assert decontamination.benchmark_leaks(documents.where("false"), benchmark).count() == 0
 
 
+def test_benchmark_leaks_of_a_long_text_that_repeats_a_passage(spark):
+    passage = " ".join(prose(41, 40))
+    documents = spark.createDataFrame([(1, f"{passage} " * 1000), (2, "x")], "doc_id long, text string")
+    found = decontamination.benchmark_leaks(documents, spark.createDataFrame([(7, passage)], "item_id long, text string"))
+    assert [tuple(r) for r in found.collect()] == [(1, 7, 0, 40)]
+
+
 def test_seeds_survive_every_allowed_replacement():
     for n in range(1, 14):
         masks = [places for least, most, places in decontamination.SEEDS if least <= n <= most]
