@@ -146,6 +146,27 @@ def test_language_model_trusts_what_it_saw_often(spark):
     assert last_word[1] > last_word[0] and last_word[1] > log10(0.8)
 
 
+def test_language_model_moves_no_texts_between_tasks(docs):
+    plan = language_model.score_texts(docs, F.lit(True))._jdf.queryExecution().executedPlan().toString()
+    # Only the answers that blocks get are dealt out.
+    assert plan.count("Exchange hashpartitioning(block") == 1
+
+
+def test_language_model_scores_every_row_in_blocks_of_any_size(spark, monkeypatch):
+    rows = [(None, "red green"), (None, None), (None, "blue green"), (7, "red green"), (7, "red green"), (7, None), (8, ""), (9, "green " * 900)]
+    table = spark.createDataFrame(rows * 3, "doc_id long, text string").repartition(2)
+    found = []
+    for block_bytes in (1 << 24, 1 << 11):
+        monkeypatch.setattr(language_model, "BLOCK_BYTES", block_bytes)
+        scored = language_model.score_texts(table, F.expr("doc_id < 9")).collect()
+        found.append(Counter((r["doc_id"], r["n_tokens"], r["n_known"], r["train_tokens"], round(r["score"], 9)) for r in scored))
+    assert found[0] == found[1]
+    # Rows without an id are scored, not learnt.
+    assert Counter((i, n, known) for i, n, known, *_ in found[0].elements()) == Counter(
+        {(None, 3, 3): 3, (None, 1, 1): 3, (None, 3, 2): 3, (7, 3, 3): 6, (7, 1, 1): 3, (8, 1, 1): 3, (9, 901, 901): 3}
+    )
+
+
 def test_mix_sources(docs, texts):
     rows = mixing.taken_words(docs).toPandas()
     assert len(rows) == len(texts) and (rows["taken"] <= 3 * rows["size"]).all()
