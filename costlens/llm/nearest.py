Nearest vectors: a matrix product rules out most pairs before exact scoring

Symptom: nearest_embeddings spent most of its CPU time in Python comparing vectors, and more per GB the larger the table.
Evidence: On 307,692 vectors of 64 numbers (90 MB, local run) Python workers took 272 of 361 CPU seconds, nearly all in the comparison of queries with their parts. Every pair was scored by a slow exact sum, then all scores of a query were sorted for its best five.
Fix: A matrix product gives each pair a rough score. Only pairs within rounding error of a query's fifth best are scored exactly and sorted.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 218 -> 159 s, shuffle 0.07 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.15 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 1458 -> 354 s, shuffle 0.60 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.47 GB, longest task 105 -> 13 s, peak JVM execution memory of a task 180 -> 113 MB; with hot keys, at 0.6 GB of input CPU 189 -> 153 s, shuffle 0.05 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.14 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 102 MB.

@@ -127,6 +127,15 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.sqrt((x * x).sum(1, keepdims=True))
 
 
+def _candidates(rough: np.ndarray, same: np.ndarray, k: int, slack: float) -> tuple[np.ndarray, np.ndarray]:
+    """Places in a table of rough scores that may be among the ``k`` best of
+    their row; those marked as ``same`` don't count."""
+    rough[same] = -np.inf
+    at = max(0, rough.shape[1] - k)
+    least = np.partition(rough, at, axis=1)[:, at, None] - slack
+    return np.nonzero(~(rough < least) & ~same)
+
+
 def _nearest(k: int):
     def run(vectors: pa.Table, queries: pa.Table) -> pa.Table:
         found = [[], [], []]
@@ -135,17 +144,28 @@ def _nearest(k: int):
             ids, x = vectors.column("vec_id").to_numpy(), _matrix(vectors.column("vector"))
             asked, y = queries.column("vec_id").to_numpy(), _matrix(queries.column("vector"))
             length, own = np.sqrt(np.einsum("nd,nd->n", x, x)), np.sqrt(np.einsum("nd,nd->n", y, y))
-            step = max(1, 4_000_000 // len(x))
+            # A matrix product is fast but rounds equal vectors differently, so it only rules out
+            # pairs. It can't where products of lengths overflow or vanish: there all pairs stay.
+            slack = 1e-9 if min(length.min(), own.min()) > 1e-70 and max(length.max(), own.max()) < 1e70 else np.inf
+            step, pairs = max(1, 2_000_000 // len(x)), max(1, 2_000_000 // x.shape[1])
             for a in range(0, len(y), step):
-                # Not a matrix product: equal vectors must score alike to the last bit.
-                score = np.einsum("qd,nd->qn", y[a : a + step], x) / (own[a : a + step, None] * length)
-                score[asked[a : a + step, None] == ids] = -np.inf
-                best = np.argsort(-score, axis=1, kind="stable")[:, :k]
-                value = np.take_along_axis(score, best, 1)
-                real = value > -np.inf
-                found[0].append(np.repeat(asked[a : a + step], real.sum(1)))
-                found[1].append(ids[best][real])
-                found[2].append(value[real])
+                rough = y[a : a + step] @ x.T
+                rough /= own[a : a + step, None] * length
+                query, near = _candidates(rough, asked[a : a + step, None] == ids, k, slack)
+                query += a
+                score = np.empty(len(query))
+                for b in range(0, len(query), pairs):
+                    q, n = query[b : b + pairs], near[b : b + pairs]
+                    score[b : b + pairs] = np.einsum("pd,pd->p", y[q], x[n]) / (own[q] * length[n])
+                real = score > -np.inf
+                query, near, score = query[real], near[real], score[real]
+                # Best first within each query, ties in the order of vec_id.
+                order = np.lexsort((-score, query))
+                query, near, score = query[order], near[order], score[order]
+                best = np.arange(len(query)) - np.searchsorted(query, query) < k
+                found[0].append(asked[query[best]])
+                found[1].append(ids[near[best]])
+                found[2].append(score[best])
         columns = [np.concatenate(f) if f else np.zeros(0) for f in found]
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))], ["query_id", "vec_id", "score"])
 

@@ -10,6 +10,7 @@ from math import log10
 
 import corpus_pipeline
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -256,6 +257,34 @@ def test_nearest_vectors(spark):
         assert own.sort_values("rank")["vec_id"].tolist() == np.lexsort((np.arange(300), -score.round(12)))[:5].tolist()
 
 
+@pytest.mark.parametrize("odd", ["none", "a common vector", "repeated ids", "extreme lengths", "few vectors"])
+def test_nearest_of_a_block_equals_scoring_all_pairs(odd):
+    r, n = np.random.default_rng(2), 4 if odd == "few vectors" else 400
+    ids, x = r.permutation(n), r.normal(size=(n, 8))
+    if odd == "a common vector":
+        x[::3] = x[0]
+    if odd == "repeated ids":
+        ids //= 3
+    if odd == "extreme lengths":
+        x *= 10.0 ** r.uniform(-170, 150, (n, 1))
+    table = pa.table({"vec_id": ids, "vector": pa.array(x.tolist())})
+    found = nearest._nearest(5)(table, table[:50]).to_pylist()
+    length, expected = np.sqrt(np.einsum("nd,nd->n", x, x)), []
+    with np.errstate(all="ignore"):
+        score = np.einsum("qd,nd->qn", x[:50], x) / (length[:50, None] * length)
+    for q, row in enumerate(score):
+        ranked = sorted((-s, i) for s, i in zip(row.tolist(), ids.tolist()) if i != ids[q] and s > -np.inf)
+        expected += [{"query_id": ids[q], "vec_id": i, "score": -s} for s, i in ranked[:5]]
+    assert found == expected
+
+
+def test_few_pairs_are_scored_one_by_one():
+    x = np.random.default_rng(2).normal(size=(2000, 8))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    query, _ = nearest._candidates(x[:100] @ x.T, np.arange(100)[:, None] == np.arange(2000), 5, 1e-9)
+    assert len(query) == 500
+
+
 def test_classifiers_on_held_out_text(spark):
     # Made-up insults and languages.
     r = random.Random(5)
