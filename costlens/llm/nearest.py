Nearest vectors: keep single precision, check values with built-ins

Symptom: nearest_embeddings spent more JVM time and shuffled more than its vectors need.
Evidence: Vectors of single precision were widened to double before they were stored and shuffled. Each number went through two functions per row scan to find nulls, NaN, infinities and zero vectors; on 307,692 vectors such a scan took 3.5 CPU seconds, against 1.4 with array_min, array_max and array_contains.
Fix: Vectors stay in the precision of the table until they are compared, and the built-in array functions check them.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 218 -> 159 s, shuffle 0.07 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.15 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 1458 -> 354 s, shuffle 0.60 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.47 GB, longest task 105 -> 13 s, peak JVM execution memory of a task 180 -> 113 MB; with hot keys, at 0.6 GB of input CPU 189 -> 153 s, shuffle 0.05 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.14 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 102 MB.

@@ -191,9 +191,17 @@ def nearest_vectors(
     space = Workspace(vectors.sparkSession, "nearest")
     sizes = vectors.where(F.size("embedding") > 0).groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
     dims = sizes["n"] if sizes else 0
-    finite = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    usable = F.col("vec_id").isNotNull() & (F.size("embedding") == dims) & finite & F.exists("embedding", lambda v: v != 0)
-    clean = lambda df: df.where(usable).select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
+
+    def clean(df: DataFrame) -> DataFrame:
+        # Single precision takes half the room and is widened where vectors are compared.
+        kind = "float" if dict(df.dtypes)["embedding"] == "array<float>" else "double"
+        vector, inf = F.col("embedding").cast(f"array<{kind}>"), F.lit(float("inf")).cast(kind)
+        low, high = F.array_min(vector), F.array_max(vector)  # NaN counts as the highest
+        # Looking for a value gives null, not false, if there are nulls in its place.
+        finite = (low > -inf) & (high < inf) & ~F.array_contains(vector, inf)
+        usable = F.col("vec_id").isNotNull() & (F.size("embedding") == dims) & finite & ((low < 0) | (high > 0))
+        return df.where(usable).select(F.col("vec_id").cast("long"), vector.alias("vector"))
+
     base, asked = clean(vectors), clean(queries)
     rows = base.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).toArrow()
     x = _unit(_matrix(rows.column("vector"))) if len(rows) else np.zeros((0, max(dims, 1)))

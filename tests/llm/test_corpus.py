@@ -278,6 +278,18 @@ def test_nearest_of_a_block_equals_scoring_all_pairs(odd):
     assert found == expected
 
 
+@pytest.mark.parametrize("kind", ["float", "double"])
+def test_vectors_that_take_part(spark, kind):
+    inf, x = float("inf"), [[1.0, 2.0, 3.0], [-1.0, -2.0, -4.0], [0.0, 0.0, -1.0], [1e-40, 0.0, 0.0], [3e38, 1.0, -1.0]]
+    odd = [[0.0, -0.0, 0.0], [1.0, None, 2.0], [None] * 3, [inf, 1.0, 1.0], [-inf, 1.0, 1.0], [float("nan"), 1.0, 1.0], [1.0, 2.0], [], None]
+    table = spark.createDataFrame([*enumerate(x + odd), (None, x[0])], f"vec_id long, embedding array<{kind}>")
+    search = nearest.nearest_vectors(table, table)
+    found = search.select("query_id", "vec_id").collect()
+    assert sorted(map(tuple, found)) == [(a, b) for a, b in product(range(len(x)), repeat=2) if a != b]
+    # Vectors are stored and shuffled in the precision that they have.
+    assert f"vector:array<{kind}>" in search._jdf.queryExecution().executedPlan().toString()
+
+
 def test_few_pairs_are_scored_one_by_one():
     x = np.random.default_rng(2).normal(size=(2000, 8))
     x /= np.linalg.norm(x, axis=1, keepdims=True)
