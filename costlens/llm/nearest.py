Nearest vectors: rule out pairs in single precision

Symptom: In nearest_embeddings, comparing vectors still took most of the Python time on larger tables.
Evidence: On 307,692 vectors (local run) Python workers took 42 CPU seconds, nearly all in the matrix product, the search for each query's fifth best and the masks that exclude its own id, all over double precision scores.
Fix: Rough scores have single precision, with room for its rounding. A query's own id is dropped from the few pairs left, not from the whole score table. Exact scores are still in double precision.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 218 -> 159 s, shuffle 0.07 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.15 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 1458 -> 354 s, shuffle 0.60 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.47 GB, longest task 105 -> 13 s, peak JVM execution memory of a task 180 -> 113 MB; with hot keys, at 0.6 GB of input CPU 189 -> 153 s, shuffle 0.05 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.14 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 102 MB.

@@ -127,13 +127,13 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.sqrt((x * x).sum(1, keepdims=True))
 
 
-def _candidates(rough: np.ndarray, same: np.ndarray, k: int, slack: float) -> tuple[np.ndarray, np.ndarray]:
-    """Places in a table of rough scores that may be among the ``k`` best of
-    their row; those marked as ``same`` don't count."""
-    rough[same] = -np.inf
-    at = max(0, rough.shape[1] - k)
+def _candidates(x: np.ndarray, y: np.ndarray, k: int, slack: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a row of ``y`` and one of ``x`` that may be among the row's ``k``
+    best, by their product, if that is off by half of ``slack`` at most."""
+    rough = y @ x.T
+    at = max(0, len(x) - k)
     least = np.partition(rough, at, axis=1)[:, at, None] - slack
-    return np.nonzero(~(rough < least) & ~same)
+    return np.divmod(np.flatnonzero(~(rough < least)), len(x))
 
 
 def _nearest(k: int):
@@ -144,20 +144,23 @@ def _nearest(k: int):
             ids, x = vectors.column("vec_id").to_numpy(), _matrix(vectors.column("vector"))
             asked, y = queries.column("vec_id").to_numpy(), _matrix(queries.column("vector"))
             length, own = np.sqrt(np.einsum("nd,nd->n", x, x)), np.sqrt(np.einsum("nd,nd->n", y, y))
-            # A matrix product is fast but rounds equal vectors differently, so it only rules out
-            # pairs. It can't where products of lengths overflow or vanish: there all pairs stay.
-            slack = 1e-9 if min(length.min(), own.min()) > 1e-70 and max(length.max(), own.max()) < 1e70 else np.inf
+            # A matrix product in single precision is fast but inexact, so it only rules out pairs.
+            # It can't where products of lengths overflow or vanish: there all pairs stay.
+            usual = min(length.min(), own.min()) > 1e-70 and max(length.max(), own.max()) < 1e70
+            slack = float(np.finfo(np.float32).eps) * (x.shape[1] + 4) if usual else np.inf
+            unit_x = np.divide(x, length[:, None], out=np.empty(x.shape, np.float32), casting="same_kind")
+            # A query may find its own id first, as often as that is there.
+            most = k + int(np.unique(ids, return_counts=True)[1].max())
             step, pairs = max(1, 2_000_000 // len(x)), max(1, 2_000_000 // x.shape[1])
             for a in range(0, len(y), step):
-                rough = y[a : a + step] @ x.T
-                rough /= own[a : a + step, None] * length
-                query, near = _candidates(rough, asked[a : a + step, None] == ids, k, slack)
+                unit_y = (y[a : a + step] / own[a : a + step, None]).astype(np.float32)
+                query, near = _candidates(unit_x, unit_y, most, slack)
                 query += a
                 score = np.empty(len(query))
                 for b in range(0, len(query), pairs):
                     q, n = query[b : b + pairs], near[b : b + pairs]
                     score[b : b + pairs] = np.einsum("pd,pd->p", y[q], x[n]) / (own[q] * length[n])
-                real = score > -np.inf
+                real = (score > -np.inf) & (asked[query] != ids[near])
                 query, near, score = query[real], near[real], score[real]
                 # Best first within each query, ties in the order of vec_id.
                 order = np.lexsort((-score, query))

@@ -293,8 +293,8 @@ def test_vectors_that_take_part(spark, kind):
 def test_few_pairs_are_scored_one_by_one():
     x = np.random.default_rng(2).normal(size=(2000, 8))
     x /= np.linalg.norm(x, axis=1, keepdims=True)
-    query, _ = nearest._candidates(x[:100] @ x.T, np.arange(100)[:, None] == np.arange(2000), 5, 1e-9)
-    assert len(query) == 500
+    query, near = nearest._candidates(x, x[:100], 5, 1e-9)
+    assert len(query) == 500 and set(range(100)) <= set(near)
 
 
 def test_classifiers_on_held_out_text(spark):
